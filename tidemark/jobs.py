@@ -11,11 +11,25 @@ reproducible; the plan functions in ``tidemark.plans`` take any ``as_of``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from .functions.payloads import json_payload, utf8_text
+from .functions.text import (
+    DEFAULT_ACCEPTED_LEVELS,
+    extract_level,
+    level_accepted,
+    request_target,
+    split_target,
+    strip_line,
+)
+from .functions.timestamps import minute_label
+from .operators import layouts, render
+from .operators.consumers import next_commits, resume_positions, sample_unread
+from .plans import ingest, publish
 from .plans import report as rp
-from .sources import broker
-from .sources.tables import read_table
+from .sources import broker, logs
+from .sources.tables import new_run_dir, read_table
 
 # The reporting instant of the batch jobs (UTC).
 REPORT_AS_OF = "2026-12-05 00:10:30"
@@ -97,3 +111,200 @@ def dense_minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_traffic_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All retained history in gap-free hours, without a lookback cut."""
     return rp.dense_series(_kept_broker_events(spark, tables_dir), "hour")
+
+
+# ---------------------------------------------------------------- broker records
+
+
+def topic_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unfiltered record counts per topic and end-labelled minute, every topic."""
+    records = read_table(spark, tables_dir, "broker_records")
+    events = broker.topic_events(records).withColumnRenamed("stream", "topic")
+    return events.groupBy("topic", minute_label(F.col("moment")).alias("range_end")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+
+
+def decode_broker_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every broker record as an event: stream label, time in its topic's unit, text."""
+    return broker.decode_records(read_table(spark, tables_dir, "broker_records"))
+
+
+def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that cannot become text events, written to a quarantine table."""
+    bad = broker.quarantine_records(read_table(spark, tables_dir, "broker_records"))
+    out = f"{new_run_dir(spark, 'quarantine')}/bad_records"
+    bad.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("topic", "partition", "offset", "reason")
+
+
+def encode_json_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """prod-responses records re-encoded as compact JSON with sorted keys."""
+    records = read_table(spark, tables_dir, "broker_records")
+    rows = records.where((F.col("topic") == "prod-responses") & F.col("value").isNotNull())
+    line = utf8_text("value")
+    payload = json_payload(
+        {
+            "line": line,
+            "level": extract_level(strip_line(line), 2),
+            "offset": F.col("offset"),
+            "partition": F.col("partition"),
+        }
+    )
+    return rows.select("topic", "partition", "offset", payload.alias("payload"))
+
+
+def consumer_resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer group and partition: resume offset, partition end and records left."""
+    return resume_positions(
+        read_table(spark, tables_dir, "consumer_commits"), read_table(spark, tables_dir, "broker_records")
+    )
+
+
+def sample_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three unread records per group and topic with a short preview; the groups'
+    new positions are committed to a commits table afterwards."""
+    commits = read_table(spark, tables_dir, "consumer_commits")
+    sample = sample_unread(commits, read_table(spark, tables_dir, "broker_records"), n=3)
+    out = new_run_dir(spark, "sample")
+    sample.write.mode("overwrite").parquet(f"{out}/sample")
+    shown = spark.read.parquet(f"{out}/sample")
+    next_commits(shown, F.current_timestamp()).write.mode("append").parquet(f"{out}/commits")
+    return shown
+
+
+# ---------------------------------------------------------------- log lines
+
+
+def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All log lines, stripped and tagged with stream, directory and file."""
+    return logs.read_log_lines(read_table(spark, tables_dir, "access_lines"), read_table(spark, tables_dir, "app_lines"))
+
+
+def stamp_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every log line with its UTC event time, or NULL when it has none."""
+    return logs.stamp_log_lines(
+        read_table(spark, tables_dir, "access_lines"), read_table(spark, tables_dir, "app_lines")
+    )
+
+
+def infer_time_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log directory, which leading tokens hold the time and in which format."""
+    return layouts.infer_time_layouts(read_log_lines(spark, tables_dir))
+
+
+def classify_app_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Level of every application line and whether it is an accepted level."""
+    app = read_table(spark, tables_dir, "app_lines")
+    level = extract_level(strip_line("line"), 2)
+    return app.select(
+        "log_dir", "file_name", "line_no", level.alias("level"),
+        level_accepted(level, DEFAULT_ACCEPTED_LEVELS).alias("accepted"),
+    )
+
+
+def split_request_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page and parameter of each access line's requested target."""
+    access = read_table(spark, tables_dir, "access_lines")
+    page, param = split_target(request_target(strip_line("line")))
+    return access.select("log_dir", "file_name", "line_no", page.alias("page"), param.alias("param"))
+
+
+def select_rotated_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each directory's three most recent log files at or after its stored mark."""
+    return logs.select_rotated_files(
+        read_table(spark, tables_dir, "log_files"), read_table(spark, tables_dir, "ingest_marks"), cap=3
+    )
+
+
+def explode_payload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each app-log file published as a batch: one record per line, sharing the
+    batch's topic and the file's modification time."""
+    app = read_table(spark, tables_dir, "app_lines")
+    files = read_table(spark, tables_dir, "log_files").select("log_dir", "file_name", "modification_time")
+    in_file = Window.partitionBy("log_dir", "file_name").orderBy("line_no")
+    return app.join(files, ["log_dir", "file_name"], "left").select(
+        "log_dir", "file_name",
+        (F.row_number().over(in_file) - 1).cast("int").alias("item"),
+        F.lit("prod-responses").alias("topic"),
+        strip_line("line").alias("value"),
+        F.col("modification_time").alias("time"),
+    )
+
+
+def files_to_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default hourly report straight from the raw log lines of every file."""
+    stamped = stamp_log_lines(spark, tables_dir)
+    events = stamped.where(F.col("moment").isNotNull()).select("stream", "moment", F.col("line").alias("text"))
+    return rp.build_report(rp.keep_events(events, REPORT_AS_OF), REPORT_AS_OF, "1d")
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def _ingest_once(spark: SparkSession, tables_dir: str) -> ingest.IngestRun:
+    store = ingest.IngestStore(spark, new_run_dir(spark, "ingest"))
+    return store.run(
+        read_table(spark, tables_dir, "access_lines"),
+        read_table(spark, tables_dir, "app_lines"),
+        read_table(spark, tables_dir, "log_files"),
+        read_table(spark, tables_dir, "ingest_marks"),
+    )
+
+
+def ingest_log_directories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One incremental ingest run: the stamped lines it published."""
+    return _ingest_once(spark, tables_dir).published
+
+
+def ingest_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One incremental ingest run: the candidate lines it could not stamp."""
+    return _ingest_once(spark, tables_dir).rejected.select("log_dir", "file_name", "line_no", "stream", "line")
+
+
+def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One incremental ingest run: published and rejected counts per stream."""
+    return _ingest_once(spark, tables_dir).summary
+
+
+def next_ingest_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One incremental ingest run: the marks it stores, per listed directory."""
+    run = _ingest_once(spark, tables_dir)
+    dirs = read_table(spark, tables_dir, "log_files").select("log_dir").distinct()
+    return run.marks.join(dirs, "log_dir", "left_semi")
+
+
+def publish_to_broker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ingest run published as broker records, in (moment, line) order per topic.
+
+    Without a Kafka connector the records land in an outbox table of the run.
+    """
+    run_dir = new_run_dir(spark, "publish")
+    store = ingest.IngestStore(spark, f"{run_dir}/ingest")
+    outbox = f"{run_dir}/outbox"
+    result = publish.ingest_and_publish(
+        store,
+        read_table(spark, tables_dir, "access_lines"),
+        read_table(spark, tables_dir, "app_lines"),
+        read_table(spark, tables_dir, "log_files"),
+        read_table(spark, tables_dir, "ingest_marks"),
+        publish.OutboxSink(outbox),
+    )
+    return result
+
+
+# ---------------------------------------------------------------- exports
+
+
+def render_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event rows exported as HTTP access-log lines, also written as text files."""
+    lines = render.render_access_lines(read_table(spark, tables_dir, "events"))
+    lines.select("line").write.mode("overwrite").text(f"{new_run_dir(spark, 'render')}/http-access")
+    return lines
+
+
+def render_app_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event rows exported as application-log lines, also written as text files."""
+    lines = render.render_app_lines(read_table(spark, tables_dir, "events"))
+    lines.select("line").write.mode("overwrite").text(f"{new_run_dir(spark, 'render')}/app")
+    return lines
