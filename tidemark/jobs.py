@@ -29,7 +29,9 @@ from .operators.consumers import next_commits, resume_positions, sample_unread
 from .plans import ingest, publish
 from .plans import report as rp
 from .sources import broker, logs
-from .sources.tables import new_run_dir, read_table
+from .sources.tables import new_run_dir, read_table, stream_table
+from .streaming import archive, counts, refresh
+from .streaming.sinks import VersionedTable
 
 # The reporting instant of the batch jobs (UTC).
 REPORT_AS_OF = "2026-12-05 00:10:30"
@@ -308,3 +310,83 @@ def render_app_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = render.render_app_lines(read_table(spark, tables_dir, "events"))
     lines.select("line").write.mode("overwrite").text(f"{new_run_dir(spark, 'render')}/app")
     return lines
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _kept_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = stream_table(spark, tables_dir, "broker_records")
+    return counts.kept_stream(broker.stream_events(records, broker.DEFAULT_STREAM_TOPICS), REPORT_AS_OF)
+
+
+def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live per-minute counts of both topics, kept as an in-memory table."""
+    run_dir = new_run_dir(spark, "stream_minute_counts")
+    name = counts.memory_table_name("minute_counts")
+    query = counts.start_live_table(
+        counts.window_counts(_kept_record_stream(spark, tables_dir)), name, f"{run_dir}/checkpoint", available_now=True
+    )
+    counts.run_to_end(query)
+    return counts.read_live_table(spark, name)
+
+
+def resume_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Durable per-minute counts: the query is started, stopped and started again
+    from its checkpoint; the versioned table counts every record once."""
+    run_dir = new_run_dir(spark, "resume_minute_counts")
+    table = VersionedTable(f"{run_dir}/table")
+    for _ in range(2):
+        query = counts.start_versioned_table(
+            counts.window_counts(_kept_record_stream(spark, tables_dir)), table, f"{run_dir}/checkpoint",
+            available_now=True,
+        )
+        counts.run_to_end(query)
+    return table.read(spark, counts.WINDOW_SCHEMA).select(*counts.WINDOW_COLUMNS)
+
+
+def stream_aligned_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both topics in one live table: requests and failed responses per minute."""
+    run_dir = new_run_dir(spark, "stream_aligned_counts")
+    name = counts.memory_table_name("aligned_counts")
+    query = counts.start_live_table(
+        counts.aligned_window_counts(_kept_record_stream(spark, tables_dir)), name, f"{run_dir}/checkpoint",
+        available_now=True,
+    )
+    counts.run_to_end(query)
+    return spark.table(name).select("range_end", "requests", "responses")
+
+
+def stream_watermarked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute counts with a 10-minute lateness limit, each window emitted once closed."""
+    run_dir = new_run_dir(spark, "stream_watermarked_counts")
+    query = counts.start_closed_windows(
+        counts.window_counts(_kept_record_stream(spark, tables_dir), watermark="10 minutes"),
+        f"{run_dir}/table", f"{run_dir}/checkpoint", available_now=True,
+    )
+    counts.run_to_end(query)
+    return spark.read.parquet(f"{run_dir}/table").select(*counts.WINDOW_COLUMNS)
+
+
+def archive_decoded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every broker record landed once as a decoded event, partitioned by stream and date."""
+    run_dir = new_run_dir(spark, "archive")
+    for _ in range(2):
+        query = archive.start_archive(
+            stream_table(spark, tables_dir, "broker_records"), f"{run_dir}/events", f"{run_dir}/checkpoint",
+            available_now=True,
+        )
+        counts.run_to_end(query)
+    return archive.read_archive(spark, f"{run_dir}/events")
+
+
+def stream_refresh_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default report kept current from the stream, one whole version per refresh."""
+    run_dir = new_run_dir(spark, "stream_refresh_report")
+    table = VersionedTable(f"{run_dir}/report")
+    query = refresh.start_refresh(
+        _kept_record_stream(spark, tables_dir), table, f"{run_dir}/checkpoint", as_of=REPORT_AS_OF,
+        available_now=True,
+    )
+    counts.run_to_end(query)
+    return table.read(spark, refresh.REPORT_SCHEMA).select("range_end", "requests", "responses")

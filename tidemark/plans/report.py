@@ -182,3 +182,25 @@ def per_topic_report(
     counts = long_counts(kept, step=step).withColumnRenamed("stream", "topic")
     filled = fill_gaps_per_series(counts, step, series="topic", start_at=as_of_dt - lookback)
     return ordered_small(filled, "range_end", "topic")
+
+
+def report_from_minute_counts(
+    minute_counts: DataFrame,
+    as_of: str | _dt.datetime,
+    preset_name: str = DEFAULT_PRESET,
+    series: Sequence[str] = SERIES,
+) -> DataFrame:
+    """The report from pre-aggregated ``(stream, range_end, count)`` minute counts.
+
+    Minute labels are re-bucketed and summed, which gives the same rows as
+    counting the events themselves.  The minute counts must already be
+    filtered (retention and keywords).
+    """
+    step, lookback = preset(preset_name)
+    as_of_dt = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    bucket = F.col("range_end") if step == "minute" else floor_to(F.col("range_end"), STEP_US[step])
+    counts = minute_counts.groupBy(bucket.alias("range_end")).agg(
+        *[F.sum(F.when(F.col("stream") == s, F.col("count")).otherwise(0)).cast("long").alias(s) for s in series]
+    )
+    filled = fill_gaps(counts, step, series, start_at=as_of_dt - lookback)
+    return ordered_small(filled, "range_end")
