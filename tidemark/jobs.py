@@ -25,8 +25,9 @@ from .functions.text import (
 )
 from .functions.timestamps import minute_label
 from .operators import layouts, render
+from .operators.filters import exclude_keywords
 from .operators.consumers import next_commits, resume_positions, sample_unread
-from .plans import ingest, publish
+from .plans import ingest, publish, requests
 from .plans import report as rp
 from .sources import broker, logs
 from .sources.tables import new_run_dir, read_table, stream_table
@@ -115,6 +116,19 @@ def hourly_traffic_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.dense_series(_kept_broker_events(spark, tables_dir), "hour")
 
 
+def report_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged report request answered with its preset's report as of its time.
+
+    Requests naming an unknown preset get no rows; their count per preset text
+    is written beside the answers.
+    """
+    events = exclude_keywords(_broker_events(spark, tables_dir), DEFAULT_ACCEPTED_LEVELS, streams=["responses"])
+    report_requests = read_table(spark, tables_dir, "report_requests")
+    run_dir = new_run_dir(spark, "report_for_requests")
+    requests.rejected_requests(report_requests).write.mode("overwrite").parquet(f"{run_dir}/rejected")
+    return requests.reports_for_requests(events, report_requests)
+
+
 # ---------------------------------------------------------------- broker records
 
 
