@@ -140,19 +140,29 @@ def _normalise_zone(zone: Column) -> Column:
     )
 
 
+# An access line's time: tokens 3 and 4 of the stripped line, '[' + local
+# date-time and zone + ']'.  One anchored regex finds both, so a long line is
+# decoded for the regex engine once.
+_ACCESS_TIME = (
+    r"^\S+\s+\S+\s+\S+\s+"
+    r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\s+[+-][0-9]{2}(?::?[0-9]{2})?)\](?:\s|$)"
+)
+
+# An application line's time: tokens 0 and 1, 'yyyy-MM-dd' and 'HH:mm:ss'.
+_APP_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}\s+[0-9]{2}:[0-9]{2}:[0-9]{2})(?:\s|$)"
+
+
 def access_line_moment(stripped: Column | str) -> Column:
     """UTC instant of an access line's ``[dd/MMM/yyyy:HH:mm:ss ZONE]`` (tokens 3 and 4).
 
     Months must be English abbreviations; the zone may be written +HH:MM,
     +HHMM or +HH (or with a minus).  Anything else gives NULL.
     """
-    tokens = tokenize(stripped, 5)
-    t3, t4 = F.get(tokens, 3), F.get(tokens, 4)
-    local = F.regexp_extract(t3, r"^\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2})$", 1)
-    zone = F.regexp_extract(t4, r"^([+-][0-9]{2}(?::?[0-9]{2})?)\]$", 1)
+    found = F.regexp_extract(_col(stripped), _ACCESS_TIME, 1)
+    local = F.substring(found, 1, 20)
+    zone = F.regexp_extract(found, r"([+-][0-9:]+)$", 1)
     text = F.concat(local, F.lit(" "), _normalise_zone(zone))
-    parsed = F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss XXX"))
-    return F.when((local != "") & (zone != ""), parsed)
+    return F.when(found != "", F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss XXX")))
 
 
 def app_line_moment(stripped: Column | str) -> Column:
@@ -161,11 +171,9 @@ def app_line_moment(stripped: Column | str) -> Column:
 
     Fractions such as ``10:00:00,532`` and impossible dates give NULL.
     """
-    tokens = tokenize(stripped, 2)
-    day, clock = F.get(tokens, 0), F.get(tokens, 1)
-    ok = day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & clock.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    parsed = F.try_to_timestamp(F.concat(day, F.lit(" "), clock, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX"))
-    return F.when(ok, parsed)
+    found = F.regexp_extract(_col(stripped), _APP_TIME, 1)
+    text = F.concat(F.substring(found, 1, 10), F.lit(" "), F.substring(found, -8, 8), F.lit(" +00:00"))
+    return F.when(found != "", F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss XXX")))
 
 
 # Spark datetime patterns for each time-token format, used to parse a line by

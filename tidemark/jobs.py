@@ -30,7 +30,7 @@ from .operators.consumers import next_commits, resume_positions, sample_unread
 from .plans import ingest, publish, requests
 from .plans import report as rp
 from .sources import broker, logs
-from .sources.tables import new_run_dir, read_table, stream_table
+from .sources.tables import new_run_dir, read_table, spread, stream_table
 from .streaming import archive, counts, refresh
 from .streaming.sinks import VersionedTable
 
@@ -192,16 +192,18 @@ def sample_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- log lines
 
 
+def _line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, name))
+
+
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All log lines, stripped and tagged with stream, directory and file."""
-    return logs.read_log_lines(read_table(spark, tables_dir, "access_lines"), read_table(spark, tables_dir, "app_lines"))
+    return logs.read_log_lines(_line_table(spark, tables_dir, "access_lines"), _line_table(spark, tables_dir, "app_lines"))
 
 
 def stamp_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every log line with its UTC event time, or NULL when it has none."""
-    return logs.stamp_log_lines(
-        read_table(spark, tables_dir, "access_lines"), read_table(spark, tables_dir, "app_lines")
-    )
+    return logs.stamp_log_lines(_line_table(spark, tables_dir, "access_lines"), _line_table(spark, tables_dir, "app_lines"))
 
 
 def infer_time_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,8 +253,8 @@ def explode_payload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def files_to_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default hourly report straight from the raw log lines of every file."""
     stamped = stamp_log_lines(spark, tables_dir)
-    events = stamped.where(F.col("moment").isNotNull()).select("stream", "moment", F.col("line").alias("text"))
-    return rp.build_report(rp.keep_events(events, REPORT_AS_OF), REPORT_AS_OF, "1d")
+    events = stamped.select("stream", "moment", F.col("line").alias("text"))
+    return rp.build_report(events, REPORT_AS_OF, "1d", keep=rp.keep_condition(REPORT_AS_OF))
 
 
 # ---------------------------------------------------------------- ingest
@@ -261,8 +263,8 @@ def files_to_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _ingest_once(spark: SparkSession, tables_dir: str) -> ingest.IngestRun:
     store = ingest.IngestStore(spark, new_run_dir(spark, "ingest"))
     return store.run(
-        read_table(spark, tables_dir, "access_lines"),
-        read_table(spark, tables_dir, "app_lines"),
+        _line_table(spark, tables_dir, "access_lines"),
+        _line_table(spark, tables_dir, "app_lines"),
         read_table(spark, tables_dir, "log_files"),
         read_table(spark, tables_dir, "ingest_marks"),
     )
@@ -300,8 +302,8 @@ def publish_to_broker(spark: SparkSession, tables_dir: str) -> DataFrame:
     outbox = f"{run_dir}/outbox"
     result = publish.ingest_and_publish(
         store,
-        read_table(spark, tables_dir, "access_lines"),
-        read_table(spark, tables_dir, "app_lines"),
+        _line_table(spark, tables_dir, "access_lines"),
+        _line_table(spark, tables_dir, "app_lines"),
         read_table(spark, tables_dir, "log_files"),
         read_table(spark, tables_dir, "ingest_marks"),
         publish.OutboxSink(outbox),

@@ -36,15 +36,27 @@ def series_counts(
     step: str = "minute",
     label: str = "end",
     key: str = "range_end",
+    keep: Column | None = None,
 ) -> DataFrame:
     """One row per non-empty bucket with one ``long`` count column per stream.
 
     Buckets without events have no row; a missing stream counts 0.
+
+    ``keep`` counts only rows meeting a condition, tested inside the
+    aggregation instead of in a filter.  Use it when ``moment`` is parsed
+    from text: Catalyst copies a filter's expression below the projection
+    that computes it, so a filter on a parsed moment would parse every line
+    again; a condition inside the aggregate is evaluated once per row.
     """
     bucket = bucket_of(F.col("moment"), step, label)
-    return events.groupBy(bucket.alias(key)).agg(
-        *[F.count_if(F.col("stream") == s).alias(s) for s in streams]
+    if keep is None:
+        return events.groupBy(bucket.alias(key)).agg(
+            *[F.count_if(F.col("stream") == s).alias(s) for s in streams]
+        )
+    counted = events.groupBy(bucket.alias(key)).agg(
+        *[F.count_if(keep & (F.col("stream") == s)).alias(s) for s in streams]
     )
+    return counted.where(F.greatest(*[F.col(s) for s in streams], F.lit(0)) > 0)
 
 
 def long_counts(events: DataFrame, step: str = "minute", label: str = "end", key: str = "range_end") -> DataFrame:
@@ -54,6 +66,17 @@ def long_counts(events: DataFrame, step: str = "minute", label: str = "end", key
     )
 
 
+def _extent(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """First and last bucket of a bucket table, as one row.
+
+    The bounds read a count column as well as the key, so the optimizer
+    cannot rewrite them into a min/max over the raw events (a second scan);
+    the bucket table's shuffle is computed once and reused.
+    """
+    present = F.col(value).isNotNull()
+    return counts.agg(F.min(F.when(present, F.col(key))).alias("_lo"), F.max(F.when(present, F.col(key))).alias("_hi"))
+
+
 def _spine(extent: DataFrame, lo: Column, hi: Column, step_us: int, key: str) -> DataFrame:
     """Every step boundary from ``lo`` to ``hi`` inclusive, from a one-row extent."""
     lo_us, hi_us = F.unix_micros(lo), F.unix_micros(hi)
@@ -79,7 +102,7 @@ def fill_gaps(
     never building buckets that a later lookback filter would drop.
     """
     step_us = STEP_US[step]
-    extent = counts.agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
+    extent = _extent(counts, key, value_cols[0])
     lo = F.col("_lo")
     if start_at is not None:
         bound = ceil_to(F.timestamp_micros(F.lit(to_micros(start_at))), step_us)

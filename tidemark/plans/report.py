@@ -18,12 +18,12 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import DEFAULT_ACCEPTED_LEVELS, level_accepted, strip_line, token_at
-from ..functions.timestamps import STEP_US, ceil_to, floor_to, to_micros
-from ..operators.filters import RETENTION, exclude_keywords, retention_filter
+from ..functions.timestamps import STEP_US, as_utc_literal, ceil_to, floor_to, to_micros
+from ..operators.filters import RETENTION, exclude_keywords, keyword_match, retention_filter
 from ..operators.series import (
     bucket_of,
     fill_gaps,
@@ -92,22 +92,37 @@ def keep_events_by_level(
     return kept.where(~on_failure | level_accepted(level, accept))
 
 
+def keep_condition(
+    as_of: str | _dt.datetime,
+    failure_streams: Iterable[str] = ("responses",),
+    keywords: Iterable[str] = DEFAULT_ACCEPTED_LEVELS,
+    retention: _dt.timedelta = RETENTION,
+) -> Column:
+    """The test of ``keep_events`` as one condition, for counting in place."""
+    as_of_dt = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    fresh = F.col("moment") > as_utc_literal(as_of_dt - retention)
+    failure = F.col("stream").isin(list(failure_streams))
+    return fresh & ~(failure & keyword_match(F.col("text"), list(keywords)))
+
+
 def build_report(
     kept: DataFrame,
     as_of: str | _dt.datetime,
     preset_name: str = DEFAULT_PRESET,
     series: Sequence[str] = SERIES,
     label: str = "end",
+    keep: Column | None = None,
 ) -> DataFrame:
     """Gap-free counts per bucket of the preset over its lookback, from kept events.
 
     Columns: ``range_end`` (``range_start`` with ``label="start"``) and one
-    ``long`` count per series.  No kept events give no rows.
+    ``long`` count per series.  No kept events give no rows.  With ``keep``,
+    ``kept`` may hold all events and only those meeting ``keep`` count.
     """
     step, lookback = preset(preset_name)
     key = "range_end" if label == "end" else "range_start"
     as_of_dt = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    counts = series_counts(kept, series, step=step, label=label, key=key)
+    counts = series_counts(kept, series, step=step, label=label, key=key, keep=keep)
     filled = fill_gaps(counts, step, series, key=key, start_at=as_of_dt - lookback)
     return ordered_small(filled, key)
 

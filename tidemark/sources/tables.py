@@ -57,3 +57,20 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, time-ordered folder for one run of ``job`` under the shared folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{shared_dir(spark)}/tidemark/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a narrow batch input over the cluster before costly per-row work.
+
+    A scan yields one task per file split; a table stored as a few large
+    row groups would run regex parsing on a handful of cores.  When the
+    input has fewer partitions than the cluster's default parallelism it is
+    redistributed; a wide input (the normal case for large data) is returned
+    untouched, so no shuffle is added where the scan is already parallel.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
