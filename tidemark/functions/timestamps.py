@@ -157,12 +157,16 @@ def access_line_moment(stripped: Column | str) -> Column:
 
     Months must be English abbreviations; the zone may be written +HH:MM,
     +HHMM or +HH (or with a minus).  Anything else gives NULL.
+
+    The line is matched once; the zone is then rewritten as +HH:MM on the
+    short match alone.  Each step reads the previous one exactly once, so
+    the expression stays one regex pass over the line even where the
+    optimizer copies it into a filter.
     """
     found = F.regexp_extract(_col(stripped), _ACCESS_TIME, 1)
-    local = F.substring(found, 1, 20)
-    zone = F.regexp_extract(found, r"([+-][0-9:]+)$", 1)
-    text = F.concat(local, F.lit(" "), _normalise_zone(zone))
-    return F.when(found != "", F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss XXX")))
+    colon = F.regexp_replace(found, r"\s+([+-][0-9]{2}):?([0-9]{2})$", " $1:$2")
+    whole = F.regexp_replace(colon, r"\s+([+-][0-9]{2})$", " $1:00")
+    return F.try_to_timestamp(whole, F.lit("dd/MMM/yyyy:HH:mm:ss XXX"))
 
 
 def app_line_moment(stripped: Column | str) -> Column:
@@ -172,8 +176,8 @@ def app_line_moment(stripped: Column | str) -> Column:
     Fractions such as ``10:00:00,532`` and impossible dates give NULL.
     """
     found = F.regexp_extract(_col(stripped), _APP_TIME, 1)
-    text = F.concat(F.substring(found, 1, 10), F.lit(" "), F.substring(found, -8, 8), F.lit(" +00:00"))
-    return F.when(found != "", F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss XXX")))
+    text = F.concat(F.regexp_replace(found, r"\s+", " "), F.lit(" +00:00"))
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss XXX"))
 
 
 # Spark datetime patterns for each time-token format, used to parse a line by

@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timestamps import MINUTE_US, STEP_US, ceil_to, floor_to, minute_label, to_micros
+from ..functions.timestamps import STEP_US, ceil_to, floor_to, minute_label, to_micros
 
 
 def bucket_of(moment: Column, step: str = "minute", label: str = "end") -> Column:
@@ -66,27 +66,6 @@ def long_counts(events: DataFrame, step: str = "minute", label: str = "end", key
     )
 
 
-def _extent(counts: DataFrame, key: str, value: str) -> DataFrame:
-    """First and last bucket of a bucket table, as one row.
-
-    The bounds read a count column as well as the key, so the optimizer
-    cannot rewrite them into a min/max over the raw events (a second scan);
-    the bucket table's shuffle is computed once and reused.
-    """
-    present = F.col(value).isNotNull()
-    return counts.agg(F.min(F.when(present, F.col(key))).alias("_lo"), F.max(F.when(present, F.col(key))).alias("_hi"))
-
-
-def _spine(extent: DataFrame, lo: Column, hi: Column, step_us: int, key: str) -> DataFrame:
-    """Every step boundary from ``lo`` to ``hi`` inclusive, from a one-row extent."""
-    lo_us, hi_us = F.unix_micros(lo), F.unix_micros(hi)
-    return (
-        extent.where(lo.isNotNull() & (lo <= hi))
-        .select(F.explode(F.sequence(lo_us, hi_us, F.lit(step_us))).alias("_us"))
-        .select(F.timestamp_micros("_us").alias(key))
-    )
-
-
 def fill_gaps(
     counts: DataFrame,
     step: str,
@@ -100,17 +79,29 @@ def fill_gaps(
     any "now".  ``start_at`` cuts the grid's start to the first bucket at or
     after that instant, which equals filling first and filtering after, while
     never building buckets that a later lookback filter would drop.
+
+    Each bucket looks up the next one with ``lead`` and emits itself plus the
+    empty buckets up to that next one, so the bucket table is read once and
+    no join is needed.  The window has no partition key: it runs over the
+    bucket table, whose size is bounded by the time span divided by the
+    step, never over events.  Filters on the result cannot travel below the
+    window into the event scan.
     """
     step_us = STEP_US[step]
-    extent = _extent(counts, key, value_cols[0])
-    lo = F.col("_lo")
+    here = F.unix_micros(F.col(key))
+    following = F.unix_micros(F.lead(key).over(Window.orderBy(key)))
+    with_next = counts.select(key, *value_cols, here.alias("_here"), following.alias("_next"))
+    first = F.col("_here")
     if start_at is not None:
-        bound = ceil_to(F.timestamp_micros(F.lit(to_micros(start_at))), step_us)
-        lo = F.greatest(lo, bound)
-        counts = counts.where(F.col(key) >= bound)
-    spine = _spine(extent, lo, F.col("_hi"), step_us, key)
-    return spine.join(counts, key, "left").select(
-        key, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in value_cols]
+        first = F.greatest(first, F.unix_micros(ceil_to(F.timestamp_micros(F.lit(to_micros(start_at))), step_us)))
+    last = F.coalesce(F.col("_next") - F.lit(step_us), F.col("_here"))
+    grid = with_next.where(first <= last).select(
+        *value_cols, "_here", F.explode(F.sequence(first, last, F.lit(step_us))).alias("_us")
+    )
+    own = F.col("_us") == F.col("_here")
+    return grid.select(
+        F.timestamp_micros("_us").alias(key),
+        *[F.when(own, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast("long").alias(c) for c in value_cols],
     )
 
 
@@ -123,33 +114,38 @@ def fill_gaps_per_series(
     start_at: str | _dt.datetime | None = None,
 ) -> DataFrame:
     """Gap fill in long form: every series present gets a row for every bucket
-    of the common grid (first to last bucket over all series), zero when empty."""
+    of the common grid (first to last bucket over all series), zero when empty.
+
+    Within a series each bucket emits itself and the empty buckets up to the
+    series' next bucket; a series' first bucket also emits the grid's start
+    and its last one the grid's end.  The windows run over the bucket table
+    (series times buckets), never over events, and no join is needed.
+    """
     step_us = STEP_US[step]
-    per_series = counts.groupBy(series).agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    everywhere = per_series.select(
-        series,
-        F.min("_lo").over(_whole()).alias("_lo"),
-        F.max("_hi").over(_whole()).alias("_hi"),
+    in_series = Window.partitionBy(series).orderBy(key)
+    everywhere = Window.partitionBy()
+    here = F.unix_micros(F.col(key))
+    marked = counts.select(
+        series, key, value,
+        here.alias("_here"),
+        F.unix_micros(F.lag(key).over(in_series)).alias("_prev"),
+        F.unix_micros(F.lead(key).over(in_series)).alias("_next"),
+        F.unix_micros(F.min(key).over(everywhere)).alias("_lo"),
+        F.unix_micros(F.max(key).over(everywhere)).alias("_hi"),
     )
-    lo = F.col("_lo")
+    first = F.when(F.col("_prev").isNull(), F.col("_lo")).otherwise(F.col("_here"))
     if start_at is not None:
-        bound = ceil_to(F.timestamp_micros(F.lit(to_micros(start_at))), step_us)
-        lo = F.greatest(lo, bound)
-        counts = counts.where(F.col(key) >= bound)
-    lo_us, hi_us = F.unix_micros(lo), F.unix_micros(F.col("_hi"))
-    grid = everywhere.where(lo <= F.col("_hi")).select(
-        series, F.explode(F.sequence(lo_us, hi_us, F.lit(step_us))).alias("_us")
-    ).select(series, F.timestamp_micros("_us").alias(key))
-    return grid.join(counts, [key, series], "left").select(
-        key, series, F.coalesce(F.col(value), F.lit(0)).cast("long").alias(value)
+        first = F.greatest(first, F.unix_micros(ceil_to(F.timestamp_micros(F.lit(to_micros(start_at))), step_us)))
+    last = F.coalesce(F.col("_next") - F.lit(step_us), F.col("_hi"))
+    grid = marked.where(first <= last).select(
+        series, value, "_here", F.explode(F.sequence(first, last, F.lit(step_us))).alias("_us")
+    )
+    own = F.col("_us") == F.col("_here")
+    return grid.select(
+        F.timestamp_micros("_us").alias(key),
+        series,
+        F.when(own, F.coalesce(F.col(value), F.lit(0))).otherwise(F.lit(0)).cast("long").alias(value),
     )
-
-
-def _whole():
-    from pyspark.sql import Window
-
-    # The window runs over one row per series (a handful), never over events.
-    return Window.partitionBy()
 
 
 def series_extent(counts: DataFrame, key: str = "range_end") -> DataFrame:
