@@ -8,7 +8,10 @@ One run:
    time is known and its epoch seconds are strictly above the mark, and
    *rejected* (quarantined) when it has no time.  Older lines are skipped;
 3. published and rejected lines are written in one job to the run's folder,
-   partitioned by status, stream and date;
+   partitioned by status, stream and date.  Rows are rebalanced on those
+   columns first, so each folder gets a few full files rather than one small
+   file per input task; adaptive execution splits a hot day over several
+   tasks instead of sending it to one;
 4. only then is a new marks snapshot written: per directory the newest
    published second, or the old mark when nothing was published.  A mark
    never decreases, and an empty run leaves marks unchanged.
@@ -31,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..sources.logs import REQUESTS, RESPONSES, candidate_files, stamp, tag_lines
+from ..sources.tables import broadcast_if_small
 
 def utc_date(moment):
     """Calendar day of an instant in UTC, whatever the session time zone."""
@@ -47,13 +51,20 @@ def stamped_candidates(
     marks: DataFrame,
 ) -> DataFrame:
     """Candidate-file lines with ``moment``, their directory's ``mark`` and a
-    ``status`` of 'published', 'rejected' or 'skipped'."""
-    files = candidate_files(log_files, marks)
+    ``status`` of 'published', 'rejected' or 'skipped'.
+
+    Each line table is joined once to the candidate listing, which both
+    keeps candidate files only and attaches the mark; lines are stripped and
+    parsed after the join, so lines of other files are never parsed.  The
+    listing is broadcast when its size check allows; a listing too large for
+    that is joined by shuffling both sides on (log_dir, file_name).
+    """
+    files = broadcast_if_small(candidate_files(log_files, marks))
     parts = []
     for table, stream in ((access_lines, REQUESTS), (app_lines, RESPONSES)):
-        lines = table.join(files, ["log_dir", "file_name"], "inner")
-        tagged = stamp(tag_lines(lines.drop("mark"), stream), stream)
-        parts.append(tagged.join(files, ["log_dir", "file_name"], "inner"))
+        lines = table.select("log_dir", "file_name", "line_no", "line").join(files, ["log_dir", "file_name"], "inner")
+        tagged = tag_lines(lines, stream, "mark")
+        parts.append(stamp(tagged, stream))
     stamped = parts[0].unionByName(parts[1])
     status = (
         F.when(F.col("moment").isNull(), F.lit("rejected"))
@@ -178,6 +189,7 @@ class IngestStore:
         (
             stamped.where(F.col("status") != "skipped")
             .select(*LINE_COLUMNS, "status", utc_date(F.col("moment")).alias("date"))
+            .hint("rebalance", "status", "stream", "date")
             .write.mode("append")
             .partitionBy("status", "stream", "date")
             .parquet(f"{self.root}/runs/run_id={run_id}")

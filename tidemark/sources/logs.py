@@ -24,10 +24,11 @@ RESPONSES = "responses"
 _MOMENT_OF_STREAM = {REQUESTS: access_line_moment, RESPONSES: app_line_moment}
 
 
-def tag_lines(lines: DataFrame, stream: str) -> DataFrame:
-    """Stripped lines of one stream: ``log_dir, file_name, line_no, stream, line``."""
+def tag_lines(lines: DataFrame, stream: str, *extra: str) -> DataFrame:
+    """Stripped lines of one stream: ``log_dir, file_name, line_no, stream, line``
+    and any ``extra`` columns carried along."""
     return lines.select(
-        "log_dir", "file_name", "line_no", F.lit(stream).alias("stream"), strip_line("line").alias("line")
+        "log_dir", "file_name", "line_no", F.lit(stream).alias("stream"), strip_line("line").alias("line"), *extra
     )
 
 

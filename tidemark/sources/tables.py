@@ -6,6 +6,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -74,3 +75,22 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+# Most rows a side may have to be broadcast by ``broadcast_if_small``.  The
+# sides it is used for (file listings, per-directory marks) have a few short
+# columns, so this bounds the broadcast to a few megabytes.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows of the (small, listing-
+    sized) input.  Above the bound the frame is returned as it is and the
+    join shuffles both sides on the key, so the broadcast never grows with
+    the data.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
