@@ -17,7 +17,8 @@ question becomes an equi-join:
   by day to the day's list of non-empty minutes (at most 1,440 entries);
 * the request's grid ``L..last`` joined by bucket to ``buckets``;
 * the one minute where the retention cutoff can split a reported bucket
-  (``R`` within the minute before ``L``): its events, reduced to distinct
+  (``R`` within the minute before ``L``): only the events of such minutes
+  (a semi-join against the requests' list of them) are reduced to distinct
   moments, joined by minute, and subtracted.
 """
 
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import DAY_US, MINUTE_US, STEP_US
+from ..sources.tables import broadcast_if_small
 from .report import PRESETS, SERIES
 
 RETENTION_US = 30 * DAY_US
@@ -155,8 +157,14 @@ def reports_for_requests(
     needs_fix = req.where((F.col("cut") >= fix_minute) & (F.col("cut") < F.col("lo"))).select(
         "request_id", "cut", fix_minute.alias("mstart")
     )
-    moments = ev.groupBy(minute.alias("mstart"), "us").agg(
-        *[F.count_if(F.col("stream") == s).alias(s) for s in series]
+    # Only events of minutes some request must correct are reduced to their
+    # distinct moments; the minute list is bounded by the request log.
+    fix_minutes = broadcast_if_small(needs_fix.select("mstart").distinct())
+    moments = (
+        ev.withColumn("mstart", minute)
+        .join(fix_minutes, "mstart", "left_semi")
+        .groupBy("mstart", "us")
+        .agg(*[F.count_if(F.col("stream") == s).alias(s) for s in series])
     )
     fixes = (
         needs_fix.join(moments, "mstart")
