@@ -211,6 +211,18 @@ def infer_time_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layouts.infer_time_layouts(read_log_lines(spark, tables_dir))
 
 
+def stamp_by_inferred_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every log line stamped by the time layout inferred for its directory.
+
+    Layouts are found from all lines of each directory (no sampling), then
+    every line is parsed with its directory's layout; this handles any log
+    format whose time sits in the first five tokens, not only the two known
+    line formats.
+    """
+    lines = read_log_lines(spark, tables_dir)
+    return logs.stamp_by_layout(lines, layouts.infer_time_layouts(lines))
+
+
 def classify_app_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level of every application line and whether it is an accepted level."""
     app = read_table(spark, tables_dir, "app_lines")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ..functions.text import strip_line
-from ..functions.timestamps import access_line_moment, app_line_moment
+from ..functions.timestamps import access_line_moment, app_line_moment, layout_moment
+from .tables import broadcast_if_small
 
 REQUESTS = "requests"
 RESPONSES = "responses"
@@ -116,3 +117,30 @@ def select_rotated_files(log_files: DataFrame, marks: DataFrame, cap: int | None
     if cap is not None:
         ranked = ranked.where(F.col("rank") <= cap)
     return ranked.select("log_dir", "file_name", F.col("rank").cast("int"))
+
+
+# Formats that carry a time of day; a layout needs one of them to stamp lines.
+TIME_OF_DAY_FORMATS = ("H:mm:ss", "dd/MMM/yyyy:H:mm:ss", "H:mm")
+
+
+def stamp_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Stamp stripped lines by their directory's time layout.
+
+    ``lines`` has ``log_dir, file_name, line_no, stream, line``; ``layouts``
+    has ``log_dir, layout`` as found by ``infer_time_layouts``.  A line's
+    moment joins the layout's tokens and parses them with the layout's
+    formats, in the layout's zone token or else UTC.  A directory whose
+    layout holds a date but no time of day stamps nothing, since a date
+    alone would put every line at midnight; so does a directory without a
+    layout.  The layouts (one row per directory) are broadcast after a size
+    check and otherwise joined by shuffle.
+
+    Returns ``log_dir, file_name, line_no, stream, moment, line``.
+    """
+    timed = layouts.where(F.exists("layout", lambda e: e["fmt"].isin(list(TIME_OF_DAY_FORMATS))))
+    joined = lines.join(broadcast_if_small(timed.select("log_dir", "layout")), "log_dir", "left")
+    return joined.select(
+        "log_dir", "file_name", "line_no", "stream",
+        layout_moment(F.col("line"), F.col("layout")).alias("moment"),
+        "line",
+    )
