@@ -26,11 +26,12 @@ from .functions.text import (
 from .functions.timestamps import minute_label
 from .operators import layouts, render
 from .operators.filters import exclude_keywords
+from .operators.positions import positions_within
 from .operators.consumers import next_commits, resume_positions, sample_unread
 from .plans import ingest, publish, requests
 from .plans import report as rp
 from .sources import broker, logs
-from .sources.tables import new_run_dir, read_table, spread, stream_table
+from .sources.tables import broadcast_if_small, new_run_dir, read_table, spread, stream_table
 from .streaming import archive, counts, refresh
 from .streaming.sinks import VersionedTable
 
@@ -249,15 +250,20 @@ def select_rotated_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_payload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each app-log file published as a batch: one record per line, sharing the
-    batch's topic and the file's modification time."""
+    batch's topic and the file's modification time.
+
+    A line's item is its 0-based position in its file, computed from block
+    counts so that no file is sorted whole in one task.
+    """
     app = read_table(spark, tables_dir, "app_lines")
     files = read_table(spark, tables_dir, "log_files").select("log_dir", "file_name", "modification_time")
-    in_file = Window.partitionBy("log_dir", "file_name").orderBy("line_no")
-    return app.join(files, ["log_dir", "file_name"], "left").select(
+    lines = app.select("log_dir", "file_name", "line_no", strip_line("line").alias("value"))
+    numbered = positions_within(lines, ["log_dir", "file_name"], "line_no", name="item")
+    return numbered.join(broadcast_if_small(files), ["log_dir", "file_name"], "left").select(
         "log_dir", "file_name",
-        (F.row_number().over(in_file) - 1).cast("int").alias("item"),
+        F.col("item").cast("int").alias("item"),
         F.lit("prod-responses").alias("topic"),
-        strip_line("line").alias("value"),
+        "value",
         F.col("modification_time").alias("time"),
     )
 
