@@ -61,11 +61,12 @@ def write_rotated_files(lines: DataFrame, root: str) -> None:
     """Write line-table rows ``(stream, log_dir, file_name, line_no, line)`` as
     text files in the layout ``rotated_file_stream`` reads, lines in order.
 
-    Each file's rows are gathered into one task and sorted by line number, so
-    the file holds its lines in their original order.
+    Rows are range-partitioned by (stream, log_dir, file_name, line_no), so a
+    large file is split into several contiguous, ordered part files in its
+    folder instead of being written by one task.
     """
     (
-        lines.repartition("stream", "log_dir", "file_name")
+        lines.repartitionByRange("stream", "log_dir", "file_name", "line_no")
         .sortWithinPartitions("stream", "log_dir", "file_name", "line_no")
         .select("stream", "log_dir", "file_name", F.col("line"))
         .write.mode("append")
