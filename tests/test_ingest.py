@@ -103,3 +103,29 @@ def test_select_rotated_files_orders_by_rotation_number(spark):
     assert [r.file_name for r in uncapped] == ["app.log", "logrotate.status", "app.log.1", "app.log.2", "app.log.10"]
     late = spark.createDataFrame([(APP, _epoch(t) + 0.5)], "log_dir string, mark double")
     assert select_rotated_files(files, late).count() == 0
+
+
+def test_read_log_files_tags_lines_with_folder_and_stream(spark, scratch):
+    import os
+
+    from tidemark.sources.logs import read_log_files
+
+    http = os.path.join(scratch, "web 1+a", "http")
+    app = os.path.join(scratch, "web2", "app")
+    os.makedirs(http)
+    os.makedirs(app)
+    with open(os.path.join(http, "http-access.log"), "w", newline="") as f:
+        f.write("first line \r\nsecond\n\n")
+    with open(os.path.join(http, "http-access.log.1"), "w") as f:
+        f.write("")  # an empty file just after rotation
+    with open(os.path.join(app, "app.log.2"), "w") as f:
+        f.write("\tonly app line\n")
+    with open(os.path.join(app, "notes.txt"), "w") as f:
+        f.write("not a log\n")
+    got = sorted(tuple(r) for r in read_log_files(spark, {http + "/": "requests", app: "responses"}).collect())
+    assert got == [
+        (http, "http-access.log", "requests", ""),
+        (http, "http-access.log", "requests", "first line"),
+        (http, "http-access.log", "requests", "second"),
+        (app, "app.log.2", "responses", "only app line"),
+    ]

@@ -57,28 +57,39 @@ def stamp_log_lines(access_lines: DataFrame, app_lines: DataFrame) -> DataFrame:
     )
 
 
+def _folder_path(spark: SparkSession, folder: str) -> str:
+    """The path part of a folder as the file system names it (no scheme, decoded)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    qualified = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    return qualified.toUri().getPath().rstrip("/") or "/"
+
+
 def read_log_files(spark: SparkSession, folders: Mapping[str, str], glob: str = "*log*") -> DataFrame:
     """Lines of the files matching ``glob`` in each folder, by stream.
 
-    ``folders`` maps a directory to its stream.  Returns ``log_dir,
-    file_name, stream, line`` with lines stripped.  The text scan has no line
-    numbers; order by time where order matters.
+    ``folders`` maps a directory to its stream.  All folders are read by one
+    splittable text scan; each line's folder comes from ``_metadata.file_path``
+    and is matched to the folder list (broadcast after a size check).  An
+    empty file gives no rows and a missing folder is an error.  Returns
+    ``log_dir, file_name, stream, line`` with lines stripped; ``log_dir`` is
+    the folder as given.  The text scan has no line numbers; order by time
+    where order matters.
     """
-    parts = []
-    for folder, stream in folders.items():
-        df = spark.read.option("pathGlobFilter", glob).text(folder)
-        parts.append(
-            df.select(
-                F.lit(folder.rstrip("/")).alias("log_dir"),
-                F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
-                F.lit(stream).alias("stream"),
-                strip_line("value").alias("line"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    items = list(folders.items())
+    listing = spark.createDataFrame(
+        [(folder.rstrip("/"), _folder_path(spark, folder), stream) for folder, stream in items],
+        "log_dir string, _dir string, stream string",
+    )
+    scan = spark.read.option("pathGlobFilter", glob).text([folder for folder, _ in items])
+    without_scheme = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B")))
+    lines = scan.select(
+        F.regexp_extract(path, r"^(.*)/[^/]+$", 1).alias("_dir"),
+        F.col("_metadata.file_name").alias("file_name"),
+        strip_line("value").alias("line"),
+    )
+    return lines.join(broadcast_if_small(listing), "_dir").select("log_dir", "file_name", "stream", "line")
 
 
 def rotation_number(file_name: str = "file_name"):
