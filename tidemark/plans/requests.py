@@ -69,22 +69,37 @@ def _preset_columns() -> tuple[Column, Column]:
     return step, lookback
 
 
+def minute_table(kept: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+    """Per minute start (epoch microseconds): the count of each series and the
+    newest moment.  Its size is bounded by the time span in minutes.
+
+    Every per-request question reads this table several times; callers that
+    run on large data write it once and pass the written table, so the events
+    are not scanned again for each use.
+    """
+    ev = kept.select("stream", F.unix_micros("moment").alias("us"))
+    return ev.groupBy(_floor(F.col("us"), MINUTE_US).alias("mstart")).agg(
+        *[F.count_if(F.col("stream") == s).alias(s) for s in series],
+        F.max("us").alias("newest"),
+    )
+
+
 def reports_for_requests(
     kept: DataFrame,
     requests: DataFrame,
     series: Sequence[str] = SERIES,
+    minutes: DataFrame | None = None,
 ) -> DataFrame:
     """``request_id, range_end`` and one count per series for every valid request.
 
     ``kept`` holds events ``(stream, moment)`` after the keyword filter but
     before any retention cut, since each request has its own cutoff.
+    ``minutes`` is ``minute_table(kept, series)``, computed here when not given.
     """
     ev = kept.select("stream", F.unix_micros("moment").alias("us"))
     minute = _floor(F.col("us"), MINUTE_US)
-    minutes = ev.groupBy(minute.alias("mstart")).agg(
-        *[F.count_if(F.col("stream") == s).alias(s) for s in series],
-        F.max("us").alias("newest"),
-    )
+    if minutes is None:
+        minutes = minute_table(kept, series)
 
     step, lookback = _preset_columns()
     req = valid_requests(requests).select(
