@@ -19,10 +19,13 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
-    # A test session gets its own shared folder; a configured one is kept.
-    if not SparkSession.getActiveSession():
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemark-tests-"))
     session = builder.getOrCreate()
+    # The shared folder is a static setting: a configured one is kept, and
+    # only a session without one is restarted with a folder of its own.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.stop()
+        folder = tempfile.mkdtemp(prefix="tidemark-tests-")
+        session = builder.config("spark.checkpoint.dir", folder).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
