@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ..functions.text import strip_line
-from ..functions.timestamps import access_line_moment, app_line_moment, layout_moment
+from ..functions.timestamps import DATE_FORMATS, access_line_moment, app_line_moment, layout_moment
 from .tables import broadcast_if_small
 
 REQUESTS = "requests"
@@ -140,15 +140,21 @@ def stamp_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     ``lines`` has ``log_dir, file_name, line_no, stream, line``; ``layouts``
     has ``log_dir, layout`` as found by ``infer_time_layouts``.  A line's
     moment joins the layout's tokens and parses them with the layout's
-    formats, in the layout's zone token or else UTC.  A directory whose
-    layout holds a date but no time of day stamps nothing, since a date
-    alone would put every line at midnight; so does a directory without a
-    layout.  The layouts (one row per directory) are broadcast after a size
+    formats, in the layout's zone token or else UTC.  A layout must hold
+    exactly one date, exactly one time of day (a date-time token is both) and
+    at most one zone; a directory whose layout holds a date but no time of
+    day stamps nothing, since a date alone would put every line at midnight,
+    and so does a directory without a usable layout.  The layouts (one row per directory) are broadcast after a size
     check and otherwise joined by shuffle.
 
     Returns ``log_dir, file_name, line_no, stream, moment, line``.
     """
-    timed = layouts.where(F.exists("layout", lambda e: e["fmt"].isin(list(TIME_OF_DAY_FORMATS))))
+    def how_many(formats):
+        return F.size(F.filter("layout", lambda e: e["fmt"].isin(list(formats))))
+
+    timed = layouts.where(
+        (how_many(DATE_FORMATS) == 1) & (how_many(TIME_OF_DAY_FORMATS) == 1) & (how_many(["zone"]) <= 1)
+    )
     joined = lines.join(broadcast_if_small(timed.select("log_dir", "layout")), "log_dir", "left")
     return joined.select(
         "log_dir", "file_name", "line_no", "stream",
