@@ -99,3 +99,40 @@ def test_stream_table_reads_a_table_folder(spark, data_root):
     df = stream_table(spark, folder, "broker_records")
     assert df.isStreaming
     assert "timestamp" in df.columns
+
+
+def test_watermarked_counts_drop_late_rows_and_emit_closed_windows(spark, scratch):
+    tables = os.path.join(scratch, "tables")
+    base = dt.datetime(2026, 12, 4, 20, 0, 0)
+
+    def write(name, moments):
+        rows = [("prod-requests", 0, i, m, b"GET / 1") for i, m in enumerate(moments)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(tables, "part", name)
+        )
+
+    on_time_a = [base + dt.timedelta(seconds=40 * i) for i in range(60)]
+    on_time_b = [base + dt.timedelta(minutes=40, seconds=25 * i) for i in range(40)]
+    late = [base - dt.timedelta(hours=3, seconds=i) for i in range(5)]  # far behind the watermark
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
+
+    def run():
+        records = spark.readStream.schema(SCHEMA).parquet(os.path.join(tables, "part", "*"))
+        kept = counts.kept_stream(_events(records), AS_OF)
+        query = counts.start_closed_windows(counts.window_counts(kept, watermark="10 minutes"), out, checkpoint,
+                                            available_now=True)
+        counts.run_to_end(query)
+
+    write("a", on_time_a)
+    run()
+    write("b", on_time_b + late)
+    run()
+    got = {r.window_start: r["count"] for r in spark.read.parquet(out).collect()}
+    watermark = max(on_time_a + on_time_b) - dt.timedelta(minutes=10)
+    expected = {}
+    for m in on_time_a + on_time_b:
+        start = m.replace(second=0, microsecond=0)
+        if start + dt.timedelta(minutes=1) <= watermark:
+            expected[start] = expected.get(start, 0) + 1
+    # Every window is emitted once, after it closed; the late rows count nowhere.
+    assert got == expected
