@@ -92,3 +92,23 @@ def test_sample_unread_and_next_commits(spark):
     assert got == [("prod-requests", 0, 1), ("prod-responses", 1, 0)]
     commits = sorted(tuple(r)[:4] for r in next_commits(sample, F.lit(None).cast("timestamp")).collect())
     assert commits == [("g", "prod-requests", 0, 2), ("g", "prod-responses", 1, 1)]
+
+
+def test_sample_limited_to_topics_given_as_text(spark):
+    from tidemark.operators.consumers import topic_list
+
+    assert topic_list(" prod-requests, ,prod-responses") == ["prod-requests", "prod-responses"]
+    sample = sample_unread(_commits(spark), _records(spark), n=3, topics="prod-requests")
+    assert sorted((r.topic, r.offset) for r in sample.collect()) == [("prod-requests", 1)]
+    assert sample_unread(_commits(spark), _records(spark), topics=["nope"]).count() == 0
+
+
+def test_explode_payloads_one_record_per_item(spark):
+    from tidemark.sources.broker import explode_payloads
+
+    batches = spark.createDataFrame(
+        [("prod-responses", ["a", "b", "a"], T), ("prod-requests", [], T), ("x", None, T)],
+        "topic string, items array<string>, time timestamp",
+    )
+    got = sorted(tuple(r) for r in explode_payloads(batches).collect())
+    assert got == [("prod-responses", 0, "a", T), ("prod-responses", 1, "b", T), ("prod-responses", 2, "a", T)]

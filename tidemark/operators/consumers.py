@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -30,20 +32,34 @@ def resume_positions(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def topic_list(topics: str | Sequence[str]) -> list[str]:
+    """Topics given as a list or as one comma-separated string, blanks dropped."""
+    if isinstance(topics, str):
+        topics = topics.split(",")
+    return [t.strip() for t in topics if t and t.strip()]
+
+
 def sample_unread(
     commits: DataFrame,
     records: DataFrame,
     n: int = 3,
     microsecond_topics=MICROSECOND_TOPICS,
+    topics: str | Sequence[str] | None = None,
 ) -> DataFrame:
     """Up to ``n`` unread records per (group, topic), first by (partition, offset).
 
     Partitions a group never committed start at offset 0.  ``row_number`` with
     a ``<= n`` filter lets Spark keep only the top ``n`` per group inside each
     task before the shuffle, so a hot topic never sorts whole in one task.
+    ``topics`` (a list or a comma-separated string) limits the sample to
+    those topics; by default every topic a group committed is sampled.
     """
     positions = resume_positions(commits, records).select("group_id", "topic", "partition", "position")
     pairs = commits.select("group_id", "topic").distinct()
+    if topics is not None:
+        wanted = topic_list(topics)
+        pairs = pairs.where(F.col("topic").isin(wanted))
+        records = records.where(F.col("topic").isin(wanted))
     candidates = (
         records.select("topic", "partition", "offset", "timestamp", "value")
         .join(pairs, "topic")

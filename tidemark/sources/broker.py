@@ -163,3 +163,17 @@ def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .save()
     )
+
+
+def explode_payloads(batches: DataFrame, items: str = "items", topic: str = "topic", time: str = "time") -> DataFrame:
+    """One record per item of each batch: ``topic, item, value, time``.
+
+    ``items`` is an array column; every item of a batch shares the batch's
+    topic and time, and ``item`` is its 0-based position in the array.  An
+    empty or NULL array gives no records.
+    """
+    return batches.select(
+        F.col(topic).alias("topic"),
+        F.posexplode(items).alias("item", "value"),
+        F.col(time).alias("time"),
+    ).select("topic", F.col("item").cast("int"), "value", "time")
