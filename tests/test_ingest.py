@@ -129,3 +129,31 @@ def test_read_log_files_tags_lines_with_folder_and_stream(spark, scratch):
         (http, "http-access.log", "requests", "second"),
         (app, "app.log.2", "responses", "only app line"),
     ]
+
+
+def test_ingest_by_inferred_layout_reads_other_formats(spark, scratch):
+    t0 = dt.datetime(2026, 12, 1, 10, 0, 0)
+    odd_dir = "/srv/logs/h2/app"
+    app = spark.createDataFrame(
+        [
+            (odd_dir, "app.log", 1, f"[ERROR] {t0:%Y-%m-%d %H:%M:%S} shop: failed"),
+            (odd_dir, "app.log", 2, f"[INFO] {t0 + dt.timedelta(seconds=5):%Y-%m-%d %H:%M:%S} shop: served"),
+            (odd_dir, "app.log", 3, "    at Frame.call(Frame.java:10)"),
+        ],
+        LINE_SCHEMA,
+    )
+    access = spark.createDataFrame([(HTTP, "http-access.log", 1, _access(t0))], LINE_SCHEMA)
+    files = spark.createDataFrame(
+        [(odd_dir, "app.log", t0 + dt.timedelta(minutes=1), 100), (HTTP, "http-access.log", t0, 80)], FILE_SCHEMA
+    )
+    marks = spark.createDataFrame([], "log_dir string, mark double")
+    by_format = IngestStore(spark, scratch + "/format").run(access, app, files, marks)
+    assert sorted(r.line_no for r in by_format.rejected.collect() if r.log_dir == odd_dir) == [1, 2, 3]
+    by_layout = IngestStore(spark, scratch + "/layout").run(access, app, files, marks, stamp_by="layout")
+    got = sorted((r.log_dir, r.line_no, r.moment) for r in by_layout.published.collect())
+    assert got == [
+        (HTTP, 1, t0),
+        (odd_dir, 1, t0),
+        (odd_dir, 2, t0 + dt.timedelta(seconds=5)),
+    ]
+    assert [r.line_no for r in by_layout.rejected.collect()] == [3]

@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..sources.logs import REQUESTS, RESPONSES, candidate_files, stamp, tag_lines
+from ..operators.layouts import infer_time_layouts
+from ..sources.logs import REQUESTS, RESPONSES, candidate_files, stamp, tag_lines, with_layout_moment
 from ..sources.tables import broadcast_if_small
 
 def utc_date(moment):
@@ -49,6 +50,7 @@ def stamped_candidates(
     app_lines: DataFrame,
     log_files: DataFrame,
     marks: DataFrame,
+    stamp_by: str = "format",
 ) -> DataFrame:
     """Candidate-file lines with ``moment``, their directory's ``mark`` and a
     ``status`` of 'published', 'rejected' or 'skipped'.
@@ -58,14 +60,23 @@ def stamped_candidates(
     parsed after the join, so lines of other files are never parsed.  The
     listing is broadcast when its size check allows; a listing too large for
     that is joined by shuffling both sides on (log_dir, file_name).
+
+    ``stamp_by="format"`` reads access lines and application lines by their
+    known formats.  ``stamp_by="layout"`` first infers each directory's time
+    layout from all of its candidate lines and parses every line by it, so
+    directories in other formats are ingested too.
     """
+    if stamp_by not in ("format", "layout"):
+        raise ValueError(f"stamp_by must be 'format' or 'layout', not {stamp_by!r}")
     files = broadcast_if_small(candidate_files(log_files, marks))
     parts = []
     for table, stream in ((access_lines, REQUESTS), (app_lines, RESPONSES)):
         lines = table.select("log_dir", "file_name", "line_no", "line").join(files, ["log_dir", "file_name"], "inner")
         tagged = tag_lines(lines, stream, "mark")
-        parts.append(stamp(tagged, stream))
+        parts.append(stamp(tagged, stream) if stamp_by == "format" else tagged)
     stamped = parts[0].unionByName(parts[1])
+    if stamp_by == "layout":
+        stamped = with_layout_moment(stamped, infer_time_layouts(stamped))
     status = (
         F.when(F.col("moment").isNull(), F.lit("rejected"))
         .when(F.unix_seconds("moment") > F.col("mark"), F.lit("published"))
@@ -176,14 +187,16 @@ class IngestStore:
         log_files: DataFrame,
         seed_marks: DataFrame,
         before_commit: Callable[[DataFrame], None] | None = None,
+        stamp_by: str = "format",
     ) -> IngestRun:
         """Ingest what is new since the committed marks and commit new marks.
 
         ``before_commit`` receives the run's published lines after they are
         written and before the marks are; if it raises, nothing is committed.
+        ``stamp_by`` chooses how lines get their time (see ``stamped_candidates``).
         """
         marks = self.current_marks(seed_marks)
-        stamped = stamped_candidates(access_lines, app_lines, log_files, marks)
+        stamped = stamped_candidates(access_lines, app_lines, log_files, marks, stamp_by)
         stamp_now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         run_id = f"{stamp_now}-{uuid.uuid4().hex[:8]}"
         (

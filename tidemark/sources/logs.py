@@ -134,30 +134,34 @@ def select_rotated_files(log_files: DataFrame, marks: DataFrame, cap: int | None
 TIME_OF_DAY_FORMATS = ("H:mm:ss", "dd/MMM/yyyy:H:mm:ss", "H:mm")
 
 
-def stamp_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Stamp stripped lines by their directory's time layout.
-
-    ``lines`` has ``log_dir, file_name, line_no, stream, line``; ``layouts``
-    has ``log_dir, layout`` as found by ``infer_time_layouts``.  A line's
-    moment joins the layout's tokens and parses them with the layout's
-    formats, in the layout's zone token or else UTC.  A layout must hold
-    exactly one date, exactly one time of day (a date-time token is both) and
-    at most one zone; a directory whose layout holds a date but no time of
-    day stamps nothing, since a date alone would put every line at midnight,
-    and so does a directory without a usable layout.  The layouts (one row per directory) are broadcast after a size
-    check and otherwise joined by shuffle.
-
-    Returns ``log_dir, file_name, line_no, stream, moment, line``.
+def with_layout_moment(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``lines`` (with ``log_dir`` and a stripped ``line``) plus ``moment``,
+    parsed by their directory's time layout.
+
+    A line's moment joins the layout's tokens and parses them with the
+    layout's formats, in the layout's zone token or else UTC.  A layout must
+    hold exactly one date, exactly one time of day (a date-time token is
+    both) and at most one zone; a directory whose layout holds a date but no
+    time of day stamps nothing, since a date alone would put every line at
+    midnight, and so does a directory without a usable layout.  The layouts
+    (one row per directory) are broadcast after a size check and otherwise
+    joined by shuffle.
     """
+
     def how_many(formats):
         return F.size(F.filter("layout", lambda e: e["fmt"].isin(list(formats))))
 
-    timed = layouts.where(
+    usable = layouts.where(
         (how_many(DATE_FORMATS) == 1) & (how_many(TIME_OF_DAY_FORMATS) == 1) & (how_many(["zone"]) <= 1)
     )
-    joined = lines.join(broadcast_if_small(timed.select("log_dir", "layout")), "log_dir", "left")
-    return joined.select(
-        "log_dir", "file_name", "line_no", "stream",
-        layout_moment(F.col("line"), F.col("layout")).alias("moment"),
-        "line",
-    )
+    joined = lines.join(broadcast_if_small(usable.select("log_dir", "layout")), "log_dir", "left")
+    return joined.select(*lines.columns, layout_moment(F.col("line"), F.col("layout")).alias("moment"))
+
+
+def stamp_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Stamp stripped lines ``log_dir, file_name, line_no, stream, line`` by their
+    directory's time layout (see ``with_layout_moment``).
+
+    Returns ``log_dir, file_name, line_no, stream, moment, line``.
+    """
+    return with_layout_moment(lines, layouts).select("log_dir", "file_name", "line_no", "stream", "moment", "line")
