@@ -136,3 +136,16 @@ def test_watermarked_counts_drop_late_rows_and_emit_closed_windows(spark, scratc
             expected[start] = expected.get(start, 0) + 1
     # Every window is emitted once, after it closed; the late rows count nowhere.
     assert got == expected
+
+
+def test_stream_table_reads_a_table_stored_as_a_directory(spark, scratch):
+    folder = os.path.join(scratch, "tables")
+    _batch(spark, scratch, "x", 0, 30)
+    spark.read.parquet(os.path.join(scratch, "part", "x")).write.parquet(os.path.join(folder, "broker_records.parquet"))
+    df = stream_table(spark, folder, "broker_records")
+    name = counts.memory_table_name("rows")
+    query = df.writeStream.format("memory").queryName(name).option(
+        "checkpointLocation", os.path.join(scratch, "checkpoint")
+    ).trigger(availableNow=True).start()
+    counts.run_to_end(query)
+    assert spark.table(name).count() == 30

@@ -19,22 +19,35 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def stream_table(
     spark: SparkSession,
     tables_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a table folder as a file stream of the Parquet files named ``name``.
+    """Read table ``name`` of a folder as a file stream.
 
-    The file source remembers which files it has read in the query's
-    checkpoint, so a restarted query never reads a file twice.
+    A table stored as a directory of Parquet files is streamed from that
+    directory, so files added to it later arrive as new micro-batches; a
+    table stored as one file is streamed from its folder, filtered to that
+    file name.  The file source remembers which files it has read in the
+    query's checkpoint, so a restarted query never reads a file twice.
     """
+    path = table_path(tables_dir, name)
     schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def shared_dir(spark: SparkSession) -> str:
