@@ -38,6 +38,10 @@ from .streaming.sinks import VersionedTable
 # The reporting instant of the batch jobs (UTC).
 REPORT_AS_OF = "2026-12-05 00:10:30"
 
+# Files a streaming job reads per micro-batch: a backlog is worked off in
+# bounded batches, each checkpointed, so a failure repeats one batch only.
+STREAM_FILES_PER_BATCH = 1000
+
 
 def _broker_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_table(spark, tables_dir, "broker_records")
@@ -354,7 +358,7 @@ def render_app_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _kept_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = stream_table(spark, tables_dir, "broker_records")
+    records = stream_table(spark, tables_dir, "broker_records", STREAM_FILES_PER_BATCH)
     return counts.kept_stream(broker.stream_events(records, broker.DEFAULT_STREAM_TOPICS), REPORT_AS_OF)
 
 
@@ -411,7 +415,8 @@ def archive_decoded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "archive")
     for _ in range(2):
         query = archive.start_archive(
-            stream_table(spark, tables_dir, "broker_records"), f"{run_dir}/events", f"{run_dir}/checkpoint",
+            stream_table(spark, tables_dir, "broker_records", STREAM_FILES_PER_BATCH),
+            f"{run_dir}/events", f"{run_dir}/checkpoint",
             available_now=True,
         )
         counts.run_to_end(query)

@@ -110,19 +110,24 @@ def read_kafka(
     bootstrap_servers: str,
     topics: Iterable[str],
     starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the given topics from Kafka, from the earliest offset by default.
 
-    Needs ``org.apache.spark:spark-sql-kafka-0-10_2.13`` on the classpath.
+    ``max_offsets_per_trigger`` bounds a micro-batch, so a large backlog is
+    read in checkpointed steps.  Needs
+    ``org.apache.spark:spark-sql-kafka-0-10_2.13`` on the classpath.
     """
-    return (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
         .option("includeHeaders", "true")
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load()
 
 
 def event_time_header(moment: Column) -> Column:
