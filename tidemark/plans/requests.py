@@ -117,15 +117,16 @@ def reports_for_requests(
     )
 
     # Last bucket: from the newest event overall, if it survives the cutoff.
-    newest = minutes.agg(F.max("newest").alias("newest_us"))
-    label_of_newest = _floor(F.col("newest_us"), MINUTE_US) + F.lit(MINUTE_US)
-    req = req.join(F.broadcast(newest), how="left").select(
+    # The newest moment is one value, attached as a scalar subquery.
+    newest = minutes.agg(F.max("newest")).scalar()
+    label_of_newest = _floor(newest, MINUTE_US) + F.lit(MINUTE_US)
+    req = req.select(
         "*",
         F.when(
-            F.col("newest_us") > F.col("cut"),
+            newest > F.col("cut"),
             label_of_newest - F.pmod(label_of_newest, F.col("step")),
         ).alias("hi"),
-    ).drop("newest_us")
+    )
 
     # Does any event newer than the cutoff fall in a bucket at or before lo?
     # Such events have moments in (cut, lo + step - 1 minute).
