@@ -73,6 +73,10 @@ def test_ingest_publishes_new_lines_once_and_commits_marks(spark, scratch):
     again = store.run(access, app, files, marks)
     assert again.published.count() == 0
     assert {r.log_dir: r.mark for r in again.marks.collect()} == new_marks
+    # Over all committed runs, every line was published once.
+    assert len(store.committed_runs()) == 2
+    assert sorted((r.file_name, r.line_no) for r in store.lines("published").collect()) == published
+    assert store.lines("rejected").count() == 2
 
 
 def test_failed_delivery_commits_nothing(spark, scratch):

@@ -31,7 +31,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.layouts import infer_time_layouts
 from ..sources.logs import REQUESTS, RESPONSES, candidate_files, stamp, tag_lines, with_layout_moment
@@ -132,29 +131,47 @@ class IngestStore:
     """Durable state of an ingest pipeline under one folder.
 
     ``runs/run_id=<id>/status=<s>/stream=<s>/date=<d>/``: lines of each run;
-    ``marks/run_id=<id>/``: the marks snapshot that commits a run.
+    ``marks/run_id=<id>/``: the marks snapshot that commits a run.  A run is
+    committed once its marks folder holds Spark's ``_SUCCESS`` marker.
+
+    Reads name their schema, so reading a run back needs no schema-inference
+    job, and they open only the folders they need: one run's lines, or the
+    newest marks, never the whole history.
     """
 
+    RUN_SCHEMA = (
+        "log_dir string, file_name string, line_no long, moment timestamp, line string, "
+        "status string, stream string, date date"
+    )
+    MARK_SCHEMA = "log_dir string, mark double"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _read(self, sub: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{sub}")
-        except AnalysisException:
-            return None
-
-    def committed_runs(self) -> DataFrame | None:
-        marks = self._read("marks")
-        return None if marks is None else marks.select("run_id").distinct()
+    def _committed_ids(self) -> list[str]:
+        """Ids of committed runs, from the marks folder's listing (metadata only)."""
+        sc = self.spark.sparkContext
+        folder = sc._jvm.org.apache.hadoop.fs.Path(f"{self.root}/marks")
+        fs = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        ids = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("run_id="):
+                if fs.exists(sc._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    ids.append(name[len("run_id="):])
+        return sorted(ids)
+
+    def committed_runs(self) -> list[str]:
+        """Ids of all committed runs, oldest first."""
+        return self._committed_ids()
 
     def latest_run(self) -> str | None:
-        """Id of the newest committed run (one aggregate value), or None."""
-        marks = self._read("marks")
-        if marks is None:
-            return None
-        return marks.agg(F.max("run_id")).first()[0]
+        """Id of the newest committed run, or None."""
+        ids = self._committed_ids()
+        return ids[-1] if ids else None
 
     def current_marks(self, seed: DataFrame) -> DataFrame:
         """Marks of the newest committed run, or ``seed`` before the first run.
@@ -165,20 +182,24 @@ class IngestStore:
         run_id = self.latest_run()
         if run_id is None:
             return seed.select("log_dir", "mark")
-        return self.spark.read.parquet(f"{self.root}/marks/run_id={run_id}").select("log_dir", "mark")
+        return self.spark.read.schema(self.MARK_SCHEMA).parquet(f"{self.root}/marks/run_id={run_id}")
+
+    def _run_lines(self, run_id: str) -> DataFrame:
+        return self.spark.read.schema(self.RUN_SCHEMA).parquet(f"{self.root}/runs/run_id={run_id}")
 
     def lines(self, status: str = "published", run_id: str | None = None) -> DataFrame:
-        """Lines of committed runs (or of one run), by status."""
-        runs = self._read("runs")
-        committed = self.committed_runs()
-        if runs is None or committed is None:
+        """Lines of committed runs (or of one committed run), by status."""
+        committed = self._committed_ids()
+        wanted = [run_id] if run_id is not None else committed
+        wanted = [r for r in wanted if r in set(committed)]
+        if not wanted:
             cols = "log_dir string, file_name string, line_no long, stream string, moment timestamp, line string"
             return self.spark.createDataFrame([], cols)
-        df = runs.where(F.col("status") == status)
         if run_id is not None:
-            df = df.where(F.col("run_id") == run_id)
-        df = df.join(committed, "run_id", "left_semi")
-        return df.select(*LINE_COLUMNS)
+            return self._run_lines(run_id).where(F.col("status") == status).select(*LINE_COLUMNS)
+        runs = f"{self.root}/runs"
+        every = self.spark.read.schema(self.RUN_SCHEMA + ", run_id string").option("basePath", runs).parquet(runs)
+        return every.where((F.col("status") == status) & F.col("run_id").isin(wanted)).select(*LINE_COLUMNS)
 
     def run(
         self,
@@ -207,7 +228,7 @@ class IngestStore:
             .partitionBy("status", "stream", "date")
             .parquet(f"{self.root}/runs/run_id={run_id}")
         )
-        written = self.spark.read.parquet(f"{self.root}/runs/run_id={run_id}")
+        written = self._run_lines(run_id)
         published = written.where(F.col("status") == "published")
         if before_commit is not None:
             before_commit(published.select(*LINE_COLUMNS))
