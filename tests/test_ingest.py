@@ -76,7 +76,9 @@ def test_ingest_publishes_new_lines_once_and_commits_marks(spark, scratch):
     # Over all committed runs, every line was published once.
     assert len(store.committed_runs()) == 2
     assert sorted((r.file_name, r.line_no) for r in store.lines("published").collect()) == published
-    assert store.lines("rejected").count() == 2
+    # Lines without a time cannot be placed against a mark, so every run that
+    # reads their file quarantines them again: twice here.
+    assert store.lines("rejected").count() == 4
 
 
 def test_failed_delivery_commits_nothing(spark, scratch):
