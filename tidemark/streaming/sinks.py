@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 class VersionedTable:
     """A table replaced whole on every refresh, with atomic visibility.
 
-    Each refresh writes a complete version to ``<path>/v=<n>/`` and then
-    appends a one-row commit to ``<path>/_commits``.  Readers open the newest
-    committed version, so they see the old table or the new one, never a mix.
-    Re-running a refresh (a retried micro-batch) rewrites the same version.
+    Each refresh writes a complete version to ``<path>/v=<n>/``.  Spark's job
+    commit writes the folder's ``_SUCCESS`` marker last, so a version is
+    committed exactly when the marker exists.  Readers open the newest
+    committed version, found from the folder listing (metadata only), so they
+    see the old table or the new one, never a mix, and a read costs the same
+    however many versions exist.  Re-running a refresh (a retried
+    micro-batch) rewrites the same version.
     """
 
     def __init__(self, path: str):
@@ -24,17 +25,26 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.version_path(version))
-        spark = df.sparkSession
-        spark.createDataFrame([(int(version),)], "version long").write.mode("append").parquet(
-            f"{self.path}/_commits"
-        )
+
+    def committed_versions(self, spark: SparkSession) -> list[int]:
+        """Versions whose write committed, oldest first."""
+        sc = spark.sparkContext
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
+        folder = hadoop_path(self.path)
+        fs = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        found = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+                if fs.exists(hadoop_path(status.getPath(), "_SUCCESS")):
+                    found.append(int(name[2:]))
+        return sorted(found)
 
     def latest_version(self, spark: SparkSession) -> int | None:
-        try:
-            commits = spark.read.parquet(f"{self.path}/_commits")
-        except AnalysisException:
-            return None
-        return commits.agg(F.max("version")).first()[0]
+        versions = self.committed_versions(spark)
+        return versions[-1] if versions else None
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """The newest committed version; an empty table of ``schema`` before the first."""
@@ -43,7 +53,8 @@ class VersionedTable:
             if schema is None:
                 raise RuntimeError(f"no committed version under {self.path}")
             return spark.createDataFrame([], schema)
-        return spark.read.parquet(self.version_path(version))
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(self.version_path(version))
 
     def writer(self):
         """A ``foreachBatch`` function writing each micro-batch as a version."""
