@@ -311,6 +311,13 @@ def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest_once(spark, tables_dir).summary
 
 
+def ingest_directory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One incremental ingest run, per log directory: published and rejected
+    counts, first and last published line, newest time, and the mark the
+    directory started from and stores for the next run."""
+    return _ingest_once(spark, tables_dir).directory_summary
+
+
 def next_ingest_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One incremental ingest run: the marks it stores, per listed directory."""
     run = _ingest_once(spark, tables_dir)

@@ -84,12 +84,14 @@ def stamped_candidates(
     return stamped.withColumn("status", status)
 
 
-def summarize(stamped: DataFrame) -> DataFrame:
-    """Per stream with a candidate line: published and rejected counts, first and
-    last published line by ``(moment, line)`` and the newest published moment."""
+def summarize(stamped: DataFrame, by: tuple[str, ...] = ("stream",)) -> DataFrame:
+    """Per group of ``by`` with a candidate line: published and rejected counts,
+    first and last published line by ``(moment, line)`` and the newest
+    published moment.  Spark aggregates each group partially in every task,
+    so a hot directory is combined before it is shuffled."""
     pub = F.col("status") == "published"
     key = F.when(pub, F.struct("moment", "line"))
-    return stamped.groupBy("stream").agg(
+    return stamped.groupBy(*by).agg(
         F.count_if(pub).alias("published"),
         F.min(key)["line"].alias("first_line"),
         F.max(key)["line"].alias("last_line"),
@@ -98,6 +100,18 @@ def summarize(stamped: DataFrame) -> DataFrame:
     )
 
 
+def summarize_directories(stamped: DataFrame) -> DataFrame:
+    """Per log directory with a candidate line: what the run published and
+    rejected, the mark it started from and the mark it stores."""
+    counts = summarize(stamped, by=("log_dir", "stream"))
+    marks = stamped.groupBy("log_dir").agg(F.max("mark").alias("mark"))
+    newest_second = F.coalesce(F.unix_seconds("newest").cast("double"), F.lit(0.0))
+    return counts.join(marks, "log_dir").select(
+        "log_dir", "stream", "published", "rejected", "first_line", "last_line", "newest", "mark",
+        F.greatest(F.col("mark"), newest_second).alias("next_mark"),
+    )
+
+
 def next_marks(published: DataFrame, marks: DataFrame, log_dirs: DataFrame) -> DataFrame:
     """Marks for the next run, one per directory of ``log_dirs`` or of ``marks``.
 
@@ -125,6 +139,7 @@ class IngestRun:
     rejected: DataFrame
     marks: DataFrame
     summary: DataFrame
+    directory_summary: DataFrame
 
 
 class IngestStore:
@@ -240,4 +255,5 @@ class IngestStore:
             rejected=self.lines("rejected", run_id),
             marks=self.current_marks(seed_marks),
             summary=summarize(stamped),
+            directory_summary=summarize_directories(stamped),
         )
