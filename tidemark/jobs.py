@@ -202,7 +202,7 @@ def sample_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, name))
+    return spread(read_table(spark, tables_dir, name), "log_dir", "file_name", "line_no")
 
 
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

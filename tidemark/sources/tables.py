@@ -73,21 +73,25 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidemark/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a narrow batch input over the cluster before costly per-row work.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Redistribute a narrow batch input over the cluster before costly per-row work.
 
     A scan yields one task per file split; a table stored as a few large
     row groups would run regex parsing on a handful of cores.  When the
     input has fewer partitions than the cluster's default parallelism it is
     redistributed; a wide input (the normal case for large data) is returned
     untouched, so no shuffle is added where the scan is already parallel.
+
+    With ``keys`` (columns that nearly identify a row, such as a line's
+    directory, file and number) rows are hash-partitioned on them, which is
+    deterministic on retry without the sort a round-robin split needs.
     """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
 # Most rows a side may have to be broadcast by ``broadcast_if_small``.  The
