@@ -12,9 +12,9 @@ core.  Here a group's positions come from counts instead:
 3. inside a block a running sum of copy counts gives each distinct row its
    first position (a window over at most ``block`` distinct order values);
 4. each distinct row is expanded back to its copies in chunks of at most
-   ``chunk`` rows, and the chunks are rebalanced over the cluster before
-   being expanded, so even one row repeated a billion times is written by
-   many tasks.
+   ``chunk`` rows, and the chunks are rebalanced over the cluster (hashed on
+   group, order value and chunk) before being expanded, so even one row
+   repeated a billion times is written by many tasks.
 """
 
 from __future__ import annotations
@@ -67,7 +67,9 @@ def positions_within(
     )
 
     starts = F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(chunk).cast("long"))
-    pieces = ranked.select(*cols, count, "_first", F.explode(starts).alias("_k")).hint("rebalance")
+    pieces = ranked.select(*cols, count, "_first", F.explode(starts).alias("_k")).hint(
+        "rebalance", *keys, order, "_k"
+    )
     last = F.least(F.col("_k") + F.lit(chunk), F.col(count)) - 1
     return pieces.select(
         *cols, F.explode(F.sequence(F.col("_first") + F.col("_k"), F.col("_first") + last)).alias(name)
