@@ -144,3 +144,25 @@ def test_long_form_and_extent(spark):
     extent = rp.report_extent(rp.keep_events(_events_df(spark, events), AS_OF), AS_OF, "1d").first()
     assert extent.selected_first == min(w[0] for w in wide)
     assert extent.selected_last == max(w[0] for w in wide)
+
+
+def test_retention_is_strict_and_lookback_keeps_later_labels(spark):
+    from tidemark.operators.filters import lookback_filter, retention_filter
+    from tidemark.operators.series import series_extent
+
+    cutoff = AS_OF - dt.timedelta(days=30)
+    events = _events_df(spark, [
+        ("requests", cutoff, "x"),
+        ("requests", cutoff + dt.timedelta(microseconds=1), "x"),
+        ("requests", AS_OF + dt.timedelta(days=400), "x"),  # no upper bound
+    ])
+    kept = sorted(r.moment for r in retention_filter(events, AS_OF).collect())
+    assert kept == [cutoff + dt.timedelta(microseconds=1), AS_OF + dt.timedelta(days=400)]
+
+    labels = [AS_OF - dt.timedelta(hours=h) for h in (30, 24, 1)] + [AS_OF + dt.timedelta(hours=5)]
+    series = spark.createDataFrame([(t, 1) for t in labels], "range_end timestamp, requests long")
+    start = AS_OF - dt.timedelta(days=1)
+    got = sorted(r.range_end for r in lookback_filter(series, AS_OF, dt.timedelta(days=1)).collect())
+    assert got == [t for t in sorted(labels) if t >= start]
+    extent = series_extent(series).first()
+    assert (extent.first, extent.last) == (min(labels), max(labels))
