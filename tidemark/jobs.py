@@ -134,7 +134,7 @@ def report_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The minute table is read by several branches of the plan; writing it
     # once keeps the events to one scan for it (plus one for the cutoff minutes).
     requests.minute_table(events).write.mode("overwrite").parquet(f"{run_dir}/minutes")
-    minutes = spark.read.parquet(f"{run_dir}/minutes")
+    minutes = spark.read.schema(requests.minute_table_schema()).parquet(f"{run_dir}/minutes")
     return requests.reports_for_requests(events, report_requests, minutes=minutes)
 
 

@@ -69,6 +69,11 @@ def _preset_columns() -> tuple[Column, Column]:
     return step, lookback
 
 
+def minute_table_schema(series: Sequence[str] = SERIES) -> str:
+    """Schema of ``minute_table``, for reading a written one back without inference."""
+    return ", ".join(["mstart bigint", *[f"{s} bigint" for s in series], "newest bigint"])
+
+
 def minute_table(kept: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """Per minute start (epoch microseconds): the count of each series and the
     newest moment.  Its size is bounded by the time span in minutes.
