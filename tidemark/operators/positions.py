@@ -43,9 +43,9 @@ def positions_within(
     within its ``keys`` group in ``order`` order (a long column).
 
     Rows that are equal in every column are copies; they get consecutive
-    positions.  Rows that share ``keys`` and ``order`` must be copies (as
-    repeated lines of a file are).  NULL order values come first, as in an
-    ascending sort.
+    positions.  Other rows that share ``keys`` and ``order`` also get
+    consecutive positions, in no particular order among themselves.  NULL
+    order values come first, as in an ascending sort.
     """
     cols = rows.columns
     count = "_copies"
