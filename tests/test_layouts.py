@@ -54,3 +54,28 @@ def test_layout_stamps_agree_with_the_fixed_line_formats(spark, data_root, table
     joined = by_layout.join(fixed, ["log_dir", "file_name", "line_no", "stream", "line"], "full")
     assert joined.count() == fixed.count() == by_layout.count()
     assert joined.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+
+
+def test_canonical_parse_equals_parsing_by_the_joined_pattern(spark):
+    from tidemark.functions.timestamps import layout_moment, moment_by_layout, scrubbed_tokens, time_layout
+
+    lines = [
+        '10.0.0.1 - - [02/Dec/2026:07:05:09 +0100] "GET / HTTP/1.1" 200 5',
+        '10.0.0.1 - - [02/dec/2026:7:05:09 -05] "GET / HTTP/1.1" 200 5',
+        "2026-12-02 07:05:09 [INFO] page: message ",
+        "[WARN] 2026-12-02 7:05 boot",
+        "07:05:09 2026-12-02 time first",
+        "02/Dec/2026 07:05:09 +05:30 spaced",
+        "2026-02-30 07:05:09 impossible day",
+    ]
+    df = spark.createDataFrame([(x,) for x in lines], "line string").select(
+        "line", time_layout(F.col("line")).alias("layout")
+    )
+    got = df.select(
+        "line",
+        layout_moment(F.col("line"), F.col("layout")).alias("joined"),
+        moment_by_layout(scrubbed_tokens(F.col("line")), F.col("layout")).alias("canonical"),
+    ).collect()
+    for r in got:
+        assert r.joined == r.canonical, r.line
+    assert sum(r.canonical is not None for r in got) == 6

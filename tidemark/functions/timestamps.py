@@ -210,3 +210,43 @@ def layout_moment(stripped: Column | str, layout: Column, default_zone: str = "+
     )
     pattern = F.when(has_zone, F.array_join(patterns, " ")).otherwise(F.concat(F.array_join(patterns, " "), F.lit(" XXX")))
     return F.try_to_timestamp(text, pattern)
+
+
+# Formats carrying a date, and formats carrying a time of day; a date-time
+# token is both.
+TIME_OF_DAY_FORMATS = ("H:mm:ss", "dd/MMM/yyyy:H:mm:ss", "H:mm")
+
+
+def scrubbed_tokens(stripped: Column | str, count: int = 5) -> Column:
+    """The first ``count`` tokens of a stripped line, each scrubbed as for layouts."""
+    return F.transform(tokenize(stripped, count), scrub_token)
+
+
+def moment_by_layout(tokens: Column, layout: Column, default_zone: str = "+00:00") -> Column:
+    """UTC instant of a line from its scrubbed tokens and a layout holding exactly
+    one date, one time of day and at most one zone (zone ``default_zone``
+    when it has none).
+
+    The layout's date, time and zone are assembled into one canonical text and
+    parsed with one of two constant patterns, so Spark builds each date
+    formatter once instead of once per line.  Gives the same instants as
+    ``layout_moment`` for such layouts; anything unreadable gives NULL.
+    """
+
+    def first(formats):
+        return F.get(F.filter(layout, lambda e: e["fmt"].isin(list(formats))), 0)
+
+    date_e, time_e, zone_e = first(DATE_FORMATS), first(TIME_OF_DAY_FORMATS), first(["zone"])
+    date_tok, time_tok = F.get(tokens, date_e["pos"]), F.get(tokens, time_e["pos"])
+    numeric_date = date_e["fmt"] == "yyyy-MM-dd"
+    day = F.when(numeric_date, date_tok).otherwise(F.substring(date_tok, 1, 11))
+    clock = (
+        F.when(time_e["fmt"] == "dd/MMM/yyyy:H:mm:ss", F.substring(time_tok, 13, 8))
+        .when(time_e["fmt"] == "H:mm", F.concat(time_tok, F.lit(":00")))
+        .otherwise(time_tok)
+    )
+    zone = F.coalesce(_normalise_zone(F.get(tokens, zone_e["pos"])), F.lit(default_zone))
+    text = F.concat(day, F.lit(" "), clock, F.lit(" "), zone)
+    return F.when(numeric_date, F.try_to_timestamp(text, F.lit("yyyy-MM-dd H:mm:ss XXX"))).otherwise(
+        F.try_to_timestamp(text, F.lit("dd/MMM/yyyy H:mm:ss XXX"))
+    )

@@ -19,8 +19,15 @@ def infer_time_layouts(lines: DataFrame) -> DataFrame:
     over the handful of distinct layouts per directory.
     """
     with_layout = lines.select("log_dir", time_layout(F.col("line")).alias("layout"))
-    dated = with_layout.where(F.exists("layout", lambda e: e["fmt"].isin(list(DATE_FORMATS))))
-    counted = dated.groupBy("log_dir", "layout").agg(F.count(F.lit(1)).alias("lines"))
+    # The date test is an aggregate of the group, not a row filter: a filter
+    # would be moved below the projection and compute each layout twice.
+    has_date = F.exists("layout", lambda e: e["fmt"].isin(list(DATE_FORMATS)))
+    counted = (
+        with_layout.groupBy("log_dir", "layout")
+        .agg(F.count(F.lit(1)).alias("lines"), F.max(has_date).alias("_dated"))
+        .where(F.col("_dated"))
+        .drop("_dated")
+    )
     best = Window.partitionBy("log_dir").orderBy(F.col("lines").desc(), F.col("layout").asc())
     return (
         counted.withColumn("_rank", F.row_number().over(best))

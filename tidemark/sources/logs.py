@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ..functions.text import strip_line
-from ..functions.timestamps import DATE_FORMATS, access_line_moment, app_line_moment, layout_moment
+from ..functions.timestamps import (
+    DATE_FORMATS,
+    TIME_OF_DAY_FORMATS,
+    access_line_moment,
+    app_line_moment,
+    moment_by_layout,
+    scrubbed_tokens,
+)
 from .tables import broadcast_if_small
 
 REQUESTS = "requests"
@@ -130,8 +137,6 @@ def select_rotated_files(log_files: DataFrame, marks: DataFrame, cap: int | None
     return ranked.select("log_dir", "file_name", F.col("rank").cast("int"))
 
 
-# Formats that carry a time of day; a layout needs one of them to stamp lines.
-TIME_OF_DAY_FORMATS = ("H:mm:ss", "dd/MMM/yyyy:H:mm:ss", "H:mm")
 
 
 def with_layout_moment(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -155,7 +160,10 @@ def with_layout_moment(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         (how_many(DATE_FORMATS) == 1) & (how_many(TIME_OF_DAY_FORMATS) == 1) & (how_many(["zone"]) <= 1)
     )
     joined = lines.join(broadcast_if_small(usable.select("log_dir", "layout")), "log_dir", "left")
-    return joined.select(*lines.columns, layout_moment(F.col("line"), F.col("layout")).alias("moment"))
+    # The tokens are their own column: the moment reads them several times,
+    # and a separate projection computes them once per line.
+    tokens = joined.select(*lines.columns, "layout", scrubbed_tokens(F.col("line")).alias("_tokens"))
+    return tokens.select(*lines.columns, moment_by_layout(F.col("_tokens"), F.col("layout")).alias("moment"))
 
 
 def stamp_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
