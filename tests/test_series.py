@@ -100,3 +100,15 @@ def test_to_long_one_row_per_series(spark):
     df = spark.createDataFrame([(BASE, 1, 2)], "range_end timestamp, requests long, responses long")
     got = sorted(tuple(r) for r in to_long(df, ["requests", "responses"]).collect())
     assert got == [(BASE, "requests", 1), (BASE, "responses", 2)]
+
+
+@pytest.mark.parametrize("start", [None, 3000])
+def test_spread_gaps_gives_the_same_grid(spark, start):
+    # One far-off bucket makes a gap of many chunks.
+    buckets = {0: (1, 0), 5: (0, 2), 10_000: (3, 1)}
+    df = _bucket_rows(spark, buckets, "minute")
+    start_at = None if start is None else BASE + dt.timedelta(minutes=start, seconds=1)
+    got = sorted(
+        tuple(r) for r in fill_gaps(df, "minute", ["requests", "responses"], start_at=start_at, spread_gaps=True).collect()
+    )
+    assert got == _brute_fill(buckets, "minute", start_at)

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from ..functions.timestamps import STEP_US, ceil_to, floor_to, minute_label, to_micros
 
+# Buckets of a gap expanded together when gaps are spread.
+GAP_CHUNK = 4096
+
 
 def bucket_of(moment: Column, step: str = "minute", label: str = "end") -> Column:
     """Bucket of an event: its one-minute label, floored to ``step`` (UTC).
@@ -72,6 +75,7 @@ def fill_gaps(
     value_cols: Sequence[str],
     key: str = "range_end",
     start_at: str | _dt.datetime | None = None,
+    spread_gaps: bool = False,
 ) -> DataFrame:
     """Add a zero row for every empty bucket between the first and last one.
 
@@ -86,6 +90,10 @@ def fill_gaps(
     bucket table, whose size is bounded by the time span divided by the
     step, never over events.  Filters on the result cannot travel below the
     window into the event scan.
+
+    ``spread_gaps`` expands long gaps in chunks spread over the cluster; use
+    it for series without a lookback cut, where one far-off bucket would
+    otherwise make one task generate every bucket in between.
     """
     step_us = STEP_US[step]
     here = F.unix_micros(F.col(key))
@@ -95,9 +103,18 @@ def fill_gaps(
     if start_at is not None:
         first = F.greatest(first, F.unix_micros(ceil_to(F.timestamp_micros(F.lit(to_micros(start_at))), step_us)))
     last = F.coalesce(F.col("_next") - F.lit(step_us), F.col("_here"))
-    grid = with_next.where(first <= last).select(
-        *value_cols, "_here", F.explode(F.sequence(first, last, F.lit(step_us))).alias("_us")
-    )
+    ranges = with_next.where(first <= last).select(*value_cols, "_here", first.alias("_first"), last.alias("_last"))
+    if spread_gaps:
+        # Long gaps are cut into chunks of GAP_CHUNK buckets, hashed over the
+        # cluster, so one huge gap is not expanded by a single task.
+        size = F.lit(step_us * GAP_CHUNK)
+        ranges = ranges.select(
+            *value_cols, "_here", "_last", F.explode(F.sequence("_first", "_last", size)).alias("_first")
+        ).hint("rebalance", "_first")
+        ranges = ranges.select(
+            *value_cols, "_here", "_first", F.least(F.col("_first") + size - F.lit(step_us), F.col("_last")).alias("_last")
+        )
+    grid = ranges.select(*value_cols, "_here", F.explode(F.sequence("_first", "_last", F.lit(step_us))).alias("_us"))
     own = F.col("_us") == F.col("_here")
     return grid.select(
         F.timestamp_micros("_us").alias(key),

@@ -146,7 +146,7 @@ def aligned_counts(kept: DataFrame, series: Sequence[str] = SERIES) -> DataFrame
 
 def dense_series(kept: DataFrame, step: str, series: Sequence[str] = SERIES) -> DataFrame:
     """Counts per bucket, zero-filled from the first to the last bucket, no lookback."""
-    return fill_gaps(series_counts(kept, series, step=step), step, series)
+    return fill_gaps(series_counts(kept, series, step=step), step, series, spread_gaps=True)
 
 
 def report_extent(
