@@ -30,6 +30,16 @@ START, END = "\x02", "\x03"
 DISCOUNT = 0.75
 ALPHABET = 1 << 12
 MEMO_WORDS = 400_000
+# First code point of each Unicode script range, in order.
+SCRIPTS = [
+    (0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"), (0x0590, "Hebrew"),
+    (0x0600, "Arabic"), (0x0900, "Devanagari"), (0x0980, "Bengali"), (0x0A00, "Gurmukhi"), (0x0A80, "Gujarati"),
+    (0x0B00, "Odia"), (0x0B80, "Tamil"), (0x0C00, "Telugu"), (0x0C80, "Kannada"), (0x0D00, "Malayalam"),
+    (0x0D80, "Sinhala"), (0x0E00, "Thai"), (0x0E80, "Lao"), (0x0F00, "Tibetan"), (0x1000, "Myanmar"),
+    (0x10A0, "Georgian"), (0x1100, "Hangul"), (0x1200, "Ethiopic"), (0x1780, "Khmer"), (0x1E00, "Latin"),
+    (0x1F00, "Greek"), (0x2C00, "Other"), (0x3040, "Kana"), (0x3100, "Han"), (0xAC00, "Hangul"), (0xD7B0, "Other"),
+    (0xF900, "Han"), (0xFB00, "Other"),
+]
 
 
 def letters_of(token: str) -> str:
@@ -38,6 +48,15 @@ def letters_of(token: str) -> str:
     return lowered if lowered.isalpha() else "".join(LETTERS.findall(lowered))
 
 
+def scripts_of(words: list[str]) -> np.ndarray:
+    """Number of the script of each word's first letter, -1 for an empty word."""
+    names = sorted({name for _, name in SCRIPTS})
+    numbers = np.array([names.index(name) for _, name in SCRIPTS])
+    first = np.fromiter((ord(w[0]) if w else -1 for w in words), np.int64, len(words))
+    ranges = np.searchsorted([start for start, _ in SCRIPTS], first, side="right") - 1
+    return np.where(first < 0, -1, numbers[ranges])
+
+
 @dataclass(frozen=True)
 class Shape:
     """Longest letter sequence counted, and the hash size of each order."""
@@ -88,7 +107,8 @@ class _Sequences:
 def _count_tokens(counts: dict[int, Counter], shape: Shape) -> Iterator[pd.DataFrame]:
     """Rows (level, cell, context, shorter, cls, n) of some token counts.
 
-    Level 0 holds the longest sequences by class.  Level ``o`` lists the
+    Level -1 counts the words of each script.  Level 0 holds the longest
+    sequences by class.  Level ``o`` lists the
     sequences of order ``o`` seen, each with its context and with the sequence
     one letter shorter; their number gives the continuation counts.
     """
@@ -96,6 +116,10 @@ def _count_tokens(counts: dict[int, Counter], shape: Shape) -> Iterator[pd.DataF
     for cls, tokens in counts.items():
         words = [letters_of(t) for t in tokens]
         times = np.fromiter(tokens.values(), np.float64, len(words))
+        scripts = np.bincount(scripts_of(words) + 1, times)[1:]
+        yield pd.DataFrame(
+            {"level": -1, "cell": np.arange(len(scripts)), "context": 0, "shorter": 0, "cls": cls, "n": scripts.astype(np.int64)}
+        )
         found = _Sequences(words, shape)
         top, context = found.longest()
         sums = np.bincount(top, np.repeat(times, found.lengths), cells)
@@ -126,6 +150,7 @@ class CharModels:
     top: np.ndarray  # (cells, classes) counts of the longest sequences
     context: np.ndarray  # (cells, classes) totals of their contexts
     kinds: np.ndarray  # (cells, classes) different letters after each context
+    scripts: np.ndarray  # (scripts, classes) words counted
     shared: list[tuple[np.ndarray, np.ndarray]]  # by order: probability of a sequence (0: never seen), weight left for shorter ones
 
     def log_likelihoods(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -202,7 +227,10 @@ def assemble(table: pd.DataFrame, classes: int, shape: Shape) -> CharModels:
         known = np.zeros(cells, np.float32)
         known[at] = (seen - DISCOUNT) / total[before] + left[before] * shared[-1][0][grams["shorter"]]
         shared.append((known, left))
-    return CharModels(shape, top, context, kinds, shared)
+    scripts = np.zeros((len(SCRIPTS), classes))
+    counted = table[table["level"] == -1]
+    scripts[counted["cell"], counted["cls"]] = counted["n"]
+    return CharModels(shape, top, context, kinds, scripts, shared)
 
 
 class TokenScores:
