@@ -3,8 +3,8 @@
 A document is the set of its five-word shingles.  Each of several independent
 trees sends it down paths chosen by minwise tokens of its set: similar sets
 agree on most tokens, so they stay together, while others part.  A node with few
-documents is compared exhaustively.  A larger one branches again by further
-tokens, after its documents have been compared with one of them, which links a
+documents is compared exhaustively.  A larger one branches again by a further
+token, after its documents have been compared with one of them, which links a
 dense group without comparing all its pairs.  Candidates are confirmed on their
 full sets.
 """
@@ -12,11 +12,11 @@ full sets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -27,12 +27,18 @@ WORDS = 5
 SIMILARITY = 75  # per cent of the union
 TOKENS = 64
 TREES = 16
-BRANCHES = 3
-DEPTH = 5
+DEPTH = 6
 SMALL_NODE = 32
 # Equal tokens that a pair must show before its full sets are compared: pairs at
 # the threshold show 48 on average and fewer than 32 about once in 100,000 times.
 LEAST_EQUAL_TOKENS = 32
+# Documents similar to the same third one share half of their union or more, so
+# one outside a component that belongs to it shows 32 equal tokens on average
+# with each of the members it met, and its own partners there show 48.
+LEAST_EQUAL_OUTSIDE = 28
+LEAST_EQUAL_INSIDE = 37
+SHINGLE_BYTES = 5  # of each hash in a full set that travels: two of 10,000 shingles agree by chance once in 10,000 sets
+FILTER_WORDS = 1 << 18  # of 64 bits
 
 _random = np.random.default_rng(10)
 MULTIPLIERS = _random.integers(0, 1 << 32, (2, TOKENS), dtype=np.uint32) | np.uint32(1)
@@ -100,7 +106,7 @@ def _minwise(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, a key equal for equal sets (null: empty), and the minwise tokens."""
+    """Per document: doc_id, n_shingles, a key equal for equal sets (null: empty), minwise tokens, and a byte of each."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,16 +114,19 @@ def sketches(docs: DataFrame) -> DataFrame:
             sets = shingle_sets(texts)
             full = [i for i, s in enumerate(sets) if len(s)]
             tokens: list = [None] * len(sets)
+            brief: list = [None] * len(sets)
             if full:
-                for i, row in zip(full, _minwise([sets[i] for i in full]).view(np.int32), strict=True):
-                    tokens[i] = row
+                found = _minwise([sets[i] for i in full])
+                for i, row, short in zip(full, found.view(np.int32), (found >> np.uint32(7)).astype(np.uint8), strict=True):
+                    tokens[i], brief[i] = row, short.tobytes()
             keys = [hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), pa.array(tokens, pa.list_(pa.int32()))],
-                ["doc_id", "n_shingles", "key", "tokens"],
+                [ids, pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), pa.array(tokens, pa.list_(pa.int32())), pa.array(brief, pa.binary())],
+                ["doc_id", "n_shingles", "key", "tokens", "brief"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {id_type}, n_shingles long, key binary, tokens array<int>")
+    schema = f"doc_id {id_type}, n_shingles long, key binary, tokens array<int>, brief binary"
+    return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
 def candidate_pairs(sets: DataFrame) -> DataFrame:
@@ -142,14 +151,8 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
         found.append(
             large.filter("id <> leader").select(F.least("id", "leader").alias("low"), F.greatest("id", "leader").alias("high"))
         )
-        token = F.pmod(F.xxhash64("node", "branch"), F.lit(TOKENS)).cast("int")
-        members = (
-            large.select("node", "id", F.explode(F.array(*map(F.lit, range(BRANCHES)))).alias("branch"))
-            .withColumn("token", token)
-            .join(sets, "id")
-            .select("id", F.xxhash64("node", "token", F.col("tokens")[F.col("token")]).alias("node"))
-            .distinct()
-        )
+        token = F.pmod(F.xxhash64("node"), F.lit(TOKENS)).cast("int")
+        members = large.select("node", "id").join(sets, "id").select("id", F.xxhash64("node", F.col("tokens")[token]).alias("node"))
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
@@ -163,33 +166,110 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs.join(left, "low").join(right, "high")
 
 
-def similar_pairs(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (low, high) of ``sets`` (id, tokens) whose full shingle sets are similar."""
-    equal = F.aggregate(
-        F.zip_with("left", "right", lambda a, b: (a == b).cast("int")), F.lit(0), lambda total, same: total + same
-    )
-    likely = stored(
-        _with_both(candidate_pairs(sets), sets, "tokens").filter(equal >= LEAST_EQUAL_TOKENS).select("low", "high"), "near-copies/likely"
-    )
-    needed = likely.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct()
+def _compared(pairs: DataFrame, values: DataFrame, column: str, measure: Callable[[np.ndarray, np.ndarray], int]) -> DataFrame:
+    """``pairs`` (low, high) with what ``measure`` says about their values, as bytes."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = zip(batch.column("left"), batch.column("right"), strict=True)
+            found = [measure(*(np.frombuffer(x.as_buffer(), np.uint8) for x in pair)) for pair in sides]
+            yield pa.RecordBatch.from_arrays([batch.column("low"), batch.column("high"), pa.array(found, pa.int32())], ["low", "high", "equal"])
+
+    both = _with_both(pairs, values, column).select("low", "high", "left", "right")
+    id_type = pairs.schema["low"].dataType.simpleString()
+    return both.mapInArrow(compare, f"low {id_type}, high {id_type}, equal int")
+
+
+def _equal_tokens(a: np.ndarray, b: np.ndarray) -> int:
+    return np.count_nonzero(a == b)
+
+
+def _similar(a: np.ndarray, b: np.ndarray) -> int:
+    """Whether two full sets share enough of their union."""
+    whole = []
+    for side in (a, b):
+        values = np.zeros((len(side) // SHINGLE_BYTES, 8), np.uint8)
+        values[:, :SHINGLE_BYTES] = side.reshape(-1, SHINGLE_BYTES)
+        whole.append(values.view(np.uint64).ravel())
+    total = len(whole[0]) + len(whole[1])
+    together = np.sort(np.concatenate(whole), kind="stable")
+    common = np.count_nonzero(together[1:] == together[:-1])
+    return int(100 * common >= SIMILARITY * (total - common))
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Full shingle sets (id, shingles) of the documents in ``ids`` (id), and of a few others.
+
+    The texts are filtered where they are read, by a bitmap of the hashed ids.
+    Its size is fixed, so it can be broadcast; with very many ids it lets more
+    documents through, and the result is the same.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([ids, pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())], ["id", "shingles"])
+    def place(doc_id: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(doc_id)
+        return F.pmod(hashed, F.lit(FILTER_WORDS)).cast("int"), F.pmod(F.shiftright(hashed, 40), F.lit(64)).cast("int")
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = []
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                common = len(a) + len(b) - len(np.union1d(a, b))
-                similar.append(100 * common >= SIMILARITY * (len(a) + len(b) - common))
-            yield batch.select(["low", "high"]).filter(pa.array(similar, pa.bool_()))
+    word, bit = place("id")
+    bitmap = ids.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    word, bit = place("doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(bitmap), word == F.col("word")).filter(F.getbit("bits", bit) == 1)
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, part in text_slices(batches):
+            sets = [s.view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES].tobytes() for s in shingle_sets(part)]
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(sets, pa.binary())], ["id", "shingles"])
+
+    return texts.select("doc_id", "text").mapInArrow(collect, f"id {id_type}, shingles binary")
+
+
+def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """``pairs`` (low, high, ...) in different components, with these as of_low and of_high."""
+    return (
+        pairs.join(found.select(F.col("id").alias("low"), F.col("component").alias("of_low")), "low", "left")
+        .join(found.select(F.col("id").alias("high"), F.col("component").alias("of_high")), "high", "left")
+        .withColumns({"of_low": F.coalesce("of_low", "low"), "of_high": F.coalesce("of_high", "high")})
+        .filter("of_low <> of_high")
+    )
+
+
+def _around_large(near: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of a document just outside a large component with each of its members.
+
+    In a large component a document may resemble a few members only, and none of
+    those it was compared with.  It then still shares about half with others.
+    """
+    large = found.groupBy("component").agg(F.count("*").alias("size")).filter(F.col("size") > SMALL_NODE).select("component")
+    outside = _apart(near, found)
+    outside = outside.select(F.col("low").alias("one"), F.col("of_high").alias("component")).union(outside.select("high", "of_low"))
+    members = found.join(stored(outside.join(large, "component").distinct(), "near-copies/outside"), "component")
+    return members.select(F.least("one", "id").alias("low"), F.greatest("one", "id").alias("high")).distinct()
+
+
+def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Components (id, component) of ``sets`` (id, tokens, brief) under similarity of their full sets.
+
+    Each document is first compared with the smallest candidate below it.  Of
+    all other candidate pairs, only those that join two of the components so
+    found need a comparison.  Documents just outside a large component are
+    compared with all its members in the end.
+    """
+    compared = _compared(candidate_pairs(sets.select("id", "tokens")), sets, "brief", _equal_tokens)
+    near = stored(compared.filter(F.col("equal") >= LEAST_EQUAL_OUTSIDE), "near-copies/near")
+    likely = near.filter(F.col("equal") >= LEAST_EQUAL_TOKENS).select("low", "high")
+    full = stored(_full_sets(docs, near.select(F.explode(F.array("low", "high")).alias("id"))), "near-copies/sets")
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        tested = _compared(stored(pairs.select("low", "high"), "near-copies/pairs"), full, "shingles", _similar)
+        return stored(tested.filter("equal = 1").select("low", "high"), "near-copies/links")
 
-    texts = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-    full = stored(texts.mapInArrow(full_sets, f"id {id_type}, shingles binary"), "near-copies/sets")
-    return _with_both(likely, full, "shingles").select("low", "high", "left", "right").mapInArrow(confirm, f"low {id_type}, high {id_type}")
+    first = likely.groupBy("high").agg(F.min("low").alias("low"))
+    links = links_of(first)
+    found = connected_components(links)
+    links = links.union(links_of(_apart(likely.join(first, ["low", "high"], "left_anti"), found)))
+    found = connected_components(links)
+    around = _compared(_around_large(near, found), sets, "brief", _equal_tokens).filter(F.col("equal") >= LEAST_EQUAL_INSIDE)
+    return connected_components(links.union(links_of(around)))
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
@@ -204,10 +284,10 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     found = stored(sketches(docs), "near-copies/sketches")
     sets = stored(
         found.filter("key is not null and doc_id is not null")
-        .groupBy("key").agg(F.min_by("tokens", "doc_id").alias("tokens"), F.min("doc_id").alias("id"), F.count("*").alias("copies")),
+        .groupBy("key").agg(F.min_by("tokens", "doc_id").alias("tokens"), F.first("brief").alias("brief"), F.min("doc_id").alias("id"), F.count("*").alias("copies")),
         "near-copies/classes",
     )
-    component = connected_components(similar_pairs(docs, sets.select("id", "tokens")))
+    component = linked_components(docs, sets.select("id", "tokens", "brief"))
     # Only sets with copies or links need a row here; all others are their own component.
     classes = stored(
         sets.join(component, "id", "left").filter("copies > 1 or component is not null")
