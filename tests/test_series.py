@@ -109,6 +109,6 @@ def test_spread_gaps_gives_the_same_grid(spark, start):
     df = _bucket_rows(spark, buckets, "minute")
     start_at = None if start is None else BASE + dt.timedelta(minutes=start, seconds=1)
     got = sorted(
-        tuple(r) for r in fill_gaps(df, "minute", ["requests", "responses"], start_at=start_at, spread_gaps=True).collect()
+        tuple(r) for r in fill_gaps(df, "minute", ["requests", "responses"], start_at=start_at).collect()
     )
     assert got == _brute_fill(buckets, "minute", start_at)

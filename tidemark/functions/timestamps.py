@@ -145,7 +145,7 @@ def _normalise_zone(zone: Column) -> Column:
 # decoded for the regex engine once.
 _ACCESS_TIME = (
     r"^\S+\s+\S+\s+\S+\s+"
-    r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\s+[+-][0-9]{2}(?::?[0-9]{2})?)\](?:\s|$)"
+    r"\[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\s+[+-][0-9]{2}(?::?[0-9]{2})?)\](?:\s|$)"
 )
 
 # An application line's time: tokens 0 and 1, 'yyyy-MM-dd' and 'HH:mm:ss'.

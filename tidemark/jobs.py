@@ -364,9 +364,9 @@ def render_app_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-def _kept_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _kept_record_stream(spark: SparkSession, tables_dir: str, as_of: str | None = REPORT_AS_OF) -> DataFrame:
     records = stream_table(spark, tables_dir, "broker_records", STREAM_FILES_PER_BATCH)
-    return counts.kept_stream(broker.stream_events(records, broker.DEFAULT_STREAM_TOPICS), REPORT_AS_OF)
+    return counts.kept_stream(broker.stream_events(records, broker.DEFAULT_STREAM_TOPICS), as_of)
 
 
 def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,7 +435,7 @@ def stream_refresh_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "stream_refresh_report")
     table = VersionedTable(f"{run_dir}/report")
     query = refresh.start_refresh(
-        _kept_record_stream(spark, tables_dir), table, f"{run_dir}/checkpoint", as_of=REPORT_AS_OF,
+        _kept_record_stream(spark, tables_dir, as_of=None), table, f"{run_dir}/checkpoint", as_of=REPORT_AS_OF,
         available_now=True,
     )
     counts.run_to_end(query)

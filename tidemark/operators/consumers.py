@@ -61,7 +61,7 @@ def sample_unread(
         pairs = pairs.where(F.col("topic").isin(wanted))
         records = records.where(F.col("topic").isin(wanted))
     candidates = (
-        records.select("topic", "partition", "offset", "timestamp", "value")
+        records.select("topic", "partition", "offset")
         .join(pairs, "topic")
         .join(positions, ["group_id", "topic", "partition"], "left")
         .where(F.col("offset") >= F.coalesce(F.col("position"), F.lit(0)))
@@ -70,9 +70,10 @@ def sample_unread(
     moment = F.when(
         F.col("topic").isin(list(microsecond_topics)), record_moment("timestamp", "us")
     ).otherwise(F.col("timestamp"))
+    # Only offsets are ranked; the few chosen records are then fetched whole.
+    chosen = candidates.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= n).drop("_n", "position")
     return (
-        candidates.withColumn("_n", F.row_number().over(first))
-        .where(F.col("_n") <= n)
+        chosen.join(records.select("topic", "partition", "offset", "timestamp", "value"), ["topic", "partition", "offset"])
         .select(
             "group_id", "topic", "partition", "offset",
             F.unix_seconds(moment).alias("epoch_seconds"),

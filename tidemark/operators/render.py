@@ -26,6 +26,9 @@ EVENT_KINDS = {
 ACCESS_TAILS = ("", ' "-" "agent/1.0"', ' "http://example.org/" "agent/1.0"')
 
 
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
+
 def _by_kind(index: int) -> Column:
     expr = None
     for kind, values in EVENT_KINDS.items():
@@ -42,8 +45,20 @@ def _renderable(events: DataFrame) -> DataFrame:
     )
 
 
-def _second(ts: Column) -> Column:
-    return F.date_trunc("second", ts)
+def _utc_text(events: DataFrame, seconds: Column) -> Column:
+    """``ts`` plus some seconds as UTC text ``yyyy-MM-dd HH:mm:ss``.
+
+    The text is built from a timestamp without a zone, so a clock change in the
+    session's time zone does not touch it.
+    """
+    ts = F.col("ts")
+    if dict(events.dtypes)["ts"] != "timestamp_ntz":
+        at = F.unix_seconds(ts)
+        day, second = F.floor(at / 86400).cast("int"), F.pmod(at, F.lit(86400))
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        ts = epoch + F.make_dt_interval(day, F.lit(0), F.lit(0), second)
+    later = ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return F.substring(later.cast("string"), 1, 19)
 
 
 def _param() -> Column:
@@ -56,7 +71,11 @@ def render_access_lines(events: DataFrame) -> DataFrame:
     """``event_id, line`` in common or combined access-log format (zone +01:00)."""
     ev = _renderable(events)
     user = F.when(F.pmod("user_id", F.lit(16)) == 0, F.lit("-")).otherwise(F.concat(F.lit("user"), F.col("user_id")))
-    when = F.date_format(_second(F.col("ts")) + F.expr("INTERVAL 1 HOUR"), "dd/MMM/yyyy:HH:mm:ss")
+    local = _utc_text(ev, F.lit(3600))
+    month = F.element_at(F.array(*map(F.lit, MONTHS)), F.substring(local, 6, 2).cast("int"))
+    when = F.concat(
+        F.substring(local, 9, 2), F.lit("/"), month, F.lit("/"), F.substring(local, 1, 4), F.lit(":"), F.substring(local, 12, 8)
+    )
     param = _param()
     query = F.when(param == "", F.lit("")).otherwise(F.concat(F.lit("?"), param))
     tail = F.element_at(F.array(*[F.lit(t) for t in ACCESS_TAILS]), (F.pmod("event_id", F.lit(3)) + 1).cast("int"))
@@ -78,10 +97,7 @@ def render_app_lines(events: DataFrame) -> DataFrame:
         F.col("event_type") == "error",
         F.when(F.pmod("event_id", F.lit(2)) == 0, F.lit("ERROR")).otherwise(F.lit("CRITICAL")),
     ).otherwise(_by_kind(3))
-    when = F.date_format(
-        _second(F.col("ts")) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.pmod("event_id", F.lit(7))),
-        "yyyy-MM-dd HH:mm:ss",
-    )
+    when = _utc_text(ev, F.pmod("event_id", F.lit(7)))
     path = _by_kind(1)
     page = F.when(path == "", F.lit("index")).otherwise(path)
     decoy = F.when(F.pmod("event_id", F.lit(97)) == 0, F.lit(" see INFO page")).otherwise(F.lit(""))

@@ -69,13 +69,27 @@ def long_counts(events: DataFrame, step: str = "minute", label: str = "end", key
     )
 
 
+def expand_ranges(ranges: DataFrame, step_us: Column) -> DataFrame:
+    """Every bucket ``_us`` from ``_first`` to ``_last`` (microseconds) of each row, with its other columns.
+
+    Long ranges are cut into chunks of GAP_CHUNK buckets that are spread over the
+    cluster, so no array and no task holds a whole gap, however far it reaches.
+    """
+    step_us = step_us.cast("long")
+    size = step_us * GAP_CHUNK
+    others = [c for c in ranges.columns if c != "_first"]
+    chunks = ranges.select(*others, F.explode(F.sequence("_first", "_last", size)).alias("_first")).hint("rebalance", "_first")
+    last = F.least(F.col("_first") + size - step_us, F.col("_last"))
+    others.remove("_last")
+    return chunks.select(*others, F.explode(F.sequence("_first", last, step_us)).alias("_us"))
+
+
 def fill_gaps(
     counts: DataFrame,
     step: str,
     value_cols: Sequence[str],
     key: str = "range_end",
     start_at: str | _dt.datetime | None = None,
-    spread_gaps: bool = False,
 ) -> DataFrame:
     """Add a zero row for every empty bucket between the first and last one.
 
@@ -90,10 +104,6 @@ def fill_gaps(
     bucket table, whose size is bounded by the time span divided by the
     step, never over events.  Filters on the result cannot travel below the
     window into the event scan.
-
-    ``spread_gaps`` expands long gaps in chunks spread over the cluster; use
-    it for series without a lookback cut, where one far-off bucket would
-    otherwise make one task generate every bucket in between.
     """
     step_us = STEP_US[step]
     here = F.unix_micros(F.col(key))
@@ -104,17 +114,7 @@ def fill_gaps(
         first = F.greatest(first, F.unix_micros(ceil_to(F.timestamp_micros(F.lit(to_micros(start_at))), step_us)))
     last = F.coalesce(F.col("_next") - F.lit(step_us), F.col("_here"))
     ranges = with_next.where(first <= last).select(*value_cols, "_here", first.alias("_first"), last.alias("_last"))
-    if spread_gaps:
-        # Long gaps are cut into chunks of GAP_CHUNK buckets, hashed over the
-        # cluster, so one huge gap is not expanded by a single task.
-        size = F.lit(step_us * GAP_CHUNK)
-        ranges = ranges.select(
-            *value_cols, "_here", "_last", F.explode(F.sequence("_first", "_last", size)).alias("_first")
-        ).hint("rebalance", "_first")
-        ranges = ranges.select(
-            *value_cols, "_here", "_first", F.least(F.col("_first") + size - F.lit(step_us), F.col("_last")).alias("_last")
-        )
-    grid = ranges.select(*value_cols, "_here", F.explode(F.sequence("_first", "_last", F.lit(step_us))).alias("_us"))
+    grid = expand_ranges(ranges, F.lit(step_us))
     own = F.col("_us") == F.col("_here")
     return grid.select(
         F.timestamp_micros("_us").alias(key),
@@ -154,9 +154,8 @@ def fill_gaps_per_series(
     if start_at is not None:
         first = F.greatest(first, F.unix_micros(ceil_to(F.timestamp_micros(F.lit(to_micros(start_at))), step_us)))
     last = F.coalesce(F.col("_next") - F.lit(step_us), F.col("_hi"))
-    grid = marked.where(first <= last).select(
-        series, value, "_here", F.explode(F.sequence(first, last, F.lit(step_us))).alias("_us")
-    )
+    ranges = marked.where(first <= last).select(series, value, "_here", first.alias("_first"), last.alias("_last"))
+    grid = expand_ranges(ranges, F.lit(step_us))
     own = F.col("_us") == F.col("_here")
     return grid.select(
         F.timestamp_micros("_us").alias(key),
@@ -173,11 +172,3 @@ def series_extent(counts: DataFrame, key: str = "range_end") -> DataFrame:
 def to_long(series: DataFrame, value_cols: Sequence[str], key: str = "range_end") -> DataFrame:
     """One row per (label, series name) with its count: the data behind a line chart."""
     return series.unpivot(key, list(value_cols), "series", "count")
-
-
-def ordered_small(df: DataFrame, *cols: str) -> DataFrame:
-    """Sort a small result (a report: bounded by its lookback) in one partition.
-
-    This avoids the sampling job of a global range sort for a few hundred rows.
-    """
-    return df.coalesce(1).sortWithinPartitions(*cols)

@@ -46,11 +46,12 @@ class OutboxSink:
 class KafkaSink:
     """Sends records to Kafka through Spark's Kafka connector."""
 
-    def __init__(self, bootstrap_servers: str):
+    def __init__(self, bootstrap_servers: str, partitions: int = 1):
         self.bootstrap_servers = bootstrap_servers
+        self.partitions = partitions
 
     def send(self, records: DataFrame) -> None:
-        write_kafka(records, self.bootstrap_servers)
+        write_kafka(records, self.bootstrap_servers, self.partitions)
 
 
 def ingest_and_publish(

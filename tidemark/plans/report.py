@@ -29,7 +29,6 @@ from ..operators.series import (
     fill_gaps,
     fill_gaps_per_series,
     long_counts,
-    ordered_small,
     series_counts,
     to_long,
 )
@@ -124,7 +123,7 @@ def build_report(
     as_of_dt = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     counts = series_counts(kept, series, step=step, label=label, key=key, keep=keep)
     filled = fill_gaps(counts, step, series, key=key, start_at=as_of_dt - lookback)
-    return ordered_small(filled, key)
+    return filled.orderBy(key)
 
 
 def traffic_report(
@@ -146,7 +145,7 @@ def aligned_counts(kept: DataFrame, series: Sequence[str] = SERIES) -> DataFrame
 
 def dense_series(kept: DataFrame, step: str, series: Sequence[str] = SERIES) -> DataFrame:
     """Counts per bucket, zero-filled from the first to the last bucket, no lookback."""
-    return fill_gaps(series_counts(kept, series, step=step), step, series, spread_gaps=True)
+    return fill_gaps(series_counts(kept, series, step=step), step, series)
 
 
 def report_extent(
@@ -196,7 +195,7 @@ def per_topic_report(
     as_of_dt = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     counts = long_counts(kept, step=step).withColumnRenamed("stream", "topic")
     filled = fill_gaps_per_series(counts, step, series="topic", start_at=as_of_dt - lookback)
-    return ordered_small(filled, "range_end", "topic")
+    return filled.orderBy("range_end", "topic")
 
 
 def report_from_minute_counts(
@@ -218,4 +217,4 @@ def report_from_minute_counts(
         *[F.sum(F.when(F.col("stream") == s, F.col("count")).otherwise(0)).cast("long").alias(s) for s in series]
     )
     filled = fill_gaps(counts, step, series, start_at=as_of_dt - lookback)
-    return ordered_small(filled, "range_end")
+    return filled.orderBy("range_end")

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import DAY_US, MINUTE_US, STEP_US
+from ..operators.series import expand_ranges
 from ..sources.tables import broadcast_if_small
 from .report import PRESETS, SERIES
 
@@ -155,10 +156,10 @@ def reports_for_requests(
     early = probe.join(days, "day").groupBy("request_id").agg(F.bool_or(hit).alias("early"))
 
     # Grid of each request, joined by bucket to the rolled-up counts.
-    grid = req.where(F.col("hi") >= F.col("lo")).select(
-        "request_id", "step", "cut", "lo",
-        F.explode(F.sequence(F.col("lo"), F.col("hi"), F.col("step"))).alias("b"),
-    )
+    grid = expand_ranges(
+        req.where(F.col("hi") >= F.col("lo")).select("request_id", "step", "cut", "lo", F.col("lo").alias("_first"), F.col("hi").alias("_last")),
+        F.col("step"),
+    ).withColumnRenamed("_us", "b")
     label = F.col("mstart") + F.lit(MINUTE_US)
     rolled = []
     for step_name in sorted({s for s, _ in PRESETS.values()}):
@@ -174,9 +175,11 @@ def reports_for_requests(
     counted = grid.join(buckets, ["step", "b"], "left")
 
     # Events at or before the cutoff that still land in bucket lo.
+    # Such events lie in the minute before lo or, when the cutoff is lo itself,
+    # exactly at lo.
     fix_minute = F.col("lo") - F.lit(MINUTE_US)
-    needs_fix = req.where((F.col("cut") >= fix_minute) & (F.col("cut") < F.col("lo"))).select(
-        "request_id", "cut", fix_minute.alias("mstart")
+    needs_fix = req.where((F.col("cut") >= fix_minute) & (F.col("cut") <= F.col("lo"))).select(
+        "request_id", "cut", F.explode(F.array(fix_minute, F.col("lo"))).alias("mstart")
     )
     # Only events of minutes some request must correct are reduced to their
     # distinct moments; the minute list is bounded by the request log.

@@ -127,7 +127,7 @@ def read_kafka(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    return reader.load()
+    return with_event_times(reader.load())
 
 
 def event_time_header(moment: Column) -> Column:
@@ -143,6 +143,23 @@ def header_event_time(headers: Column) -> Column:
     return F.timestamp_millis(F.get(entry, 0)["value"].cast("string").cast("long"))
 
 
+def with_event_times(records: DataFrame) -> DataFrame:
+    """Kafka records whose ``timestamp`` is the event time their header carries, if any.
+
+    Kafka stamps a record written by ``write_kafka`` with the time of sending.
+    """
+    return records.withColumn("timestamp", F.coalesce(header_event_time(F.col("headers")), F.col("timestamp")))
+
+
+def by_partition(records: DataFrame, partitions: int) -> DataFrame:
+    """Records with the ``partition`` each goes to, dealt so that one task writes each partition in time order."""
+    number = F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int")
+    return (
+        records.withColumn("partition", number).repartition("topic", "partition")
+        .sortWithinPartitions("topic", "partition", "event_time", "value")
+    )
+
+
 def broker_rows(events: DataFrame, topic_by_stream: Mapping[str, str]) -> DataFrame:
     """Shape stamped lines ``(stream, moment, line)`` as records ``(topic, value, event_time)``."""
     topic = None
@@ -156,14 +173,17 @@ def broker_rows(events: DataFrame, topic_by_stream: Mapping[str, str]) -> DataFr
     )
 
 
-def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:
+def write_kafka(records: DataFrame, bootstrap_servers: str, partitions: int = 1) -> None:
     """Publish ``(topic, value, event_time)`` rows to Kafka as keyless records.
 
-    The event time travels in an ``event_time`` header.  A failed delivery
+    ``partitions`` is the number of partitions to use in each topic; within
+    each, offsets follow the event time.  The event time travels in an
+    ``event_time`` header, which ``read_kafka`` turns back into the record time.  A failed delivery
     fails the write job, so callers store their progress only afterwards.
     """
     (
-        records.select("topic", "value", event_time_header(F.col("event_time")).alias("headers"))
+        by_partition(records, partitions)
+        .select("topic", "partition", "value", event_time_header(F.col("event_time")).alias("headers"))
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .save()

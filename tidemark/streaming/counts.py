@@ -29,12 +29,13 @@ WINDOW_SCHEMA = "stream string, window_start timestamp, window_end timestamp, co
 
 def kept_stream(
     events: DataFrame,
-    as_of: str | _dt.datetime,
+    as_of: str | _dt.datetime | None,
     failure_streams: Sequence[str] = ("responses",),
     keywords: Sequence[str] = DEFAULT_ACCEPTED_LEVELS,
 ) -> DataFrame:
-    """Retention cut at a fixed ``as_of`` and keyword exclusion on failure streams."""
-    return exclude_keywords(retention_filter(events, as_of), keywords, streams=list(failure_streams))
+    """Keyword exclusion on failure streams and, unless ``as_of`` is None, a retention cut at that instant."""
+    retained = events if as_of is None else retention_filter(events, as_of)
+    return exclude_keywords(retained, keywords, streams=list(failure_streams))
 
 
 def window_counts(kept: DataFrame, watermark: str | None = None) -> DataFrame:

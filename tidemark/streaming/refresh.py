@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.timestamps import minute_label
+from ..operators.filters import retention_filter
 from ..plans.report import DEFAULT_PRESET, report_from_minute_counts
 from .sinks import VersionedTable
 
@@ -22,9 +23,9 @@ REPORT_SCHEMA = "range_end timestamp, requests long, responses long"
 
 
 def minute_counts(kept: DataFrame) -> DataFrame:
-    """Counts per stream and end-labelled minute."""
+    """Counts per stream and end-labelled minute, with the newest moment in each."""
     return kept.groupBy("stream", minute_label(F.col("moment")).alias("range_end")).agg(
-        F.count(F.lit(1)).alias("count")
+        F.count(F.lit(1)).alias("count"), F.max("moment").alias("newest")
     )
 
 
@@ -39,12 +40,15 @@ def start_refresh(
 ) -> StreamingQuery:
     """Replace the report table every ``every`` with the report over all records so far.
 
-    ``as_of=None`` reports as of each refresh's wall-clock time.
+    ``as_of=None`` reports as of each refresh's wall-clock time.  Retention
+    follows that instant: a minute counts as long as its newest record is within
+    it, so ``kept`` should not be cut by time before.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         instant = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        table.write(report_from_minute_counts(batch, instant, preset_name), batch_id)
+        retained = retention_filter(batch, instant, moment="newest")
+        table.write(report_from_minute_counts(retained, instant, preset_name), batch_id)
 
     writer = (
         minute_counts(kept)

@@ -2,59 +2,61 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+COMMITTED = "committed-"
+
 
 class VersionedTable:
     """A table replaced whole on every refresh, with atomic visibility.
 
-    Each refresh writes a complete version to ``<path>/v=<n>/``.  Spark's job
-    commit writes the folder's ``_SUCCESS`` marker last, so a version is
-    committed exactly when the marker exists.  Readers open the newest
-    committed version, found from the folder listing (metadata only), so they
-    see the old table or the new one, never a mix, and a read costs the same
-    however many versions exist.  Re-running a refresh (a retried
-    micro-batch) rewrites the same version.
+    Each refresh writes a complete version below ``<path>/v=<n>/``, every
+    attempt in a folder of its own.  An empty file naming the attempt then
+    commits it.  A repeated refresh never touches files that a reader may have
+    open, and its attempt counts only if none was committed before.  Readers open
+    the newest committed version, so they see the old table or the new one, never
+    a mix.  They list the versions once and look into the newest ones only.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
+    def _names(self, spark: SparkSession, folder: str) -> list[str]:
+        sc = spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _committed(self, spark: SparkSession, version: str) -> str | None:
+        """The folder of a version's committed attempt."""
+        marks = [n for n in self._names(spark, f"{self.path}/{version}") if n.startswith(COMMITTED)]
+        return f"{self.path}/{version}/{marks[0][len(COMMITTED):]}" if marks else None
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        spark = df.sparkSession
+        name, attempt = f"v={version:012d}", f"attempt={uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path}/{name}/{attempt}")
+        if self._committed(spark, name) is None:
+            sc = spark.sparkContext
+            mark = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/{COMMITTED}{attempt}")
+            mark.getFileSystem(sc._jsc.hadoopConfiguration()).createNewFile(mark)
 
-    def committed_versions(self, spark: SparkSession) -> list[int]:
-        """Versions whose write committed, oldest first."""
-        sc = spark.sparkContext
-        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
-        folder = hadoop_path(self.path)
-        fs = folder.getFileSystem(sc._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            return []
-        found = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-                if fs.exists(hadoop_path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[2:]))
-        return sorted(found)
-
-    def latest_version(self, spark: SparkSession) -> int | None:
-        versions = self.committed_versions(spark)
-        return versions[-1] if versions else None
+    def latest(self, spark: SparkSession) -> str | None:
+        """The folder of the newest committed version."""
+        versions = (n for n in reversed(self._names(spark, self.path)) if n.startswith("v="))
+        return next((found for n in versions if (found := self._committed(spark, n))), None)
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """The newest committed version; an empty table of ``schema`` before the first."""
-        version = self.latest_version(spark)
-        if version is None:
+        newest = self.latest(spark)
+        if newest is None:
             if schema is None:
                 raise RuntimeError(f"no committed version under {self.path}")
             return spark.createDataFrame([], schema)
         reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(self.version_path(version))
+        return reader.parquet(newest)
 
     def writer(self):
         """A ``foreachBatch`` function writing each micro-batch as a version."""
