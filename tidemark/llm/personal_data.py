@@ -54,16 +54,18 @@ def direct_spans(text: Column) -> Column:
 
 def _terms_near(text: Column, spans: Column) -> Column:
     """Spans of the terms near each span."""
+    def inside(begin: Column, size: Column) -> Column:
+        found = find_spans(F.substring(text, (begin + 1).cast("int"), size.cast("int")), "term", TERM)
+        return F.transform(
+            found,
+            lambda t: F.struct(
+                t["kind"].alias("kind"), (t["start"] + begin).alias("start"), (t["end"] + begin).alias("end"), F.lower(t["value"]).alias("value")
+            ),
+        )
+
     def beside(s: Column) -> Column:
         begin = F.greatest(F.lit(0).cast("long"), s["start"] - NEAR)
-        sides = [(begin, s["start"] - begin), (s["end"], F.lit(NEAR).cast("long"))]
-        return F.concat(*[
-            F.transform(
-                find_spans(F.substring(text, (at + 1).cast("int"), size.cast("int")), "term", TERM),
-                lambda t, at=at: F.struct(t["kind"], (t["start"] + at).alias("start"), (t["end"] + at).alias("end"), F.lower(t["value"]).alias("value")),
-            )
-            for at, size in sides
-        ])
+        return F.concat(inside(begin, s["start"] - begin), inside(s["end"], F.lit(NEAR).cast("long")))
 
     return F.array_distinct(F.flatten(F.transform(spans, beside)))
 
