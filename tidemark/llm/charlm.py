@@ -203,33 +203,36 @@ def train(rows: DataFrame, classes: int, shape: Shape = Shape(), once_per_text:
         .mapInPandas(count, "level int, cell int, context int, shorter int, cls int, n long")
         .groupBy("level", "cell", "cls")
         .agg(F.min("context").alias("context"), F.min("shorter").alias("shorter"), F.sum("n").alias("n"))
-        .toPandas()
+        .toArrow()
     )
-    return assemble(table, classes, shape)
+    return assemble({name: table.column(name).to_numpy() for name in table.column_names}, classes, shape)
 
 
-def assemble(table: pd.DataFrame, classes: int, shape: Shape) -> CharModels:
-    """Models from the summed counts: at most ``classes + order`` rows a cell."""
+def assemble(table: dict[str, np.ndarray], classes: int, shape: Shape) -> CharModels:
+    """Models from the summed counts, as columns: at most ``classes + order`` rows a cell."""
+
+    def rows(level: int, *columns: str) -> list[np.ndarray]:
+        own = np.flatnonzero(table["level"] == level)
+        return [table[c][own] for c in columns]
+
     cells = 1 << shape.bits
     top, context, kinds = (np.zeros((cells, classes), np.float32) for _ in range(3))
-    own = table[table["level"] == 0]
-    top[own["cell"], own["cls"]] = own["n"]
-    np.add.at(context, (own["context"].to_numpy(), own["cls"].to_numpy()), own["n"].to_numpy())
-    np.add.at(kinds, (own["context"].to_numpy(), own["cls"].to_numpy()), 1)
+    cell, before, cls, n = rows(0, "cell", "context", "cls", "n")
+    top[cell, cls] = n
+    np.add.at(context, (before, cls), n)
+    np.add.at(kinds, (before, cls), 1)
     shared = [(np.full(cells, 1 / ALPHABET, np.float32), np.ones(cells, np.float32))]
     for order in range(1, shape.order):
-        grams = table[table["level"] == order]
-        at, before = grams["cell"].to_numpy(), grams["context"].to_numpy()
-        longer = table[table["level"] == order + 1]
-        seen = np.bincount(longer["shorter"].to_numpy(), minlength=cells)[at].clip(1)
+        at, before, shorter = rows(order, "cell", "context", "shorter")
+        seen = np.bincount(*rows(order + 1, "shorter"), minlength=cells)[at].clip(1)
         total, different = np.bincount(before, seen, cells), np.bincount(before, minlength=cells)
         left = np.where(total > 0, DISCOUNT * different / total.clip(1), 1).astype(np.float32)
         known = np.zeros(cells, np.float32)
-        known[at] = (seen - DISCOUNT) / total[before] + left[before] * shared[-1][0][grams["shorter"]]
+        known[at] = (seen - DISCOUNT) / total[before] + left[before] * shared[-1][0][shorter]
         shared.append((known, left))
     scripts = np.zeros((len(SCRIPTS), classes))
-    counted = table[table["level"] == -1]
-    scripts[counted["cell"], counted["cls"]] = counted["n"]
+    cell, cls, n = rows(-1, "cell", "cls", "n")
+    scripts[cell, cls] = n
     return CharModels(shape, top, context, kinds, scripts, shared)
 
 
