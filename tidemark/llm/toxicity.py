@@ -25,6 +25,8 @@ from tidemark.sources.tables import read_table
 
 SHAPE = charlm.Shape(order=6, bits=18)
 TELLING = 4.0
+# Most labelled texts to learn from.  Their ids and labels are broadcast, so no text is shuffled.
+MODEL_ROWS = 200_000
 CURVE_ROWS = 20_000
 THRESHOLD = 0.3
 
@@ -101,9 +103,9 @@ def fold_of(doc_id: str = "doc_id") -> Column:
 def fit(docs: DataFrame, labels: DataFrame, held_out: int = 2, curve_fold: int = 3) -> ToxicityModel:
     """Learn from the labelled texts (labels: doc_id, toxic 0/1) outside the fold ``held_out``.
 
-    All labelled texts of the folds before ``curve_fold`` are counted.  The
-    logistic curve is fitted on at most ``CURVE_ROWS`` labelled texts of
-    ``curve_fold``.  Rows with a null id, text or label teach nothing; a text
+    The models count up to ``MODEL_ROWS`` whole labelled texts, a sample by hashed
+    id if there are more.  The logistic curve is fitted on up to ``CURVE_ROWS``
+    labelled texts of ``curve_fold``, which the models have not seen.  Rows with a null id, text or label teach nothing; a text
     labelled both ways counts as toxic.  Without examples of both kinds every
     text scores 0.
     """
@@ -114,16 +116,19 @@ def fit(docs: DataFrame, labels: DataFrame, held_out: int = 2, curve_fold: int =
     )
     texts = docs.select("doc_id", "text").filter("text is not null")
     taught = ~fold_of().isin(held_out, curve_fold)
-    models = charlm.train(texts.filter(taught).join(marks.filter(taught), "doc_id"), 2, SHAPE, once_per_text=True)
+
+    def sample(of: Column, rows: int) -> DataFrame:
+        return F.broadcast(marks.filter(of).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+
+    models = charlm.train(texts.join(sample(taught, MODEL_ROWS), "doc_id"), 2, SHAPE, once_per_text=True)
     model = ToxicityModel(uuid.uuid4().hex, spark.sparkContext.broadcast(models), None)
-    shown = marks.filter(fold_of() == curve_fold).orderBy(F.xxhash64("doc_id"), "doc_id").limit(CURVE_ROWS)
+    shown = sample(fold_of() == curve_fold, CURVE_ROWS)
 
     def signs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame(model._signs(batch["text"]), columns=list("abcd")).assign(cls=batch["cls"].to_numpy())
 
-    # The sample is bounded by CURVE_ROWS, so it can be broadcast.
-    seen = texts.join(F.broadcast(shown), "doc_id").mapInPandas(signs, "a double, b double, c double, d double, cls int").toPandas()
+    seen = texts.join(shown, "doc_id").mapInPandas(signs, "a double, b double, c double, d double, cls int").toPandas()
     toxic = seen["cls"].to_numpy(float)
     if 0 < toxic.sum() < len(toxic) and models.top.any(0).all():
         model.weights = _curve(seen[list("abcd")].to_numpy(), toxic)
