@@ -257,7 +257,8 @@ def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     compared = _compared(candidate_pairs(sets.select("id", "tokens")), sets, "brief", _equal_tokens)
     near = stored(compared.filter(F.col("equal") >= LEAST_EQUAL_OUTSIDE), "near-copies/near")
     likely = near.filter(F.col("equal") >= LEAST_EQUAL_TOKENS).select("low", "high")
-    full = stored(_full_sets(docs, near.select(F.explode(F.array("low", "high")).alias("id"))), "near-copies/sets")
+    ids = near.select(F.col("low").alias("id")).distinct().union(near.select("high").distinct())
+    full = stored(_full_sets(docs, ids), "near-copies/sets")
 
     def links_of(pairs: DataFrame) -> DataFrame:
         tested = _compared(stored(pairs.select("low", "high"), "near-copies/pairs"), full, "shingles", _similar)
