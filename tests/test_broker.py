@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.payloads import json_payload
 from tidemark.operators.consumers import next_commits, resume_positions, sample_unread
+from tidemark.plans.sampling import show_next
 from tidemark.sources.broker import decode_records, quarantine_records, stream_events
 
 RECORD_SCHEMA = (
@@ -112,3 +113,12 @@ def test_explode_payloads_one_record_per_item(spark):
     )
     got = sorted(tuple(r) for r in explode_payloads(batches).collect())
     assert got == [("prod-responses", 0, "a", T), ("prod-responses", 1, "b", T), ("prod-responses", 2, "a", T)]
+
+
+def test_sampling_goes_on_where_the_last_call_stopped(spark, scratch):
+    commits, records = _commits(spark), _records(spark)
+    later = records.where("topic = 'prod-requests' and offset = 1")
+    records = records.unionByName(later.withColumn("offset", F.explode(F.expr("sequence(2L, 6L)"))))
+    calls = [[tuple(r) for r in show_next(commits, records, scratch, n=1).collect()] for _ in range(3)]
+    assert [len(call) for call in calls] == [2, 1, 1]
+    assert sorted(sum(calls, [])) == sorted(tuple(r) for r in sample_unread(commits, records, n=3).collect())

@@ -1,7 +1,7 @@
 """Incremental ingest over small directories built here."""
 
 import datetime as dt
-
+import os
 
 from tidemark.plans.ingest import IngestStore
 from tidemark.sources.logs import select_rotated_files
@@ -163,3 +163,40 @@ def test_ingest_by_inferred_layout_reads_other_formats(spark, scratch):
         (odd_dir, 2, t0 + dt.timedelta(seconds=5)),
     ]
     assert [r.line_no for r in by_layout.rejected.collect()] == [3]
+
+
+def _write(folder, name, lines, modified):
+    """A log file with made-up lines, last modified at ``modified`` (UTC)."""
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, name)
+    with open(path, "w") as out:
+        out.writelines(f"{line}\n" for line in lines)
+    os.utime(path, (_epoch(modified), _epoch(modified)))
+
+
+def test_log_folders_are_ingested_as_they_grow_and_rotate(spark, scratch):
+    http, app = f"{scratch}/http", f"{scratch}/app"
+    t0 = dt.datetime(2026, 12, 1, 10, 0, 0)
+    at = [t0 + dt.timedelta(minutes=m) for m in range(6)]
+    _write(http, "access.log", [_access(at[0]), _access(at[1]), "no time"], at[1])
+    _write(http, "notes.txt", [_access(at[1])], at[5])
+    _write(app, "app.log", [f"{at[0]:%Y-%m-%d %H:%M:%S} [ERROR] shop: failed / 1"], at[0])
+    folders = {http: "requests", app: "responses"}
+    store = IngestStore(spark, f"{scratch}/store")
+
+    first = store.run_folders(folders)
+    assert sorted((r.log_dir, r.moment) for r in first.published.collect()) == [(app, at[0]), (http, at[0]), (http, at[1])]
+    assert [r.line for r in first.rejected.collect()] == ["no time"]
+    assert {r.log_dir: r.mark for r in first.marks.collect()} == {http: _epoch(at[1]), app: _epoch(at[0])}
+
+    # The live file is rotated after one more line, and a new one is begun.
+    _write(http, "access.log.1", [_access(at[0]), _access(at[1]), _access(at[2])], at[2])
+    _write(http, "access.log", [_access(at[3])], at[3])
+    second = store.run_folders(folders)
+    assert sorted((r.file_name, r.moment) for r in second.published.collect()) == [("access.log", at[3]), ("access.log.1", at[2])]
+    assert {r.log_dir: (r.published, r.next_mark) for r in second.directory_summary.collect()} == {http: (2, _epoch(at[3]))}
+
+    third = store.run_folders(folders)
+    assert third.published.count() == 0
+    assert {r.log_dir: r.mark for r in third.marks.collect()} == {http: _epoch(at[3]), app: _epoch(at[0])}
+    assert store.lines().count() == 5

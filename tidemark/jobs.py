@@ -11,7 +11,10 @@ reproducible; the plan functions in ``tidemark.plans`` take any ``as_of``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as _dt
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.payloads import json_payload, utf8_text
@@ -27,8 +30,8 @@ from .functions.timestamps import minute_label
 from .operators import layouts, render
 from .operators.filters import exclude_keywords
 from .operators.positions import positions_within
-from .operators.consumers import next_commits, resume_positions, sample_unread
-from .plans import ingest, publish, requests
+from .operators.consumers import resume_positions
+from .plans import ingest, publish, requests, sampling
 from .plans import report as rp
 from .sources import broker, logs
 from .sources.tables import broadcast_if_small, new_run_dir, read_table, spread, stream_table
@@ -55,6 +58,25 @@ def _kept_broker_events(spark: SparkSession, tables_dir: str, as_of: str = REPOR
 # ---------------------------------------------------------------- reports
 
 
+def report(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str | None = None,
+    preset: str = rp.DEFAULT_PRESET,
+    topics: Mapping[str, str] = broker.DEFAULT_STREAM_TOPICS,
+    keywords: Iterable[str] = DEFAULT_ACCEPTED_LEVELS,
+) -> DataFrame:
+    """Requests against failed responses at a chosen instant (UTC, now by default).
+
+    ``topics`` names the topic of each of the two streams.  Responses that
+    mention one of ``keywords`` are no failures.
+    """
+    if as_of is None:
+        as_of = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat(" ")
+    events = broker.stream_events(read_table(spark, tables_dir, "broker_records"), topics)
+    return rp.build_report(rp.keep_events(events, as_of, keywords=keywords), as_of, preset)
+
+
 def traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly requests against failed responses over the last day (preset 1d)."""
     return rp.build_report(_kept_broker_events(spark, tables_dir), REPORT_AS_OF, "1d")
@@ -187,15 +209,13 @@ def consumer_resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def sample_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three unread records per group and topic with a short preview; the groups'
-    new positions are committed to a commits table afterwards."""
+    """Three unread records per group and topic with a short preview.
+
+    The groups' new positions are committed in the run's folder.  To go on from
+    call to call, give ``plans.sampling.show_next`` a folder that stays.
+    """
     commits = read_table(spark, tables_dir, "consumer_commits")
-    sample = sample_unread(commits, read_table(spark, tables_dir, "broker_records"), n=3)
-    out = new_run_dir(spark, "sample")
-    sample.write.mode("overwrite").parquet(f"{out}/sample")
-    shown = spark.read.parquet(f"{out}/sample")
-    next_commits(shown, F.current_timestamp()).write.mode("append").parquet(f"{out}/commits")
-    return shown
+    return sampling.show_next(commits, read_table(spark, tables_dir, "broker_records"), new_run_dir(spark, "sample"))
 
 
 # ---------------------------------------------------------------- log lines

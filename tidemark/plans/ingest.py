@@ -26,14 +26,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.layouts import infer_time_layouts
-from ..sources.logs import REQUESTS, RESPONSES, candidate_files, stamp, tag_lines, with_layout_moment
+from ..sources.logs import REQUESTS, RESPONSES, candidate_files, changed_lines, stamp, tag_lines, with_layout_moment
 from ..sources.tables import broadcast_if_small
 
 def utc_date(moment):
@@ -65,15 +66,20 @@ def stamped_candidates(
     layout from all of its candidate lines and parses every line by it, so
     directories in other formats are ingested too.
     """
+    files = broadcast_if_small(candidate_files(log_files, marks))
+    parts = [
+        (table.select("log_dir", "file_name", "line_no", "line").join(files, ["log_dir", "file_name"], "inner"), stream)
+        for table, stream in ((access_lines, REQUESTS), (app_lines, RESPONSES))
+    ]
+    return with_status(parts, stamp_by)
+
+
+def with_status(parts: Iterable[tuple[DataFrame, str]], stamp_by: str = "format") -> DataFrame:
+    """Stamped lines with their ``status``, from pairs of candidate lines (with ``mark``) and their stream."""
     if stamp_by not in ("format", "layout"):
         raise ValueError(f"stamp_by must be 'format' or 'layout', not {stamp_by!r}")
-    files = broadcast_if_small(candidate_files(log_files, marks))
-    parts = []
-    for table, stream in ((access_lines, REQUESTS), (app_lines, RESPONSES)):
-        lines = table.select("log_dir", "file_name", "line_no", "line").join(files, ["log_dir", "file_name"], "inner")
-        tagged = tag_lines(lines, stream, "mark")
-        parts.append(stamp(tagged, stream) if stamp_by == "format" else tagged)
-    stamped = parts[0].unionByName(parts[1])
+    tagged = ((tag_lines(lines, stream, "mark"), stream) for lines, stream in parts)
+    stamped = reduce(DataFrame.unionByName, (stamp(t, stream) if stamp_by == "format" else t for t, stream in tagged))
     if stamp_by == "layout":
         stamped = with_layout_moment(stamped, infer_time_layouts(stamped))
     status = (
@@ -233,6 +239,38 @@ class IngestStore:
         """
         marks = self.current_marks(seed_marks)
         stamped = stamped_candidates(access_lines, app_lines, log_files, marks, stamp_by)
+        run_id = self._commit(stamped, marks, log_files, before_commit)
+        return self._result(run_id, stamped)
+
+    def run_folders(
+        self,
+        folders: Mapping[str, str],
+        before_commit: Callable[[DataFrame], None] | None = None,
+        stamp_by: str = "format",
+    ) -> IngestRun:
+        """Ingest what is new in folders of log files, given as folder -> stream.
+
+        Each folder is one text scan that lists, and so opens, only the files
+        modified since the folder's mark.  Summaries come from the written
+        lines, because the files may have grown since; a folder without a
+        published or rejected line has no row there.
+        """
+        marks = self.current_marks(self.spark.createDataFrame([], self.MARK_SCHEMA))
+        known = dict(marks.where(F.col("log_dir").isin(list(folders))).collect())
+        parts = [
+            (changed_lines(self.spark, folder, known.get(folder, 0.0)).withColumn("mark", F.lit(known.get(folder, 0.0))), stream)
+            for folder, stream in folders.items()
+        ]
+        log_dirs = self.spark.createDataFrame([(folder,) for folder in folders], "log_dir string")
+        run_id = self._commit(with_status(parts, stamp_by), marks, log_dirs, before_commit)
+        old_marks = broadcast_if_small(marks.select("log_dir", F.col("mark").alias("_old")))
+        written = self._run_lines(run_id).join(old_marks, "log_dir", "left").withColumn("mark", F.coalesce("_old", F.lit(0.0)))
+        return self._result(run_id, written)
+
+    def _commit(
+        self, stamped: DataFrame, marks: DataFrame, log_dirs: DataFrame, before_commit: Callable[[DataFrame], None] | None
+    ) -> str:
+        """Write a run's lines, then the marks that commit it; returns the run's id."""
         stamp_now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         run_id = f"{stamp_now}-{uuid.uuid4().hex[:8]}"
         (
@@ -247,13 +285,16 @@ class IngestStore:
         published = written.where(F.col("status") == "published")
         if before_commit is not None:
             before_commit(published.select(*LINE_COLUMNS))
-        new_marks = next_marks(published, marks, log_files)
+        new_marks = next_marks(published, marks, log_dirs)
         new_marks.write.mode("overwrite").parquet(f"{self.root}/marks/run_id={run_id}")
+        return run_id
+
+    def _result(self, run_id: str, stamped: DataFrame) -> IngestRun:
         return IngestRun(
             run_id=run_id,
             published=self.lines("published", run_id),
             rejected=self.lines("rejected", run_id),
-            marks=self.current_marks(seed_marks),
+            marks=self.spark.read.schema(self.MARK_SCHEMA).parquet(f"{self.root}/marks/run_id={run_id}"),
             summary=summarize(stamped),
             directory_summary=summarize_directories(stamped),
         )

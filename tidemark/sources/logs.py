@@ -8,6 +8,7 @@ with their directory and file name from ``_metadata.file_path``.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +100,27 @@ def read_log_files(spark: SparkSession, folders: Mapping[str, str], glob: str =
     return lines.join(broadcast_if_small(listing), "_dir").select("log_dir", "file_name", "stream", "line")
 
 
+def changed_lines(spark: SparkSession, folder: str, since: float, glob: str = "*log*") -> DataFrame:
+    """Lines of a folder's files modified at or after ``since`` (epoch seconds).
+
+    Older files are left out when the folder is listed, so they are never
+    opened.  Returns ``log_dir`` (the folder as given), ``file_name``,
+    ``line_no`` and ``line``.  Text files have no line numbers, so ``line_no``
+    is NULL.
+    """
+    just_before = _dt.datetime.fromtimestamp(int(since) - 1, _dt.timezone.utc)
+    scan = (
+        spark.read.option("pathGlobFilter", glob)
+        .option("modifiedAfter", f"{just_before:%Y-%m-%dT%H:%M:%S}").option("timeZone", "UTC")
+        .text(folder)
+    )
+    modified = F.unix_micros(F.col("_metadata.file_modification_time")) / F.lit(1_000_000.0)
+    return scan.where(modified >= since).select(
+        F.lit(folder).alias("log_dir"), F.col("_metadata.file_name").alias("file_name"),
+        F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"),
+    )
+
+
 def rotation_number(file_name: str = "file_name"):
     """The number after the last '.log.' of a file name; 0 for a live file."""
     tail = F.substring_index(F.col(file_name), ".log.", -1)

@@ -43,6 +43,11 @@ class VersionedTable:
             mark = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/{COMMITTED}{attempt}")
             mark.getFileSystem(sc._jsc.hadoopConfiguration()).createNewFile(mark)
 
+    def next_version(self, spark: SparkSession) -> int:
+        """A version number above all that exist."""
+        versions = [n for n in self._names(spark, self.path) if n.startswith("v=")]
+        return int(versions[-1][len("v="):]) + 1 if versions else 0
+
     def latest(self, spark: SparkSession) -> str | None:
         """The folder of the newest committed version."""
         versions = (n for n in reversed(self._names(spark, self.path)) if n.startswith("v="))
