@@ -4,10 +4,13 @@ import hashlib
 import random
 import re
 
+import pandas as pd
+
 from tests.llm.odd_rows import WORDS, documents, no_documents, odd_documents
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.exact_copies import chunk_ends, find_exact_copies
+from tidemark.llm import near_copies
 from tidemark.llm.near_copies import find_near_copies
 
 
@@ -75,6 +78,22 @@ def test_near_copies_match_brute_force(spark):
         assert sorted(map(tuple, find_near_copies(docs).collect())) == plain_near(rows)
 
 
+def test_links_between_blocks_match_pairwise_comparison():
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(rng.choice(WORDS) if rng.random() < 0.04 else w for w in base).encode() for _ in range(60)] + [b"", b"one two"]
+    full = [s.view("u1").reshape(-1, 8)[:, : near_copies.SHINGLE_BYTES].tobytes() for s in near_copies.shingle_sets(texts)]
+    rows = pd.DataFrame({"id": range(len(full)), "outer": [i % 3 == 0 for i in range(len(full))], "shingles": full})
+    sets = [{s[i : i + 5] for i in range(0, len(s), 5)} for s in full]
+    expected = {
+        (min(i, j), max(i, j)) for i in range(0, len(full), 3) for j in range(len(full))
+        if j % 3 and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])
+    }
+    assert set(near_copies.links_between(rows).itertuples(index=False, name=None)) == expected != set()
+    for side in (True, False):
+        assert near_copies.links_between(rows[rows["outer"] == side]).empty
+
+
 def test_near_copies_of_odd_rows(spark):
     found = {r.doc_id: r for r in find_near_copies(odd_documents(spark)).collect()}
     assert [found[i].n_shingles for i in (0, 1, 2, 5, 8)] == [0, 0, 0, 1, 1]

@@ -15,6 +15,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +35,9 @@ SMALL_NODE = 32
 LEAST_EQUAL_TOKENS = 32
 # Documents similar to the same third one share half of their union or more, so
 # one outside a component that belongs to it shows 32 equal tokens on average
-# with each of the members it met, and its own partners there show 48.
+# with each of the members it met.
 LEAST_EQUAL_OUTSIDE = 28
-LEAST_EQUAL_INSIDE = 37
+BLOCK_BYTES = 1 << 20  # of full sets that are compared with as many others in one task
 SHINGLE_BYTES = 5  # of each hash in a full set that travels: two of 10,000 shingles agree by chance once in 10,000 sets
 FILTER_WORDS = 1 << 18  # of 64 bits
 
@@ -130,7 +131,11 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (low, high) of ids that meet in a node of some tree; ``sets`` has id and tokens."""
+    """Pairs (low, high) of ids that meet in a node of some tree; ``sets`` has id and tokens.
+
+    Few documents go below the first level.  Their tokens are fetched once, and
+    give the rest of their path.
+    """
     members = sets.select("id", F.posexplode(F.slice("tokens", 1, TREES))).select("id", F.xxhash64("pos", "col").alias("node"))
     found = []
     for depth in range(1, DEPTH + 1):
@@ -151,8 +156,16 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
         found.append(
             large.filter("id <> leader").select(F.least("id", "leader").alias("low"), F.greatest("id", "leader").alias("high"))
         )
-        token = F.pmod(F.xxhash64("node"), F.lit(TOKENS)).cast("int")
-        members = large.select("node", "id").join(sets, "id").select("id", F.xxhash64("node", F.col("tokens")[token]).alias("node"))
+        if depth == 1:
+            paths = large.select("id", "node").join(sets, "id")
+            for level in range(2, DEPTH + 1):
+                above = "node" if level == 2 else f"node_{level - 1}"
+                token = F.pmod(F.xxhash64(above), F.lit(TOKENS)).cast("int")
+                paths = paths.withColumn(f"node_{level}", F.xxhash64(above, F.col("tokens")[token]))
+            large = paths.drop("tokens")
+        below = [c for c in large.columns if c.startswith("node_")]
+        if below:
+            members = large.select("id", F.col(below[0]).alias("node"), *below[1:])
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
@@ -184,15 +197,17 @@ def _equal_tokens(a: np.ndarray, b: np.ndarray) -> int:
     return np.count_nonzero(a == b)
 
 
+def _hashes(side: np.ndarray) -> np.ndarray:
+    """The hashes of full sets, from the bytes that travel."""
+    values = np.zeros((len(side) // SHINGLE_BYTES, 8), np.uint8)
+    values[:, :SHINGLE_BYTES] = side.reshape(-1, SHINGLE_BYTES)
+    return values.view(np.uint64).ravel()
+
+
 def _similar(a: np.ndarray, b: np.ndarray) -> int:
     """Whether two full sets share enough of their union."""
-    whole = []
-    for side in (a, b):
-        values = np.zeros((len(side) // SHINGLE_BYTES, 8), np.uint8)
-        values[:, :SHINGLE_BYTES] = side.reshape(-1, SHINGLE_BYTES)
-        whole.append(values.view(np.uint64).ravel())
-    total = len(whole[0]) + len(whole[1])
-    together = np.sort(np.concatenate(whole), kind="stable")
+    total = (len(a) + len(b)) // SHINGLE_BYTES
+    together = np.sort(np.concatenate([_hashes(a), _hashes(b)]), kind="stable")
     common = np.count_nonzero(together[1:] == together[:-1])
     return int(100 * common >= SIMILARITY * (total - common))
 
@@ -233,17 +248,65 @@ def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def _around_large(near: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of a document just outside a large component with each of its members.
+def links_between(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links (low, high) of the rows marked ``outer`` with the others; ``rows`` has id, outer and shingles.
+
+    The others' shingles are sorted once, and each outer set looks up its own.
+    """
+    outer = rows["outer"].to_numpy(bool)
+    ids, others = rows["id"].to_numpy()[outer], rows["id"].to_numpy()[~outer]
+    inner = rows["shingles"][~outer]
+    lengths = inner.map(len).to_numpy(np.int64) // SHINGLE_BYTES
+    values = _hashes(np.frombuffer(b"".join(inner), np.uint8))
+    order = np.argsort(values)
+    values, owner = values[order], np.repeat(np.arange(len(others)), lengths)[order]
+    low, high = [ids[:0]], [ids[:0]]
+    for one, shingles in zip(ids, rows["shingles"][outer], strict=True):
+        own = _hashes(np.frombuffer(shingles, np.uint8))
+        first, last = np.searchsorted(values, own), np.searchsorted(values, own, side="right")
+        found = last - first
+        places = np.arange(found.sum()) + np.repeat(first - (np.cumsum(found) - found), found)
+        common = np.bincount(owner[places], minlength=len(others))
+        linked = others[100 * common >= SIMILARITY * (len(own) + lengths - common)]
+        low.append(np.minimum(linked, one))
+        high.append(np.maximum(linked, one))
+    return pd.DataFrame({"low": np.concatenate(low), "high": np.concatenate(high)})
+
+
+def _around_large(near: DataFrame, found: DataFrame, full: DataFrame) -> DataFrame:
+    """Links of documents just outside a large component with its members.
 
     In a large component a document may resemble a few members only, and none of
     those it was compared with.  It then still shares about half with others.
+    Both sides are dealt to blocks of bounded size, and each block of one side
+    meets each of the other, so full sets travel once a block, not once a pair.
     """
     large = found.groupBy("component").agg(F.count("*").alias("size")).filter(F.col("size") > SMALL_NODE).select("component")
     outside = _apart(near, found)
-    outside = outside.select(F.col("low").alias("one"), F.col("of_high").alias("component")).union(outside.select("high", "of_low"))
-    members = found.join(stored(outside.join(large, "component").distinct(), "near-copies/outside"), "component")
-    return members.select(F.least("one", "id").alias("low"), F.greatest("one", "id").alias("high")).distinct()
+    outside = outside.select(F.col("low").alias("id"), F.col("of_high").alias("component")).union(outside.select("high", "of_low"))
+    outside = stored(outside.join(large, "component").distinct(), "near-copies/outside")
+    members = found.join(outside.select("component").distinct(), "component").select("component", "id")
+    sides = outside.select("component", "id", F.lit(True).alias("outer")).union(members.withColumn("outer", F.lit(False)))
+    sides = stored(sides.join(full, "id"), "near-copies/around")
+
+    def blocks(outer: bool) -> Column:
+        size = F.sum(F.when(F.col("outer") == outer, F.octet_length("shingles")))
+        return F.ceil(size / BLOCK_BYTES)
+
+    counted = sides.groupBy("component").agg(blocks(True).alias("outer_blocks"), blocks(False).alias("inner_blocks"))
+
+    own = F.when(F.col("outer"), F.col("outer_blocks")).otherwise(F.col("inner_blocks"))
+    others = F.when(F.col("outer"), F.col("inner_blocks")).otherwise(F.col("outer_blocks"))
+    dealt = (
+        sides.join(counted, "component")
+        .withColumn("own", F.pmod(F.xxhash64("id"), own))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
+        .withColumn("outer_block", F.when(F.col("outer"), F.col("own")).otherwise(F.col("other")))
+        .withColumn("inner_block", F.when(F.col("outer"), F.col("other")).otherwise(F.col("own")))
+        .select("component", "outer_block", "inner_block", "id", "outer", "shingles")
+    )
+    id_type = near.schema["low"].dataType.simpleString()
+    return dealt.groupBy("component", "outer_block", "inner_block").applyInPandas(links_between, f"low {id_type}, high {id_type}")
 
 
 def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -269,8 +332,7 @@ def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     found = connected_components(links)
     links = links.union(links_of(_apart(likely.join(first, ["low", "high"], "left_anti"), found)))
     found = connected_components(links)
-    around = _compared(_around_large(near, found), sets, "brief", _equal_tokens).filter(F.col("equal") >= LEAST_EQUAL_INSIDE)
-    return connected_components(links.union(links_of(around)))
+    return connected_components(links.union(_around_large(near, found, full)))
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
