@@ -330,9 +330,12 @@ def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     first = likely.groupBy("high").agg(F.min("low").alias("low"))
     links = links_of(first)
     found = connected_components(links)
-    links = links.union(links_of(_apart(likely.join(first, ["low", "high"], "left_anti"), found)))
+    # Components only grow, so later steps need no other pairs than these.
+    apart = stored(_apart(near, found).select("low", "high", "equal"), "near-copies/apart")
+    rest = apart.filter(F.col("equal") >= LEAST_EQUAL_TOKENS).join(first, ["low", "high"], "left_anti")
+    links = links.union(links_of(rest))
     found = connected_components(links)
-    return connected_components(links.union(_around_large(near, found, full)))
+    return connected_components(links.union(_around_large(apart, found, full)))
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
