@@ -78,6 +78,20 @@ def test_near_copies_match_brute_force(spark):
         assert sorted(map(tuple, find_near_copies(docs).collect())) == plain_near(rows)
 
 
+def test_pairs_inside_many_pages_of_one_template(spark):
+    template = [f"t{i}" for i in range(168)]
+    texts = []
+    for page in range(400):
+        own = [f"p{page}w{i}" for i in range(32)]
+        texts.append(" ".join(template + own))
+        if page % 10 == 0:
+            texts.append(" ".join(template + own[:8] + [f"q{page}w{i}" for i in range(24)]))
+    docs = documents(spark, texts)
+    found = sorted(map(tuple, find_near_copies(docs).collect()))
+    assert found == plain_near([(r.doc_id, r.text) for r in docs.collect()])
+    assert sum(not kept for *_, kept in found) == 40
+
+
 def test_links_between_blocks_match_pairwise_comparison():
     rng = random.Random(7)
     base = [f"w{i}" for i in range(60)]

@@ -5,8 +5,9 @@ trees sends it down paths chosen by minwise tokens of its set: similar sets
 agree on most tokens, so they stay together, while others part.  A node with few
 documents is compared exhaustively.  A larger one branches again by a further
 token, after its documents have been compared with one of them, which links a
-dense group without comparing all its pairs.  Candidates are confirmed on their
-full sets.
+dense group without comparing all its pairs.  Nodes that are still large after
+the last branching are compared in full, except for documents that are linked
+already.  Candidates are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ WORDS = 5
 SIMILARITY = 75  # per cent of the union
 TOKENS = 64
 TREES = 16
-DEPTH = 6
+# Every level parts some pairs at the threshold.  After two, all trees miss about
+# 3 of 100,000 such pairs; after three, 100, and after six, 7,000.
+DEPTH = 2
 SMALL_NODE = 32
 # Equal tokens that a pair must show before its full sets are compared: pairs at
 # the threshold show 48 on average and fewer than 32 about once in 100,000 times.
@@ -130,9 +133,12 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
+def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs (low, high) of ids that meet in a node of some tree; ``sets`` has id and tokens.
 
+    Also the members (node, id) of the nodes that are large at the last level,
+    of which the pairs hold those with the leader only.
+
     Few documents go below the first level.  Their tokens are fetched once, and
     give the rest of their path.
     """
@@ -169,7 +175,7 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.union(more)
-    return pairs.distinct()
+    return pairs.distinct(), large.select("node", "id")
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -252,6 +258,7 @@ def links_between(rows: pd.DataFrame) -> pd.DataFrame:
     """Links (low, high) of the rows marked ``outer`` with the others; ``rows`` has id, outer and shingles.
 
     The others' shingles are sorted once, and each outer set looks up its own.
+    An id may stand on both sides; it is not linked to itself.
     """
     outer = rows["outer"].to_numpy(bool)
     ids, others = rows["id"].to_numpy()[outer], rows["id"].to_numpy()[~outer]
@@ -267,46 +274,69 @@ def links_between(rows: pd.DataFrame) -> pd.DataFrame:
         found = last - first
         places = np.arange(found.sum()) + np.repeat(first - (np.cumsum(found) - found), found)
         common = np.bincount(owner[places], minlength=len(others))
-        linked = others[100 * common >= SIMILARITY * (len(own) + lengths - common)]
+        linked = others[(100 * common >= SIMILARITY * (len(own) + lengths - common)) & (others != one)]
         low.append(np.minimum(linked, one))
         high.append(np.maximum(linked, one))
     return pd.DataFrame({"low": np.concatenate(low), "high": np.concatenate(high)})
 
 
-def _around_large(near: DataFrame, found: DataFrame, full: DataFrame) -> DataFrame:
-    """Links of documents just outside a large component with its members.
+def _links_in_groups(sides: DataFrame, full: DataFrame) -> DataFrame:
+    """Links of the rows of ``sides`` (group, id, outer) marked ``outer`` with the others of their group.
 
-    In a large component a document may resemble a few members only, and none of
-    those it was compared with.  It then still shares about half with others.
     Both sides are dealt to blocks of bounded size, and each block of one side
     meets each of the other, so full sets travel once a block, not once a pair.
     """
-    large = found.groupBy("component").agg(F.count("*").alias("size")).filter(F.col("size") > SMALL_NODE).select("component")
-    outside = _apart(near, found)
-    outside = outside.select(F.col("low").alias("id"), F.col("of_high").alias("component")).union(outside.select("high", "of_low"))
-    outside = stored(outside.join(large, "component").distinct(), "near-copies/outside")
-    members = found.join(outside.select("component").distinct(), "component").select("component", "id")
-    sides = outside.select("component", "id", F.lit(True).alias("outer")).union(members.withColumn("outer", F.lit(False)))
     sides = stored(sides.join(full, "id"), "near-copies/around")
 
     def blocks(outer: bool) -> Column:
         size = F.sum(F.when(F.col("outer") == outer, F.octet_length("shingles")))
         return F.ceil(size / BLOCK_BYTES)
 
-    counted = sides.groupBy("component").agg(blocks(True).alias("outer_blocks"), blocks(False).alias("inner_blocks"))
+    counted = sides.groupBy("group").agg(blocks(True).alias("outer_blocks"), blocks(False).alias("inner_blocks"))
 
     own = F.when(F.col("outer"), F.col("outer_blocks")).otherwise(F.col("inner_blocks"))
     others = F.when(F.col("outer"), F.col("inner_blocks")).otherwise(F.col("outer_blocks"))
     dealt = (
-        sides.join(counted, "component")
+        sides.join(counted, "group")
         .withColumn("own", F.pmod(F.xxhash64("id"), own))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
         .withColumn("outer_block", F.when(F.col("outer"), F.col("own")).otherwise(F.col("other")))
         .withColumn("inner_block", F.when(F.col("outer"), F.col("other")).otherwise(F.col("own")))
-        .select("component", "outer_block", "inner_block", "id", "outer", "shingles")
+        .select("group", "outer_block", "inner_block", "id", "outer", "shingles")
+    )
+    id_type = sides.schema["id"].dataType.simpleString()
+    return dealt.groupBy("group", "outer_block", "inner_block").applyInPandas(links_between, f"low {id_type}, high {id_type}")
+
+
+def _around_large(near: DataFrame, found: DataFrame, full: DataFrame) -> DataFrame:
+    """Links of documents just outside a large component with its members.
+
+    In a large component a document may resemble a few members only, and none of
+    those it was compared with.  It then still shares about half with others.
+    """
+    large = found.groupBy("component").agg(F.count("*").alias("size")).filter(F.col("size") > SMALL_NODE).select("component")
+    outside = _apart(near, found)
+    outside = outside.select(F.col("low").alias("id"), F.col("of_high").alias("component")).union(outside.select("high", "of_low"))
+    outside = stored(outside.join(large, "component").distinct(), "near-copies/outside")
+    members = found.join(outside.select("component").distinct(), "component").select("component", "id")
+    sides = outside.select("component", "id", F.lit(True).alias("outer")).union(members.withColumn("outer", F.lit(False)))
+    return _links_in_groups(sides.withColumnRenamed("component", "group"), full)
+
+
+def _within_nodes(nodes: DataFrame, found: DataFrame, full: DataFrame) -> DataFrame:
+    """Links between different components that meet in one of ``nodes`` (node, id).
+
+    Of two such documents at least one lies outside the node's largest
+    component, so comparing those outside it with all members misses no pair.
+    """
+    placed = nodes.join(found, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
+    largest = (
+        placed.groupBy("node", "component").agg(F.count("*").alias("size"))
+        .groupBy("node").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("components"))
+        .filter("components > 1")
     )
-    id_type = near.schema["low"].dataType.simpleString()
-    return dealt.groupBy("component", "outer_block", "inner_block").applyInPandas(links_between, f"low {id_type}, high {id_type}")
+    mixed = stored(placed.join(largest, "node").select(F.col("node").alias("group"), "id", (F.col("component") != F.col("largest")).alias("outer")), "near-copies/mixed")
+    return _links_in_groups(mixed.filter("outer").union(mixed.withColumn("outer", F.lit(False))), full)
 
 
 def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -314,13 +344,15 @@ def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     Each document is first compared with the smallest candidate below it.  Of
     all other candidate pairs, only those that join two of the components so
-    found need a comparison.  Documents just outside a large component are
-    compared with all its members in the end.
+    found need a comparison.  In the end, documents just outside a large
+    component are compared with all its members, and those apart in a node that
+    stayed large with each other.
     """
-    compared = _compared(candidate_pairs(sets.select("id", "tokens")), sets, "brief", _equal_tokens)
+    pairs, nodes = candidate_pairs(sets.select("id", "tokens"))
+    compared = _compared(pairs, sets, "brief", _equal_tokens)
     near = stored(compared.filter(F.col("equal") >= LEAST_EQUAL_OUTSIDE), "near-copies/near")
     likely = near.filter(F.col("equal") >= LEAST_EQUAL_TOKENS).select("low", "high")
-    ids = near.select(F.col("low").alias("id")).distinct().union(near.select("high").distinct())
+    ids = near.select(F.col("low").alias("id")).distinct().union(near.select("high").distinct()).union(nodes.select("id").distinct())
     full = stored(_full_sets(docs, ids), "near-copies/sets")
 
     def links_of(pairs: DataFrame) -> DataFrame:
@@ -335,7 +367,7 @@ def linked_components(docs: DataFrame, sets: DataFrame) -> DataFrame:
     rest = apart.filter(F.col("equal") >= LEAST_EQUAL_TOKENS).join(first, ["low", "high"], "left_anti")
     links = links.union(links_of(rest))
     found = connected_components(links)
-    return connected_components(links.union(_around_large(apart, found, full)))
+    return connected_components(links.union(_around_large(apart, found, full)).union(_within_nodes(nodes, found, full)))
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
