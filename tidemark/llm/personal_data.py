@@ -3,9 +3,10 @@
 Addresses, numbers and the like are found by their form.  Other words can reveal
 the same person: a name that stands beside one phone number wherever it occurs
 says as much as the number.  Co-occurrence over the whole collection measures
-this.  For each term near such data it compares how often the term stands there
-with how often it occurs at all.  Terms whose disclosure, in bits, passes a
-threshold are reported beside the data and can be generalised with it.
+this.  For each term near such data it compares how often the term stands near
+one address or number with how often both occur at all.  Terms whose disclosure,
+in bits, passes a threshold are reported beside the data and can be generalised
+with it.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def direct_spans(text: Column) -> Column:
 
 
 def _terms_near(text: Column, spans: Column) -> Column:
-    """Spans of the terms near each span."""
+    """Spans of the terms near each span, with its value as ``entity``."""
     def inside(begin: Column, size: Column) -> Column:
         found = find_spans(F.substring(text, (begin + 1).cast("int"), size.cast("int")), "term", TERM)
         return F.transform(
@@ -65,26 +66,30 @@ def _terms_near(text: Column, spans: Column) -> Column:
 
     def beside(s: Column) -> Column:
         begin = F.greatest(F.lit(0).cast("long"), s["start"] - NEAR)
-        return F.concat(inside(begin, s["start"] - begin), inside(s["end"], F.lit(NEAR).cast("long")))
+        terms = F.concat(inside(begin, s["start"] - begin), inside(s["end"], F.lit(NEAR).cast("long")))
+        return F.transform(terms, lambda t: t.withField("entity", s["value"]))
 
     return F.array_distinct(F.flatten(F.transform(spans, beside)))
 
 
-def revealing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
+def revealing_terms(near: DataFrame, entities: DataFrame, texts: DataFrame) -> DataFrame:
     """Terms whose disclosure passes the thresholds: value, bits.
 
-    ``near`` has the terms near personal data (row, value), ``texts`` all texts
-    (text).  Disclosure is the pointwise mutual information of the term and of
-    standing near personal data: log2 of P(near | term) / P(near).
+    ``near`` has the terms near personal data with that data (row, value,
+    entity), ``entities`` all such data (row, entity), and ``texts`` all texts
+    (text).  Disclosure is the largest pointwise mutual information of the term
+    and one entity: log2 of P(term near entity) / (P(term) * P(entity)).
     """
-    beside = near.select("row", "value").distinct().groupBy("value").agg(F.count("*").alias("beside"))
+    beside = near.select("row", "value").distinct().groupBy("value").agg(F.count("*").alias("beside")).filter(F.col("beside") >= LEAST_TEXTS)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     held = texts.select(F.explode(words).alias("value")).groupBy("value").agg(F.count("*").alias("held"))
-    with_data, every = near.agg(F.count_distinct("row")).first()[0], texts.count()
+    together = near.select("row", "value", "entity").distinct().groupBy("value", "entity").agg(F.count("*").alias("together"))
+    known = entities.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("known"))
+    closest = together.join(known, "entity").groupBy("value").agg(F.max(F.col("together") / F.col("known")).alias("closest"))
     share = F.least(F.lit(1.0), F.col("beside") / F.col("held"))
     return (
-        beside.filter(F.col("beside") >= LEAST_TEXTS).join(held, "value")
-        .select("value", share.alias("share"), F.log2(share * every / max(with_data, 1)).alias("bits"))
+        beside.join(held, "value").join(closest, "value")
+        .select("value", share.alias("share"), F.log2(F.col("closest") * texts.count() / F.col("held")).alias("bits"))
         .filter((F.col("share") >= LEAST_SHARE) & (F.col("bits") >= LEAST_BITS)).select("value", "bits")
     )
 
@@ -97,11 +102,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     located = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text"), direct_spans(text).alias("direct"))
-    terms = F.when(F.size("direct") > 0, _terms_near(F.col("text"), F.col("direct"))).otherwise(F.array().cast(SPAN))
+    terms = F.when(F.size("direct") > 0, _terms_near(F.col("text"), F.col("direct"))).otherwise(F.array())
     found = stored(located.select("doc_id", "row", "direct", terms.alias("near")), "personal-data/spans")
     near = found.filter(F.size("near") > 0).select("row", F.inline("near"))
+    entities = found.select("row", F.explode("direct.value").alias("entity"))
     revealing = (
-        near.join(revealing_terms(near, docs.select(text.alias("text"))), "value")
+        near.join(revealing_terms(near, entities, docs.select(text.alias("text"))), "value")
         .groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end", "kind", "value"))).alias("terms"))
         .select("row", F.transform("terms", lambda s: F.struct(s["kind"], s["start"], s["end"], s["value"])).alias("revealing"))
     )
