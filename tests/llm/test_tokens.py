@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from tidemark.llm.mixing import mix, token_count
 from tidemark.llm.nearest import largest_products
 from tidemark.llm.packing import best_two_fit, pack_documents, training_sequences
+from tidemark.llm.tokens import Encoder, share_vocabulary
 
 
 def ids_of(text):
@@ -37,6 +38,13 @@ def test_pieces_and_places(spark):
     assert pack_documents(no_documents(spark)).count() == 0
 
 
+def test_added_tokens_keep_their_id(spark):
+    end = "<|endoftext|>"
+    encoder = Encoder(*share_vocabulary(spark).value)
+    for text in (end, f"in{end}side a word", f"between {end} spaces", f"{end}{end}  \n{end} ", "<|endoftext |> plain", ""):
+        assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == ids_of(text)[:-1]
+
+
 def test_sequences_are_nearly_full():
     rng = np.random.default_rng(1)
     lengths = rng.integers(1, 1025, 5000)
