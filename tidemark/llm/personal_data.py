@@ -5,8 +5,8 @@ the same person: a name that stands beside one phone number wherever it occurs
 says as much as the number.  Co-occurrence over the whole collection measures
 this.  For each term near such data it compares how often the term stands near
 one address or number with how often both occur at all.  Terms whose disclosure,
-in bits, passes a threshold are reported beside the data and can be generalised
-with it.
+in bits, passes a threshold are reported wherever they occur, also in texts
+without such data, and can be generalised with it.
 """
 
 from __future__ import annotations
@@ -72,6 +72,16 @@ def _terms_near(text: Column, spans: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(spans, beside)))
 
 
+def _words(text: Column) -> Column:
+    """The different terms of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
+
+def _outside(spans: Column, others: Column) -> Column:
+    """``spans`` that overlap none of ``others``."""
+    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+
+
 def revealing_terms(near: DataFrame, entities: DataFrame, texts: DataFrame) -> DataFrame:
     """Terms whose disclosure passes the thresholds: value, bits.
 
@@ -81,8 +91,7 @@ def revealing_terms(near: DataFrame, entities: DataFrame, texts: DataFrame) -> D
     and one entity: log2 of P(term near entity) / (P(term) * P(entity)).
     """
     beside = near.select("row", "value").distinct().groupBy("value").agg(F.count("*").alias("beside")).filter(F.col("beside") >= LEAST_TEXTS)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    held = texts.select(F.explode(words).alias("value")).groupBy("value").agg(F.count("*").alias("held"))
+    held = texts.select(F.explode(_words(F.col("text"))).alias("value")).groupBy("value").agg(F.count("*").alias("held"))
     together = near.select("row", "value", "entity").distinct().groupBy("value", "entity").agg(F.count("*").alias("together"))
     known = entities.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("known"))
     closest = together.join(known, "entity").groupBy("value").agg(F.max(F.col("together") / F.col("known")).alias("closest"))
@@ -97,21 +106,26 @@ def revealing_terms(near: DataFrame, entities: DataFrame, texts: DataFrame) -> D
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, direct (spans by form) and revealing (spans of terms that disclose it).
 
-    A null text counts as empty and has no spans.  Rows that repeat an id are
-    searched each on their own.  An empty table gives no rows.
+    Revealing terms are reported at each place outside the direct spans.  A null
+    text counts as empty and has no spans.  Rows that repeat an id are searched
+    each on their own.  An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     located = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text"), direct_spans(text).alias("direct"))
-    terms = F.when(F.size("direct") > 0, _terms_near(F.col("text"), F.col("direct"))).otherwise(F.array())
-    found = stored(located.select("doc_id", "row", "direct", terms.alias("near")), "personal-data/spans")
+    terms = F.when(F.size("direct") > 0, _outside(_terms_near(F.col("text"), F.col("direct")), F.col("direct"))).otherwise(F.array())
+    found = stored(located.select("doc_id", "row", "text", "direct", terms.alias("near")), "personal-data/spans")
     near = found.filter(F.size("near") > 0).select("row", F.inline("near"))
     entities = found.select("row", F.explode("direct.value").alias("entity"))
-    revealing = (
-        near.join(revealing_terms(near, entities, docs.select(text.alias("text"))), "value")
-        .groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end", "kind", "value"))).alias("terms"))
-        .select("row", F.transform("terms", lambda s: F.struct(s["kind"], s["start"], s["end"], s["value"])).alias("revealing"))
+    revealing = stored(revealing_terms(near, entities, found.select("text")).select("value"), "personal-data/terms")
+    held = (
+        found.select("row", F.explode(_words(F.col("text"))).alias("value")).join(revealing, "value")
+        .groupBy("row").agg(F.collect_list("value").alias("held"))
+    )
+    spans = find_spans(F.col("text"), "term", TERM, lambda value: F.array_contains("held", F.lower(value)))
+    lowered = F.transform(_outside(spans, F.col("direct")), lambda s: s.withField("value", F.lower(s["value"])))
+    return found.select("doc_id", "row", "text", "direct").join(held, "row", "left").select(
+        "doc_id", "direct", F.when(F.col("held").isNotNull(), lowered).otherwise(F.array().cast(SPAN)).alias("revealing")
     )
-    return found.join(revealing, "row", "left").select("doc_id", "direct", F.coalesce("revealing", F.array().cast(SPAN)).alias("revealing"))
 
 
 def sanitised(docs: DataFrame) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<kind: string, start: long, end: long, value: string>>"
 
 
-def find_spans(text: Column, kind: str, pattern: str) -> Column:
+def find_spans(text: Column, kind: str, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
     """All matches, leftmost first and without overlap, with code-point positions (end exclusive).
 
     The positions follow from the lengths of the matches and of the text between them.
+    With ``wanted``, only matches whose value it accepts are kept.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
@@ -21,7 +24,10 @@ def find_spans(text: Column, kind: str, pattern: str) -> Column:
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        spans = F.concat(done["spans"], F.array(span))
+        if wanted is not None:
+            spans = F.when(wanted(pair["value"]), spans).otherwise(done["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
     start = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans"))
