@@ -26,8 +26,9 @@ from tidemark.sources.tables import broadcast_if_small, read_table
 WORDS = 4
 SEED = 42
 RADIUS = 4
-# Fingerprints that agree on the compared blocks, if they were spread evenly: more blocks must agree in a larger table.
-USUAL_GROUP = 16
+# Blocks that must agree: two, and more in tables so large that evenly spread fingerprints would form larger groups.
+LEAST_BLOCKS, MOST_BLOCKS = 2, 4
+USUAL_GROUP = 256
 LARGE_GROUP = 1 << 13  # larger groups are cut into parts, and each two parts compared in a task of their own
 SLICE = 1 << 17  # fingerprints compared at a time
 FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -172,7 +173,9 @@ def print_links(prints: DataFrame, usual_group: int = USUAL_GROUP, large_group:
     gives a group; e follows from the number of fingerprints.
     """
     count = prints.count()
-    equal = next(e for e in range(1, 64) if e == 4 or count <= usual_group << (64 * e // (RADIUS + e)))
+    equal = LEAST_BLOCKS
+    while equal < MOST_BLOCKS and count > usual_group << (64 * equal // (RADIUS + equal)):
+        equal += 1
     edges = np.linspace(0, 64, RADIUS + equal + 1).astype(int).tolist()
     blocks = [((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:], strict=False)]
     masks = [int(np.array(sum(chosen), np.uint64).view(np.int64)) for chosen in combinations(blocks, equal)]
