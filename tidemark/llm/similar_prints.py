@@ -31,6 +31,7 @@ LEAST_BLOCKS, MOST_BLOCKS = 2, 4
 USUAL_GROUP = 256
 LARGE_GROUP = 1 << 13  # larger groups are cut into parts, and each two parts compared in a task of their own
 SLICE = 1 << 17  # fingerprints compared at a time
+TEXT_BYTES = 1 << 20  # whose shingles are hashed at a time
 FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 PLANES_AT_A_TIME = 8
 
@@ -69,7 +70,7 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_slices(batches):
+        for ids, texts in text_slices(batches, TEXT_BYTES):
             yield pa.RecordBatch.from_arrays([ids, pa.array(fingerprints(texts).view(np.int64))], ["doc_id", "print"])
 
     return docs.select("doc_id", "text").mapInArrow(digest, f"doc_id {id_type}, print long")
