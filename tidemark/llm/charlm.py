@@ -30,6 +30,7 @@ START, END = "\x02", "\x03"
 DISCOUNT = 0.75
 ALPHABET = 1 << 12
 MEMO_WORDS = 400_000
+COUNTED_WORDS = 20_000  # whose letter sequences are held at a time
 # First code point of each Unicode script range, in order.
 SCRIPTS = [
     (0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"), (0x0590, "Hebrew"),
@@ -113,33 +114,34 @@ def _count_tokens(counts: dict[int, Counter], shape: Shape) -> Iterator[pd.DataF
     one letter shorter; their number gives the continuation counts.
     """
     cells = 1 << shape.bits
-    for cls, tokens in counts.items():
-        words = [letters_of(t) for t in tokens]
-        times = np.fromiter(tokens.values(), np.float64, len(words))
-        scripts = np.bincount(scripts_of(words) + 1, times)[1:]
-        yield pd.DataFrame(
-            {"level": -1, "cell": np.arange(len(scripts)), "context": 0, "shorter": 0, "cls": cls, "n": scripts.astype(np.int64)}
-        )
-        found = _Sequences(words, shape)
-        top, context = found.longest()
-        sums = np.bincount(top, np.repeat(times, found.lengths), cells)
-        contexts = np.zeros(cells, np.int64)
-        contexts[top] = context
+    for cls, counted in counts.items():
+        tokens = list(counted)
+        scripts = np.zeros(len(SCRIPTS), np.int64)
+        sums, contexts = np.zeros(cells), np.zeros(cells, np.int64)
+        # By order, the context of the sequence in each cell (-1: none seen), and the sequence one letter shorter.
+        shared = {order: np.full((2, cells), -1) for order in range(shape.order - 1, 0, -1)}
+        for low in range(0, len(tokens), COUNTED_WORDS):
+            part = tokens[low : low + COUNTED_WORDS]
+            words = [letters_of(t) for t in part]
+            times = np.fromiter(map(counted.__getitem__, part), np.float64, len(part))
+            scripts += np.bincount(scripts_of(words) + 1, times, len(SCRIPTS) + 1)[1:].astype(np.int64)
+            found = _Sequences(words, shape)
+            top, context = found.longest()
+            sums += np.bincount(top, np.repeat(times, found.lengths), cells)
+            contexts[top] = context
+            for order, table in shared.items():
+                at = found.at[found.reach >= order]
+                table[:, found.cells(order, at)] = found.cells(order - 1, at - 1), found.cells(order - 1, at)
+        yield pd.DataFrame({"level": -1, "cell": np.arange(len(scripts)), "context": 0, "shorter": 0, "cls": cls, "n": scripts})
         seen = np.flatnonzero(sums)
         yield pd.DataFrame(
             {"level": 0, "cell": seen, "context": contexts[seen], "shorter": 0, "cls": cls, "n": sums[seen].astype(np.int64)}
         )
-        for order in range(shape.order - 1, 0, -1):
-            at = found.at[found.reach >= order]
-            own = found.cells(order, at)
-            last = np.full(cells, -1)
-            last[own] = at
-            seen = np.flatnonzero(last >= 0)
-            at = last[seen]
-            yield pd.DataFrame({
-                "level": order, "cell": seen, "context": found.cells(order - 1, at - 1),
-                "shorter": found.cells(order - 1, at), "cls": -1, "n": 1,
-            })
+        for order, (context, shorter) in shared.items():
+            seen = np.flatnonzero(context >= 0)
+            yield pd.DataFrame(
+                {"level": order, "cell": seen, "context": context[seen], "shorter": shorter[seen], "cls": -1, "n": 1}
+            )
 
 
 @dataclass

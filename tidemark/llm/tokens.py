@@ -1,10 +1,7 @@
 """Token ids of whole texts under a stored byte-level BPE vocabulary.
 
-Byte-level BPE never merges across the space before a word, so the ids of a
-text are those of its words in turn.  Each Python worker encodes a word once and
-then looks it up, which is several times as fast as encoding whole texts.  Tokens
-added to the vocabulary as whole strings, such as ``<|endoftext|>``, part a text
-before all else, and each has its one id.
+Tokens added to the vocabulary as whole strings, such as ``<|endoftext|>``, part
+a text before all else, and each has its one id.
 """
 
 from __future__ import annotations
@@ -20,7 +17,6 @@ from pyspark.sql import SparkSession
 
 # How the vocabulary was trained to split a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_WORDS = 700_000
 
 _encoders: dict[int, Encoder] = {}
 
@@ -50,7 +46,6 @@ class Encoder:
         self.encoding = tiktoken.Encoding(
             "stored", pat_str=SPLIT, mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs}, special_tokens={}
         )
-        self.known: dict[str, bytes] = {}  # ids of a word with a space before it
         self.added = {token: number.to_bytes(4, "little") for token, number in added}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.parts = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
@@ -61,19 +56,7 @@ class Encoder:
         return b"".join(self.added.get(part) or self._encode_plain(part) for part in self.parts.split(text))
 
     def _encode_plain(self, text: str) -> bytes:
-        words = text.split(" ")
-        first = self.encoding.encode_to_numpy(words.pop(0)).tobytes()
-        found = list(map(self.known.get, words))
-        if None in found:
-            if len(self.known) + len(words) > MEMO_WORDS:
-                self.known.clear()
-            for word in set(words).difference(self.known):
-                if not word or word[0].isspace():
-                    # A run of white space is split as a whole, not at each space.
-                    return self.encoding.encode_to_numpy(text).tobytes()
-                self.known[word] = self.encoding.encode_to_numpy(" " + word).tobytes()
-            found = list(map(self.known.__getitem__, words))
-        return first + b"".join(found)
+        return self.encoding.encode_to_numpy(text).tobytes()
 
 
 def worker_encoder(vocabulary: Broadcast) -> Encoder:
