@@ -30,6 +30,11 @@ def strip_line(line: Column | str) -> Column:
     return F.btrim(_col(line), F.lit(_EDGE_WHITESPACE))
 
 
+def strip_line_end(line: Column | str) -> Column:
+    """Remove trailing whitespace; the indentation is kept."""
+    return F.rtrim(_col(line), F.lit(_EDGE_WHITESPACE))
+
+
 def tokenize(stripped: Column | str, count: int = 5) -> Column:
     """The first ``count`` whitespace-separated tokens of a stripped line.
 
@@ -131,3 +136,9 @@ def split_target(target: Column) -> tuple[Column, Column]:
         F.when(target.isNotNull(), page),
         F.when(target.isNotNull(), param),
     )
+
+
+def app_page(stripped: Column | str) -> Column:
+    """The page of an application line: its fourth token without the final ':'; NULL when it has none."""
+    token = token_at(stripped, 3)
+    return F.when(token.endswith(":"), F.regexp_replace(token, ":$", ""))

@@ -17,29 +17,30 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.payloads import json_payload, utf8_text
+from .functions.payloads import bad_record_reason, json_payload, utf8_text
 from .functions.text import (
     DEFAULT_ACCEPTED_LEVELS,
     extract_level,
     level_accepted,
+    mentions_any,
     request_target,
     split_target,
     strip_line,
 )
 from .functions.timestamps import minute_label
-from .operators import layouts, render
+from .operators import assemble, layouts, render
 from .operators.filters import exclude_keywords
 from .operators.positions import positions_within
 from .operators.consumers import resume_positions
-from .plans import ingest, publish, requests, sampling
+from .plans import consuming, ingest, publish, requests, sampling
 from .plans import report as rp
 from .sources import broker, logs
 from .sources.tables import broadcast_if_small, new_run_dir, read_table, spread, stream_table
-from .streaming import archive, counts, refresh
-from .streaming.sinks import VersionedTable
+from .streaming import archive, counts, refresh, totals
 
 # The reporting instant of the batch jobs (UTC).
 REPORT_AS_OF = "2026-12-05 00:10:30"
+MORNING_AS_OF = "2026-12-04 09:00:00"
 
 # Files a streaming job reads per micro-batch: a backlog is worked off in
 # bounded batches, each checkpointed, so a failure repeats one batch only.
@@ -66,15 +67,21 @@ def report(
     topics: Mapping[str, str] = broker.DEFAULT_STREAM_TOPICS,
     keywords: Iterable[str] = DEFAULT_ACCEPTED_LEVELS,
 ) -> DataFrame:
-    """Requests against failed responses at a chosen instant (UTC, now by default).
+    """Requests against failed responses at a chosen instant, now by default (UTC unless it names an offset).
 
     ``topics`` names the topic of each of the two streams.  Responses that
     mention one of ``keywords`` are no failures.
     """
-    if as_of is None:
-        as_of = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat(" ")
+    instant = _dt.datetime.now(_dt.timezone.utc) if as_of is None else _dt.datetime.fromisoformat(as_of)
+    if instant.tzinfo:
+        instant = instant.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     events = broker.stream_events(read_table(spark, tables_dir, "broker_records"), topics)
-    return rp.build_report(rp.keep_events(events, as_of, keywords=keywords), as_of, preset)
+    return rp.build_report(rp.keep_events(events, instant, keywords=keywords), instant, preset)
+
+
+def traffic_report_as_of_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default report as someone saw it who asked on the morning of the last full day."""
+    return report(spark, tables_dir, as_of=MORNING_AS_OF)
 
 
 def traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,6 +167,11 @@ def report_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.reports_for_requests(events, report_requests, minutes=minutes)
 
 
+def page_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, the requests and the failed responses of the last thirty days, and the latest failure."""
+    return rp.page_failures(stamp_log_lines(spark, tables_dir), REPORT_AS_OF)
+
+
 # ---------------------------------------------------------------- broker records
 
 
@@ -178,11 +190,32 @@ def decode_broker_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot become text events, written to a quarantine table."""
-    bad = broker.quarantine_records(read_table(spark, tables_dir, "broker_records"))
-    out = f"{new_run_dir(spark, 'quarantine')}/bad_records"
-    bad.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("topic", "partition", "offset", "reason")
+    """Records that cannot become text events, quarantined beside the events that the others became."""
+    run_dir = new_run_dir(spark, "quarantine")
+    records = read_table(spark, tables_dir, "broker_records")
+    bad = broker.quarantine_records(records)
+    bad.write.parquet(f"{run_dir}/bad_records")
+    broker.decode_records(records.where(bad_record_reason("value").isNull())).write.parquet(f"{run_dir}/events")
+    return spark.read.schema(bad.schema).parquet(f"{run_dir}/bad_records")
+
+
+def build_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean event table of all topics, with the unusable records quarantined beside it."""
+    run_dir = new_run_dir(spark, "event_table")
+    records = read_table(spark, tables_dir, "broker_records")
+    broker.quarantine_records(records).write.parquet(f"{run_dir}/bad_records")
+    events = broker.event_table(records)
+    events.write.parquet(f"{run_dir}/events")
+    return spark.read.schema(events.schema).parquet(f"{run_dir}/events")
+
+
+def consume_unread_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record that each consumer group hasn't read yet; the groups' positions move on.
+
+    To go on from call to call, give ``plans.consuming.consume_unread`` a folder that stays.
+    """
+    commits = read_table(spark, tables_dir, "consumer_commits")
+    return consuming.consume_unread(commits, read_table(spark, tables_dir, "broker_records"), new_run_dir(spark, "consume"))
 
 
 def encode_json_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,6 +295,24 @@ def classify_app_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def assemble_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Application lines with the stack traces and other follow-up lines that belong to them."""
+    lines = _line_table(spark, tables_dir, "app_lines")
+    return assemble.assemble_events(lines, f"{new_run_dir(spark, 'assemble')}/ordered")
+
+
+def group_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed responses grouped by their text and stack trace, numbers ignored."""
+    failures = assemble_app_events(spark, tables_dir).where(~mentions_any("line", DEFAULT_ACCEPTED_LEVELS))
+    return assemble.failure_kinds(failures)
+
+
+def check_file_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log files whose listed size differs from the bytes that arrived in the line tables, and all others."""
+    lines = read_table(spark, tables_dir, "access_lines").unionByName(read_table(spark, tables_dir, "app_lines"))
+    return logs.file_arrival(read_table(spark, tables_dir, "log_files"), lines)
+
+
 def split_request_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page and parameter of each access line's requested target."""
     access = read_table(spark, tables_dir, "access_lines")
@@ -350,18 +401,26 @@ def publish_to_broker(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Without a Kafka connector the records land in an outbox table of the run.
     """
-    run_dir = new_run_dir(spark, "publish")
-    store = ingest.IngestStore(spark, f"{run_dir}/ingest")
-    outbox = f"{run_dir}/outbox"
-    result = publish.ingest_and_publish(
-        store,
+    return _publish(spark, tables_dir, new_run_dir(spark, "publish"))
+
+
+def _publish(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
+    return publish.ingest_and_publish(
+        ingest.IngestStore(spark, f"{run_dir}/ingest"),
         _line_table(spark, tables_dir, "access_lines"),
         _line_table(spark, tables_dir, "app_lines"),
         read_table(spark, tables_dir, "log_files"),
         read_table(spark, tables_dir, "ingest_marks"),
-        publish.OutboxSink(outbox),
+        publish.OutboxSink(f"{run_dir}/outbox"),
     )
-    return result
+
+
+def rebuild_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole log history published again in time order, every line with its own time."""
+    stamped = stamp_log_lines(spark, tables_dir).where("moment is not null")
+    outbox = publish.OutboxSink(f"{new_run_dir(spark, 'rebuild')}/outbox")
+    outbox.send(publish.broker_rows(stamped, publish.TOPIC_OF_STREAM))
+    return outbox.records(spark).select("topic", "partition", "offset", "timestamp", "value")
 
 
 # ---------------------------------------------------------------- exports
@@ -390,40 +449,40 @@ def _kept_record_stream(spark: SparkSession, tables_dir: str, as_of: str | None
 
 
 def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live per-minute counts of both topics, kept as an in-memory table."""
-    run_dir = new_run_dir(spark, "stream_minute_counts")
-    name = counts.memory_table_name("minute_counts")
-    query = counts.start_live_table(
-        counts.window_counts(_kept_record_stream(spark, tables_dir)), name, f"{run_dir}/checkpoint", available_now=True
-    )
-    counts.run_to_end(query)
-    return counts.read_live_table(spark, name)
+    """Live per-minute counts of both topics, each update writing only the minutes it changes."""
+    return _followed_minutes(spark, tables_dir, "stream_minute_counts", starts=1)
 
 
 def resume_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Durable per-minute counts: the query is started, stopped and started again
-    from its checkpoint; the versioned table counts every record once."""
-    run_dir = new_run_dir(spark, "resume_minute_counts")
-    table = VersionedTable(f"{run_dir}/table")
-    for _ in range(2):
-        query = counts.start_versioned_table(
-            counts.window_counts(_kept_record_stream(spark, tables_dir)), table, f"{run_dir}/checkpoint",
-            available_now=True,
-        )
-        counts.run_to_end(query)
-    return table.read(spark, counts.WINDOW_SCHEMA).select(*counts.WINDOW_COLUMNS)
+    """The live minute counts, stopped and started again: every record counts once."""
+    return _followed_minutes(spark, tables_dir, "resume_minute_counts", starts=2)
+
+
+def _followed_minutes(spark: SparkSession, tables_dir: str, job: str, starts: int) -> DataFrame:
+    table = totals.TotalsTable(new_run_dir(spark, job), counts.WINDOW_SCHEMA, counts.WINDOW_COLUMNS[:-1])
+    for _ in range(starts):
+        counts.run_to_end(table.follow(_kept_record_stream(spark, tables_dir), counts.window_counts))
+    return table.read(spark)
 
 
 def stream_aligned_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both topics in one live table: requests and failed responses per minute."""
-    run_dir = new_run_dir(spark, "stream_aligned_counts")
-    name = counts.memory_table_name("aligned_counts")
-    query = counts.start_live_table(
-        counts.aligned_window_counts(_kept_record_stream(spark, tables_dir)), name, f"{run_dir}/checkpoint",
-        available_now=True,
-    )
-    counts.run_to_end(query)
-    return spark.table(name).select("range_end", "requests", "responses")
+    schema = "range_end timestamp, requests long, responses long"
+    table = totals.TotalsTable(new_run_dir(spark, "stream_aligned_counts"), schema, ["range_end"])
+    counts.run_to_end(table.follow(_kept_record_stream(spark, tables_dir), counts.aligned_window_counts))
+    return table.read(spark)
+
+
+def maintain_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute, hour and day totals of requests and failed responses, from new records alone.
+
+    The four report ranges are answered from the totals beside them.
+    """
+    run_dir = new_run_dir(spark, "traffic_totals")
+    table = totals.traffic_totals_table(f"{run_dir}/totals")
+    counts.run_to_end(table.follow(_kept_record_stream(spark, tables_dir), totals.traffic_totals))
+    totals.reports_from_totals(table.read(spark), REPORT_AS_OF).write.parquet(f"{run_dir}/reports")
+    return table.read(spark).drop("newest")
 
 
 def stream_watermarked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,11 +511,22 @@ def archive_decoded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_refresh_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default report kept current from the stream, one whole version per refresh."""
-    run_dir = new_run_dir(spark, "stream_refresh_report")
-    table = VersionedTable(f"{run_dir}/report")
-    query = refresh.start_refresh(
-        _kept_record_stream(spark, tables_dir, as_of=None), table, f"{run_dir}/checkpoint", as_of=REPORT_AS_OF,
-        available_now=True,
-    )
-    counts.run_to_end(query)
-    return table.read(spark, refresh.REPORT_SCHEMA).select("range_end", "requests", "responses")
+    live = refresh.LiveReports(spark, new_run_dir(spark, "stream_refresh_report"), [rp.DEFAULT_PRESET], as_of=REPORT_AS_OF)
+    live.start(_kept_record_stream(spark, tables_dir, as_of=None))
+    live.stop()
+    return live.read().drop("preset")
+
+
+def logs_to_live_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New log lines sent to the topics, and all four report ranges kept current from there.
+
+    The job stops once every record is counted.  ``refresh.LiveReports`` with
+    ``as_of=None`` runs until it is stopped.
+    """
+    run_dir = new_run_dir(spark, "live_reports")
+    _publish(spark, tables_dir, run_dir)
+    sent = broker.stream_events(publish.OutboxSink(f"{run_dir}/outbox").stream(spark), broker.DEFAULT_STREAM_TOPICS)
+    live = refresh.LiveReports(spark, f"{run_dir}/live", as_of=REPORT_AS_OF)
+    live.start(counts.kept_stream(sent, None))
+    live.stop()
+    return live.read()

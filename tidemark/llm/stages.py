@@ -32,7 +32,7 @@ def one_space(text: bytes) -> bytes:
     return text
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[tuple[pa.Array, list[bytes]]]:
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = 1_000_000) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """(first column, second column as UTF-8 bytes, null as empty), at most about ``size`` bytes at a time."""
     for batch in batches:
         texts = batch.column(1).cast(pa.large_binary())

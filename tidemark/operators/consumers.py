@@ -32,6 +32,18 @@ def resume_positions(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def start_offsets(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Where each group starts in every partition of the topics it committed: (group_id, topic, partition, start)."""
+    positions = resume_positions(commits, records).select("group_id", "topic", "partition", "position")
+    partitions = records.select("topic", "partition").distinct()
+    return (
+        commits.select("group_id", "topic").distinct()
+        .join(partitions, "topic")
+        .join(positions, ["group_id", "topic", "partition"], "left")
+        .select("group_id", "topic", "partition", F.coalesce("position", F.lit(0)).cast("long").alias("start"))
+    )
+
+
 def topic_list(topics: str | Sequence[str]) -> list[str]:
     """Topics given as a list or as one comma-separated string, blanks dropped."""
     if isinstance(topics, str):

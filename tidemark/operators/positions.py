@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import broadcast_if_small
+
 # Consecutive order values ranked together in one window partition.
 DEFAULT_BLOCK = 1 << 20
 
@@ -74,3 +76,22 @@ def positions_within(
     return pieces.select(
         *cols, F.explode(F.sequence(F.col("_first") + F.col("_k"), F.col("_first") + last)).alias(name)
     )
+
+
+def numbered_in_order(rows: DataFrame, key: str, order: Sequence[str], folder: str, name: str = "position") -> DataFrame:
+    """``rows`` with a 0-based ``name``: the row's position among those of its ``key`` in ``order``.
+
+    The rows are sorted in ranges over the cluster and written to ``folder``, so
+    no key is sorted in one task.  A range's first position is the number of rows
+    of its key in all ranges before, from one count per range and key.
+    """
+    sorted_rows = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    sorted_rows.select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_row")).write.parquet(folder)
+    schema = rows.select("*", F.lit(0).alias("_range"), F.lit(0).cast("long").alias("_row")).schema
+    written = rows.sparkSession.read.schema(schema).parquet(folder)
+    ranges = written.groupBy(key, "_range").agg(F.count("*").alias("_size"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select(key, "_range", "_first", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    return written.join(broadcast_if_small(starts), [key, "_range"]).select(
+        *rows.columns, (F.col("_start") + F.col("_row") - F.col("_first")).alias(name)
+    )

@@ -1,0 +1,16 @@
+WITH latest AS (
+  SELECT group_id, topic, partition, arg_max("offset", (committed_at, "offset")) AS start
+  FROM consumer_commits
+  GROUP BY 1, 2, 3
+),
+pairs AS (
+  SELECT DISTINCT group_id, topic FROM consumer_commits
+)
+SELECT p.group_id, r.topic, r.partition, r."offset",
+       list_last(string_split(r.topic, '-')) AS stream,
+       CASE WHEN r.topic = 'legacy-requests' THEN make_timestamp(epoch_us(r."timestamp") // 1000) ELSE r."timestamp" END AS moment,
+       CASE WHEN try(decode(r.value)) IS NOT NULL THEN decode(r.value) ELSE '?' END AS value
+FROM broker_records r
+JOIN pairs p ON p.topic = r.topic
+LEFT JOIN latest l ON l.group_id = p.group_id AND l.topic = r.topic AND l.partition = r.partition
+WHERE r."offset" >= coalesce(l.start, 0)

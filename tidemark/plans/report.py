@@ -21,7 +21,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import DEFAULT_ACCEPTED_LEVELS, level_accepted, strip_line, token_at
+from ..functions.text import (
+    DEFAULT_ACCEPTED_LEVELS,
+    app_page,
+    level_accepted,
+    request_target,
+    split_target,
+    strip_line,
+    token_at,
+)
 from ..functions.timestamps import STEP_US, as_utc_literal, ceil_to, floor_to, to_micros
 from ..operators.filters import RETENTION, exclude_keywords, keyword_match, retention_filter
 from ..operators.series import (
@@ -218,3 +226,22 @@ def report_from_minute_counts(
     )
     filled = fill_gaps(counts, step, series, start_at=as_of_dt - lookback)
     return filled.orderBy("range_end")
+
+
+def page_failures(stamped: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
+    """Requests and failed responses per page, from stamped lines (stream, moment, line).
+
+    Only lines within the retention count.  One row per page found in either
+    stream, and one for lines without a page.
+    """
+    kept = keep_events(stamped.withColumnRenamed("line", "text"), as_of)
+    failure = F.col("stream") == "responses"
+    requested, _ = split_target(request_target("text"))
+    return (
+        kept.select(F.when(failure, app_page("text")).otherwise(requested).alias("page"), failure.alias("failure"), "moment")
+        .groupBy("page")
+        .agg(
+            F.count_if(~F.col("failure")).alias("requests"), F.count_if("failure").alias("failures"),
+            F.max(F.when(F.col("failure"), F.col("moment"))).alias("last_failure"),
+        )
+    )

@@ -6,12 +6,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ..operators.consumers import next_commits, sample_unread
-from ..streaming.sinks import VersionedTable
-
-COMMIT_COLUMNS = ["group_id", "topic", "partition", "offset", "committed_at"]
+from ..operators.consumers import sample_unread
+from .consuming import GroupPositions
 
 
 def show_next(
@@ -24,19 +21,10 @@ def show_next(
     positions, so after a failure the same records are shown again.
     """
     spark = commits.sparkSession
-    given = commits.select(*COMMIT_COLUMNS)
-    table = VersionedTable(f"{folder.rstrip('/')}/positions")
-    earlier = table.read(spark, given.schema)
-    known = given.unionByName(earlier)
+    positions = GroupPositions(spark, commits, folder)
     sample_path = f"{folder.rstrip('/')}/shown/{uuid.uuid4().hex}"
-    sample = sample_unread(known, records, n=n, topics=topics)
+    sample = sample_unread(positions.known(), records, n=n, topics=topics)
     sample.write.parquet(sample_path)
     shown = spark.read.schema(sample.schema).parquet(sample_path)
-    # Never before a commit already there, whatever the clocks say: the latest commit decides a position.
-    now = F.greatest(F.current_timestamp().cast(given.schema["committed_at"].dataType), known.agg(F.max("committed_at")).scalar())
-    moved = next_commits(shown, now).select(*[F.col(f.name).cast(f.dataType) for f in given.schema])
-    latest = earlier.unionByName(moved).groupBy("group_id", "topic", "partition").agg(
-        F.max(F.struct("committed_at", "offset")).alias("last")
-    )
-    table.write(latest.select("group_id", "topic", "partition", "last.offset", "last.committed_at"), table.next_version(spark))
+    positions.move_past(shown)
     return shown

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.payloads import bad_record_reason, raw_text, utf8_text
-from ..functions.text import stream_label
+from ..functions.text import app_page, extract_level, request_target, split_target, stream_label, strip_line
 from ..functions.timestamps import record_moment
 
 # Topics whose producer wrote epoch microseconds into the millisecond
@@ -42,12 +42,14 @@ def _moment_for(topics: Iterable[str] | None, microsecond_topics: Iterable[str])
 def decode_records(
     records: DataFrame,
     microsecond_topics: Iterable[str] = MICROSECOND_TOPICS,
+    extra: Iterable[str] = (),
 ) -> DataFrame:
     """One event per record: topic, partition, offset, stream, moment, value.
 
     ``stream`` is the topic's text after its last hyphen, ``moment`` the record
     time in each topic's unit and ``value`` the UTF-8 text with invalid
-    sequences replaced by U+FFFD.  Nothing is filtered or de-duplicated.
+    sequences replaced by U+FFFD.  Columns named in ``extra`` are carried along.
+    Nothing is filtered or de-duplicated.
     """
     return records.select(
         "topic",
@@ -56,6 +58,40 @@ def decode_records(
         stream_label("topic").alias("stream"),
         _moment_for(None, microsecond_topics).alias("moment"),
         utf8_text("value").alias("value"),
+        *extra,
+    )
+
+
+def event_table(records: DataFrame, microsecond_topics: Iterable[str] = MICROSECOND_TOPICS) -> DataFrame:
+    """Usable records of all topics as clean events, re-sent copies dropped.
+
+    Copies share topic, key, value and time; the one with the smallest partition
+    and offset stays.  Where the value is a JSON object with a text ``line``,
+    that is the event's line.  ``host`` is the record's key, or the JSON object's
+    ``host``.  ``level`` is that of response lines.
+    """
+    usable = records.where(bad_record_reason("value").isNull())
+    first = usable.groupBy("topic", "key", "value", "timestamp").agg(F.min(F.struct("partition", "offset")).alias("place"))
+    decoded = decode_records(first.select("topic", "place.*", "timestamp", "value", "key"), microsecond_topics, extra=["key"])
+    # Only a text that starts like an object is parsed.
+    parsed = F.when(F.ltrim("value").startswith("{"), F.try_parse_json("value"))
+
+    def text_field(name: str) -> Column:
+        field = F.try_variant_get("_json", f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get("_json", f"$.{name}", "string"))
+
+    lines = decoded.withColumn("_json", parsed).select(
+        "topic", "partition", "offset", "stream", "moment",
+        F.coalesce(utf8_text("key"), text_field("host")).alias("host"),
+        strip_line(F.coalesce(text_field("line"), "value")).alias("line"),
+    )
+    responses = F.col("stream") == "responses"
+    page, _ = split_target(request_target("line"))
+    return lines.select(
+        "topic", "partition", "offset", "stream", "moment", "host",
+        F.when(responses, extract_level("line", 2)).alias("level"),
+        F.when(responses, app_page("line")).otherwise(page).alias("page"),
+        "line",
     )
 
 

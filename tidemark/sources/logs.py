@@ -159,6 +159,28 @@ def select_rotated_files(log_files: DataFrame, marks: DataFrame, cap: int | None
     return ranked.select("log_dir", "file_name", F.col("rank").cast("int"))
 
 
+def file_arrival(log_files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per log file, its listed size against the bytes of its lines, each with a newline.
+
+    ``status`` is 'complete', 'missing' (bytes did not arrive), 'surplus' or
+    'unlisted'.  Files count whose names contain 'log'.
+    """
+    arrived = lines.where(F.col("file_name").contains("log")).groupBy("log_dir", "file_name").agg(
+        F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes"), F.lit(None).cast("long").alias("listed")
+    )
+    listed = log_files.where(F.col("file_name").contains("log")).select(
+        "log_dir", "file_name", F.lit(0).cast("long").alias("lines"), F.lit(0).cast("long").alias("bytes"), F.col("size_bytes").alias("listed")
+    )
+    files = arrived.unionByName(listed).groupBy("log_dir", "file_name").agg(
+        F.sum("lines").alias("lines"), F.sum("bytes").alias("arrived_bytes"), F.max("listed").alias("listed_bytes")
+    )
+    status = (
+        F.when(F.col("listed_bytes").isNull(), "unlisted")
+        .when(F.col("arrived_bytes") == F.col("listed_bytes"), "complete")
+        .when(F.col("arrived_bytes") < F.col("listed_bytes"), "missing")
+        .otherwise("surplus")
+    )
+    return files.withColumn("status", status)
 
 
 def with_layout_moment(lines: DataFrame, layouts: DataFrame) -> DataFrame:

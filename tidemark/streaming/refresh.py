@@ -1,25 +1,26 @@
-"""Keep the traffic report current from a live stream.
+"""Reports kept current from a live stream, also while no record arrives.
 
-The stream keeps per-(stream, minute) counts as state (complete mode); every
-refresh turns the whole minute table into the report and replaces the report
-table in one versioned write.  The minute table is bounded by the time span,
-so each refresh is a small batch job however much data has streamed in.
+One stream counts new records into a table of totals.  A second one is the
+clock: it replaces the report table at every interval from the totals, whether
+or not records came, so old hours leave the report in time.  The totals are
+bounded by the time span, so a refresh is a small job however much has streamed in.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.timestamps import minute_label
-from ..operators.filters import retention_filter
-from ..plans.report import DEFAULT_PRESET, report_from_minute_counts
+from ..plans.report import PRESETS
 from .sinks import VersionedTable
+from .totals import reports_from_totals, traffic_totals, traffic_totals_table
 
-REPORT_SCHEMA = "range_end timestamp, requests long, responses long"
+REPORTS_SCHEMA = "preset string, range_end timestamp, requests long, responses long"
 
 
 def minute_counts(kept: DataFrame) -> DataFrame:
@@ -29,32 +30,59 @@ def minute_counts(kept: DataFrame) -> DataFrame:
     )
 
 
-def start_refresh(
-    kept: DataFrame,
-    table: VersionedTable,
-    checkpoint: str,
-    preset_name: str = DEFAULT_PRESET,
-    as_of: str | _dt.datetime | None = None,
-    every: str = "60 seconds",
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Replace the report table every ``every`` with the report over all records so far.
-
-    ``as_of=None`` reports as of each refresh's wall-clock time.  Retention
-    follows that instant: a minute counts as long as its newest record is within
-    it, so ``kept`` should not be cut by time before.
+class LiveReports:
+    """Report tables below one folder that follow a stream until they are stopped.
+
+    ``as_of=None`` reports as of the time of each refresh.  Retention follows
+    that instant, so the stream should not be cut by time before.
     """
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        instant = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        retained = retention_filter(batch, instant, moment="newest")
-        table.write(report_from_minute_counts(retained, instant, preset_name), batch_id)
+    def __init__(
+        self, spark: SparkSession, folder: str, presets: Iterable[str] = tuple(PRESETS), as_of: str | _dt.datetime | None = None
+    ):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.presets = list(presets)
+        self.as_of = as_of
+        self.totals = traffic_totals_table(f"{self.folder}/totals")
+        self.table = VersionedTable(f"{self.folder}/reports")
+        self.counting: StreamingQuery | None = None
+        self.clock: StreamingQuery | None = None
 
-    writer = (
-        minute_counts(kept)
-        .writeStream.outputMode("complete")
-        .foreachBatch(refresh)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
-    return writer.start()
+    def refresh(self) -> None:
+        """Replace the reports by new ones from the totals; readers see the old or the new table whole."""
+        instant = self.as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        reports = reports_from_totals(self.totals.read(self.spark), instant, self.presets)
+        self.table.write(reports.coalesce(1), self.table.next_version(self.spark))
+
+    def start(self, kept: DataFrame, every: str = "60 seconds") -> None:
+        """Count the stream ``kept`` and refresh the reports every ``every`` until ``stop``.
+
+        After a restart with the same folder, counting goes on after the last
+        record counted.
+        """
+
+        def tick(_: DataFrame, __: int) -> None:
+            if self.counting.exception():
+                raise self.counting.exception()
+            self.refresh()
+
+        self.counting = self.totals.follow(kept, traffic_totals, every=every)
+        ticks = self.spark.readStream.format("rate").option("numPartitions", 1).load()
+        self.clock = (
+            ticks.writeStream.foreachBatch(tick).option("checkpointLocation", f"{self.folder}/clock")
+            .trigger(processingTime=every).start()
+        )
+
+    def stop(self) -> None:
+        """Count the records there are, refresh the reports a last time, and end both streams."""
+        try:
+            self.counting.processAllAvailable()
+        finally:
+            self.clock.stop()
+            self.counting.stop()
+        self.refresh()
+
+    def read(self) -> DataFrame:
+        """The newest reports: preset, range_end, requests, responses."""
+        return self.table.read(self.spark, REPORTS_SCHEMA)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,10 +49,17 @@ class VersionedTable:
         versions = [n for n in self._names(spark, self.path) if n.startswith("v=")]
         return int(versions[-1][len("v="):]) + 1 if versions else 0
 
+    def committed(self, spark: SparkSession, after: int = -1) -> Iterator[tuple[int, str]]:
+        """(number, folder) of each committed version above ``after``, the newest first."""
+        for name in reversed(self._names(spark, self.path)):
+            if name.startswith("v=") and int(name[len("v="):]) > after:
+                folder = self._committed(spark, name)
+                if folder:
+                    yield int(name[len("v="):]), folder
+
     def latest(self, spark: SparkSession) -> str | None:
         """The folder of the newest committed version."""
-        versions = (n for n in reversed(self._names(spark, self.path)) if n.startswith("v="))
-        return next((found for n in versions if (found := self._committed(spark, n))), None)
+        return next((folder for _, folder in self.committed(spark)), None)
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """The newest committed version; an empty table of ``schema`` before the first."""
