@@ -32,7 +32,7 @@ from .operators import assemble, layouts, render
 from .operators.filters import exclude_keywords
 from .operators.positions import positions_within
 from .operators.consumers import resume_positions
-from .plans import consuming, ingest, publish, requests, sampling
+from .plans import consuming, ingest, publish, recovery, requests, sampling
 from .plans import report as rp
 from .sources import broker, logs
 from .sources.tables import broadcast_if_small, new_run_dir, read_table, spread, stream_table
@@ -42,6 +42,9 @@ from .streaming import archive, counts, refresh, totals
 REPORT_AS_OF = "2026-12-05 00:10:30"
 MORNING_AS_OF = "2026-12-04 09:00:00"
 
+# Where a log directory names its host.
+HOST_FOLDER = "^/srv/logs/([^/]*)/"
+
 # Files a streaming job reads per micro-batch: a backlog is worked off in
 # bounded batches, each checkpointed, so a failure repeats one batch only.
 STREAM_FILES_PER_BATCH = 1000
@@ -172,6 +175,11 @@ def page_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.page_failures(stamp_log_lines(spark, tables_dir), REPORT_AS_OF)
 
 
+def trace_failures_to_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every failed response with the request that most likely caused it: the last one for its page on its host."""
+    return rp.trace_failures(stamp_log_lines(spark, tables_dir), F.regexp_extract("log_dir", HOST_FOLDER, 1))
+
+
 # ---------------------------------------------------------------- broker records
 
 
@@ -285,6 +293,13 @@ def stamp_by_inferred_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.stamp_by_layout(lines, layouts.infer_time_layouts(lines))
 
 
+def recover_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that the layout inferred for their directory can't stamp, stamped by the formats among them."""
+    services = logs.tag_lines(_line_table(spark, tables_dir, "service_lines"), "services")
+    lines = read_log_lines(spark, tables_dir).unionByName(services)
+    return recovery.recover_lines(lines, new_run_dir(spark, "recover"))
+
+
 def classify_app_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level of every application line and whether it is an accepted level."""
     app = read_table(spark, tables_dir, "app_lines")

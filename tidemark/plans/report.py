@@ -25,6 +25,7 @@ from ..functions.text import (
     DEFAULT_ACCEPTED_LEVELS,
     app_page,
     level_accepted,
+    mentions_any,
     request_target,
     split_target,
     strip_line,
@@ -32,6 +33,7 @@ from ..functions.text import (
 )
 from ..functions.timestamps import STEP_US, as_utc_literal, ceil_to, floor_to, to_micros
 from ..operators.filters import RETENTION, exclude_keywords, keyword_match, retention_filter
+from ..operators.latest import join_latest
 from ..operators.series import (
     bucket_of,
     fill_gaps,
@@ -245,3 +247,21 @@ def page_failures(stamped: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
             F.max(F.when(F.col("failure"), F.col("moment"))).alias("last_failure"),
         )
     )
+
+
+def trace_failures(stamped: DataFrame, host: Column, keywords: Iterable[str] = DEFAULT_ACCEPTED_LEVELS) -> DataFrame:
+    """Each failed response with the latest request for the same page on the same host.
+
+    ``stamped`` has log_dir, file_name, line_no, stream, moment and line; lines
+    without a moment are left out.  ``host`` says where a line comes from.
+    """
+    timed = stamped.where(F.col("moment").isNotNull()).withColumn("host", host)
+    failed = (F.col("stream") == "responses") & ~mentions_any("line", list(keywords))
+    requested, _ = split_target(request_target("line"))
+    failures = timed.where(failed).select("log_dir", "file_name", "line_no", "moment", "host", app_page("line").alias("page"))
+    requests = timed.where(F.col("stream") == "requests").select("host", requested.alias("page"), "moment", F.col("line").alias("value"))
+    return join_latest(failures, requests, ["host", "page"]).select(
+        "log_dir", "file_name", "line_no", "moment", "page",
+        F.col("found.moment").alias("request_moment"), F.col("found.value").alias("request"),
+        (F.unix_seconds("moment") - F.unix_seconds("found.moment")).alias("gap_seconds"),
+    )
