@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.odd_rows import WORDS, documents, no_documents, odd_documents
 from tokenizers import Tokenizer
 
-from tidemark.llm.mixing import mix, token_count
+from tidemark.llm.mixing import choose, mix, token_count
 from tidemark.llm.nearest import largest_products
 from tidemark.llm.packing import best_two_fit, pack_documents, training_sequences
 from tidemark.llm.tokens import Encoder, share_vocabulary
@@ -83,3 +83,20 @@ def test_largest_products_match_brute_force(spark):
         expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert largest_products(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
+
+
+def test_largest_products_with_repeated_ids_and_ties(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0])] + [(i, [1.0, float(i % 2)]) for i in range(1, 31)] + [(40, [0.0, 1.0])]
+    found = largest_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 40 == 0, k=3)
+    got = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found.collect())
+    assert got == [(0, 1, 1, 4096), (0, 2, 2, 4096), (0, 3, 3, 4096), (40, 1, 1, 4096), (40, 2, 3, 4096), (40, 3, 5, 4096)]
+
+
+def test_sources_of_weight_zero_and_clashing_columns(spark):
+    docs = documents(spark, [f"text number {i}" for i in range(40)]).withColumn("epoch", F.lit("old")).withColumn("_cut", F.lit(1))
+    mixed = mix(docs, F.lit("web"), weights={("web", "en", "src1"): 0, ("web", "en", "src2"): 3}, max_epochs=1)
+    assert sorted(mixed.columns) == sorted(docs.columns)
+    taken = {(r.lang, r.source) for r in mixed.collect()}
+    assert ("en", "src1") not in taken and ("en", "src2") in taken
+    whole = choose(docs, F.lit("web"), weights={("web",): 0.0})
+    assert whole.count() == 0

@@ -14,6 +14,8 @@ so no text is shuffled and no leaf is sorted, however much of the data it holds.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
+from operator import and_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -73,7 +75,14 @@ def plan_leaves(leaves: DataFrame, weights: Mapping[tuple[str, ...], float], bud
     spark = leaves.sparkSession
     rows = [(*path, *[None] * (len(LEVELS) - len(path)), float(weight)) for path, weight in weights.items()]
     given = spark.createDataFrame(rows, ", ".join(f"w_{c} string" for c in LEVELS) + ", given double")
-    capacity = leaves.withColumn("capacity", F.col("tokens") * max_epochs)
+    if any(weight < 0 for weight in weights.values()):
+        raise ValueError("weights must not be negative")
+    left_out = F.lit(False)
+    for path, weight in weights.items():
+        if weight == 0:
+            left_out = left_out | reduce(and_, (F.col(level) == name for level, name in zip(LEVELS, path)))
+    # What is left out supplies nothing, so its weight no longer matters.
+    capacity = leaves.withColumn("capacity", F.when(left_out, 0).otherwise(F.col("tokens") * max_epochs))
     total = F.lit(float(budget)) if budget is not None else F.sum("tokens").over(Window.partitionBy())
     shares = None
     for depth in range(1, len(LEVELS) + 1):
@@ -81,7 +90,7 @@ def plan_leaves(leaves: DataFrame, weights: Mapping[tuple[str, ...], float], bud
         nodes = capacity.groupBy(*own).agg(F.sum("capacity").alias("capacity"), F.sum("tokens").alias("tokens"))
         nodes = nodes.withColumn("budget", total) if shares is None else nodes.join(shares, parents)
         match = [F.col(f"w_{c}").eqNullSafe(F.col(c) if c in own else F.lit(None)) for c in LEVELS]
-        nodes = nodes.join(given, match, "left").withColumn("weight", F.coalesce("given", F.lit(1.0)))
+        nodes = nodes.join(given, match, "left").withColumn("weight", F.when(F.col("given") > 0, F.col("given")).otherwise(1.0))
         shares = share_budget(nodes, parents).select(*own, F.col("share").alias("budget"))
     return leaves.join(shares.withColumnRenamed("budget", "share"), list(LEVELS))
 
@@ -91,7 +100,7 @@ def place_in_epoch(epoch: Column, doc_id: str = "doc_id", seed: int = SEED) -> C
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch.cast("int"), F.col(doc_id)), 2)
 
 
-def mix(
+def choose(
     docs: DataFrame,
     domain: Column,
     weights: Mapping[tuple[str, ...], float] = WEIGHTS,
@@ -99,10 +108,11 @@ def mix(
     max_epochs: int = MAX_EPOCHS,
     vocabulary: str | None = None,
 ) -> DataFrame:
-    """``docs`` (doc_id, text, lang, source and others), each row as often as it is chosen, with its ``epoch`` from 1.
+    """Rows of ``docs`` (doc_id, text, lang, source and others) as ``doc``, each as often as it is chosen, with its ``epoch`` from 1.
 
     ``domain`` says which domain a row belongs to; the tree's other levels are
-    ``lang`` and ``source``.  Weights are given by path, such as ("web", "en").
+    ``lang`` and ``source``.  Weights are given by path, such as ("web", "en");
+    what weighs 0 is left out.
     The budget counts tokens and defaults to those of all documents.  A null
     domain, language or source is a node of its own, called ``unknown``.  Rows
     with equal ids stand at the same place of the order.  An empty table gives no
@@ -137,10 +147,16 @@ def mix(
         .select(*LEVELS, F.coalesce("last", F.col("piece").cast("long") * width - 1).alias("cut"))
     )
     cuts = stored(plan.join(ends, list(LEVELS), "left").select(*[F.col(c).alias(f"_{c}") for c in LEVELS], F.col("epochs").alias("_epochs"), F.coalesce("cut", F.lit(-1)).alias("_cut")), "mixing/cuts")
-    on = [key == F.col(f"_{name}") for key, name in zip(keys, LEVELS, strict=True)]
-    times = F.col("_epochs") + (place_in_epoch(F.col("_epochs") + 1) <= F.col("_cut")).cast("int")
-    chosen = docs.join(cuts, on).withColumn("_times", times).filter("_times > 0")
-    return chosen.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("epoch"))
+    times = F.col("_epochs") + (place_in_epoch(F.col("_epochs") + 1, "doc.doc_id") <= F.col("_cut")).cast("int")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *[key.alias(f"_{name}") for key, name in zip(keys, LEVELS, strict=True)])
+    chosen = rows.join(cuts, [f"_{name}" for name in LEVELS]).withColumn("_times", times).filter("_times > 0")
+    return chosen.select("doc", F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("epoch"))
+
+
+def mix(docs: DataFrame, *args, **kwargs) -> DataFrame:
+    """The chosen rows of ``choose`` with the columns of ``docs`` and ``epoch``, which takes the place of a column of that name."""
+    columns = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() != "epoch"]
+    return choose(docs, *args, **kwargs).select(*columns, "epoch")
 
 
 def production_domain(source: str = "source") -> Column:
