@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.exact_copies import find_exact_copies
-from tidemark.llm.mixing import mix, production_domain
+from tidemark.llm.mixing import choose, production_domain
 from tidemark.llm.near_copies import find_near_copies
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.stages import stored
@@ -42,7 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents chosen to the production weights; one chosen twice comes twice."""
-    return mix(docs, production_domain()).select(*docs.columns)
+    return choose(docs, production_domain()).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
