@@ -24,9 +24,9 @@ ASSIGN = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][E
 # Certain kinds, in the order of reports, with the role each plays in a credential.
 CERTAIN = [("assign", ASSIGN, "secret"), ("access", "AKIA[A-Z0-9]{16,}", "identifier"), ("hex", "[0-9a-f]{24,}", "secret")]
 WEAK = [
-    ("account", r"\b(?:[Uu]ser(?:name)?|[Ll]ogin|[Aa]ccount|[Cc]lient_?[Ii]d)[\"']?\x20{0,9}[:=]\x20{0,9}[\"']?[A-Za-z0-9._@-]{3,99}", "identifier"),
-    ("endpoint", r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9._~:@/-]{4,999}", "endpoint"),
-    ("random", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,39}[0-9])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])[A-Za-z0-9+/]{20,200}(?![A-Za-z0-9+/])", "secret"),
+    ("account", r"\b(?:[Uu]ser(?:name)?|[Ll]ogin|[Aa]ccount|[Cc]lient_?[Ii]d)[\"']?\x20{0,9}[:=]\x20{0,9}[\"']?[A-Za-z0-9._@-]{3,}+", "identifier"),
+    ("endpoint", r"\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9._~:@/-]{4,}+", "endpoint"),
+    ("random", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])[A-Za-z0-9+/]{20,}+", "secret"),
 ]
 ROLES = ("identifier", "secret", "endpoint")
 
