@@ -25,6 +25,7 @@ from tidemark.sources.tables import read_table
 QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 16384
 SEGMENTS = (4, 16)
+TOGETHER = 64  # queries compared at a time
 SCALE = 64
 LIMIT = (1 << 63) - 1
 
@@ -39,35 +40,52 @@ def summary(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate([means * np.sqrt(width), np.linalg.norm(parts - means[:, :, None], axis=2)], axis=1)
 
 
-def products(candidates: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact integer inner products, held within 64 bits."""
-    if np.abs(candidates).max(initial=0) * np.abs(query).max(initial=0) * max(len(query), 1) < 2**53:
-        return (candidates @ query).astype(np.int64)
-    whole = [sum(int(a) * int(b) for a, b in zip(row, query, strict=True)) for row in candidates]
-    return np.array([max(-LIMIT, min(LIMIT, x)) for x in whole], np.int64)
+def products(candidates: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Exact integer inner products, one column per query, held within 64 bits."""
+    if np.abs(candidates).max(initial=0) * np.abs(queries).max(initial=0) * max(queries.shape[1], 1) < 2**53:
+        return (candidates @ queries.T).astype(np.int64)
+    others = [[int(b) for b in query] for query in queries]
+    whole = [[sum(int(a) * b for a, b in zip(row, query, strict=True)) for query in others] for row in candidates]
+    return np.array([[max(-LIMIT, min(LIMIT, x)) for x in row] for row in whole], np.int64).reshape(len(candidates), len(queries))
 
 
 def best_in_block(query_ids, queries, ids, candidates, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per query: its id, and the ids and products of its ``k`` best candidates, ties to the smaller id."""
+    """Per query: its id, and the ids and products of its ``k`` best candidates, ties to the smaller id.
+
+    Queries are taken some at a time.  A candidate stays as long as its bound
+    reaches what any of them needs.
+    """
     levels = [(summary(queries, s), summary(candidates, s)) for s in SEGMENTS]
-    for i, query_id in enumerate(query_ids):
-        open_ = np.flatnonzero(ids != query_id)
-        coarse = levels[0][1][open_] @ levels[0][0][i]
-        first = open_[np.argpartition(-coarse, k)[:k]] if len(open_) > k else open_
-        least = products(candidates[first], queries[i]).min(initial=LIMIT) if len(first) == k else -LIMIT
-        for own, others in levels:
-            bound = others[open_] @ own[i]
-            open_ = open_[bound + 1e-9 * np.abs(bound) + 1e-6 >= least]
-        exact = products(candidates[open_], queries[i])
-        order = np.lexsort((ids[open_], -exact))[:k]
-        yield query_id, ids[open_][order], exact[order]
+    for first in range(0, len(queries), TOGETHER):
+        part = slice(first, first + TOGETHER)
+        own = ids[:, None] == query_ids[part][None, :]
+        least = np.full(own.shape[1], -LIMIT)
+        coarse = np.where(own, -np.inf, levels[0][1] @ levels[0][0][part].T)
+        if len(ids) > k:
+            promising = np.argpartition(-coarse, k, axis=0)[:k]
+            for i, rows in enumerate(promising.T):
+                if not own[rows, i].any():
+                    least[i] = products(candidates[rows], queries[part][i : i + 1]).min()
+        open_ = np.arange(len(ids))
+        for asked, others in levels:
+            bound = others[open_] @ asked[part].T
+            open_ = open_[(bound + 1e-9 * np.abs(bound) + 1e-6 >= least).any(axis=1)]
+        exact = products(candidates[open_], queries[part])
+        for i, query_id in enumerate(query_ids[part]):
+            rows = np.flatnonzero((exact[:, i] >= least[i]) & ~own[open_, i])
+            if len(rows) > k:
+                # All that equal the k-th best stay until ids decide.
+                rows = rows[exact[rows, i] >= np.partition(exact[rows, i], -k)[-k]]
+            order = rows[np.lexsort((ids[open_[rows]], -exact[rows, i]))[:k]]
+            yield query_id, ids[open_[order]], exact[order, i]
 
 
 def largest_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = SCALE) -> DataFrame:
     """The ``k`` best candidates of each query: query_id, rank from 1, vec_id, score.
 
     ``vectors`` has vec_id and embedding.  Components become floor(scale * x).
-    All rows but those with the query's id are candidates.  Null vectors, those
+    All rows but those with the query's id are candidates.  Of rows that repeat a
+    query's id, the one with the smallest vector asks.  Null vectors, those
     with a null or non-finite component and rows without an id take no part;
     shorter vectors count as filled up with zeros.  Products beyond 64 bits are
     held at the limit.  An empty table gives no rows.
@@ -90,7 +108,8 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: i
 
     own = F.xxhash64("vec_id")
     sides = (
-        ready.filter("is_query").withColumn("query_block", F.pmod(own, F.lit(query_blocks)).cast("int")).withColumn("block", every(blocks))
+        ready.filter("is_query").groupBy("vec_id").agg(F.min("scaled").alias("scaled"), F.lit(True).alias("is_query"))
+        .withColumn("query_block", F.pmod(own, F.lit(query_blocks)).cast("int")).withColumn("block", every(blocks))
         .unionByName(
             ready.withColumn("is_query", F.lit(False)).withColumn("block", F.pmod(own, F.lit(blocks)).cast("int")).withColumn("query_block", every(query_blocks))
         )
