@@ -82,13 +82,10 @@ def test_refreshed_report_equals_batch_report(spark, scratch):
     tables = os.path.join(scratch, "tables")
     _batch(spark, tables, "a", 0, 300)
     records = spark.readStream.schema(SCHEMA).parquet(os.path.join(tables, "part", "*"))
-    table = VersionedTable(os.path.join(scratch, "report"))
-    query = refresh.start_refresh(
-        counts.kept_stream(_events(records), AS_OF), table, os.path.join(scratch, "checkpoint"),
-        as_of=AS_OF, available_now=True,
-    )
-    counts.run_to_end(query)
-    got = [tuple(r) for r in table.read(spark, refresh.REPORT_SCHEMA).orderBy("range_end").collect()]
+    live = refresh.LiveReports(spark, os.path.join(scratch, "report"), ["1d"], as_of=AS_OF)
+    live.start(counts.kept_stream(_events(records), None), every="1 second")
+    live.stop()
+    got = [tuple(r) for r in live.read().drop("preset").orderBy("range_end").collect()]
     batch = _events(spark.read.schema(SCHEMA).parquet(os.path.join(tables, "part", "*")))
     expected = [tuple(r) for r in rp.traffic_report(batch, AS_OF, "1d").collect()]
     assert got == expected and got
