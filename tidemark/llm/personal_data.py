@@ -11,10 +11,12 @@ without such data, and can be generalised with it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.spans import SPAN, count_kind, find_spans, joined, masked
+from tidemark.llm.spans import SPAN, count_kind, find_spans, joined, masked, named, outermost, part, pieces_of, replaced
 from tidemark.llm.stages import stored
 from tidemark.sources.tables import read_table
 
@@ -26,7 +28,8 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
 NEAR = 40  # characters on each side in which a term counts as near
-TERM = r"(?<![\p{L}\p{M}])[\p{L}\p{M}]{3,40}(?![\p{L}\p{M}])"
+LONGEST = 40  # letters of a term
+TERM = rf"(?<![\p{{L}}\p{{M}}])[\p{{L}}\p{{M}}]{{3,{LONGEST}}}(?![\p{{L}}\p{{M}}])"
 LEAST_TEXTS = 3
 LEAST_SHARE = 0.5  # of a term's texts, those in which it stands near personal data
 LEAST_BITS = 3.0
@@ -54,22 +57,28 @@ def direct_spans(text: Column) -> Column:
 
 
 def _terms_near(text: Column, spans: Column) -> Column:
-    """Spans of the terms near each span, with its value as ``entity``."""
-    def inside(begin: Column, size: Column) -> Column:
-        found = find_spans(F.substring(text, (begin + 1).cast("int"), size.cast("int")), "term", TERM)
-        return F.transform(
-            found,
-            lambda t: F.struct(
-                t["kind"].alias("kind"), (t["start"] + begin).alias("start"), (t["end"] + begin).alias("end"), F.lower(t["value"]).alias("value")
-            ),
-        )
+    """The terms near each span, in lower case (value), with the span's own value (entity).
+
+    A term is near if any of its letters stands within ``NEAR`` characters.  It is
+    read whole, and only up to the next span on that side.
+    """
+    reach = NEAR + LONGEST + 1
+
+    def terms(piece: Column, near: Callable[[Column], Column]) -> Column:
+        return F.transform(F.filter(find_spans(piece, "term", TERM), near), lambda t: F.lower(t["value"]))
 
-    def beside(s: Column) -> Column:
-        begin = F.greatest(F.lit(0).cast("long"), s["start"] - NEAR)
-        terms = F.concat(inside(begin, s["start"] - begin), inside(s["end"], F.lit(NEAR).cast("long")))
-        return F.transform(terms, lambda t: t.withField("entity", s["value"]))
+    def beside(o: Column, pieces: Column) -> Callable[[Column, Column], Column]:
+        def pair(s: Column, i: Column) -> Column:
+            start = F.greatest(s["start"] - reach, F.when(i == 0, 0).otherwise(F.get(o, i - 1)["end"]))
+            end = F.least(s["end"] + reach, F.get(o, i + 1)["start"])
+            before = named(part(pieces, start, s["start"]), lambda p: terms(p, lambda t: t["end"] > F.length(p) - NEAR))
+            after = named(part(pieces, s["end"], end), lambda p: terms(p, lambda t: t["start"] < NEAR))
+            return F.transform(F.concat(before, after), lambda t: F.struct(t.alias("value"), s["value"].alias("entity")))
 
-    return F.array_distinct(F.flatten(F.transform(spans, beside)))
+        return pair
+
+    found = named(outermost(spans), lambda o: named(pieces_of(text), lambda pieces: F.flatten(F.transform(o, beside(o, pieces)))))
+    return F.array_distinct(found)
 
 
 def _words(text: Column) -> Column:
@@ -77,11 +86,6 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
 
-def _outside(spans: Column, others: Column) -> Column:
-    """``spans`` that overlap none of ``others``."""
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
-
-
 def revealing_terms(near: DataFrame, entities: DataFrame, texts: DataFrame) -> DataFrame:
     """Terms whose disclosure passes the thresholds: value, bits.
 
@@ -112,19 +116,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     located = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text"), direct_spans(text).alias("direct"))
-    terms = F.when(F.size("direct") > 0, _outside(_terms_near(F.col("text"), F.col("direct")), F.col("direct"))).otherwise(F.array())
+    terms = F.when(F.size("direct") > 0, _terms_near(F.col("text"), F.col("direct"))).otherwise(F.array())
     found = stored(located.select("doc_id", "row", "text", "direct", terms.alias("near")), "personal-data/spans")
     near = found.filter(F.size("near") > 0).select("row", F.inline("near"))
     entities = found.select("row", F.explode("direct.value").alias("entity"))
     revealing = stored(revealing_terms(near, entities, found.select("text")).select("value"), "personal-data/terms")
-    held = (
-        found.select("row", F.explode(_words(F.col("text"))).alias("value")).join(revealing, "value")
-        .groupBy("row").agg(F.collect_list("value").alias("held"))
+    holding = found.select("row", F.explode(_words(F.col("text"))).alias("value")).join(revealing, "value").select("row").distinct()
+    # Direct spans are blanked, so that positions stay and no term is found inside them.
+    blanked = replaced(F.col("text"), F.col("direct"), lambda s: F.repeat(F.lit(" "), (s["end"] - s["start"]).cast("int")))
+    placed = (
+        found.join(holding, "row", "left_semi").select("row", F.inline(find_spans(blanked, "term", TERM)))
+        .withColumn("value", F.lower("value")).join(revealing, "value", "left_semi")
+        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "value"))).alias("placed"))
     )
-    spans = find_spans(F.col("text"), "term", TERM, lambda value: F.array_contains("held", F.lower(value)))
-    lowered = F.transform(_outside(spans, F.col("direct")), lambda s: s.withField("value", F.lower(s["value"])))
-    return found.select("doc_id", "row", "text", "direct").join(held, "row", "left").select(
-        "doc_id", "direct", F.when(F.col("held").isNotNull(), lowered).otherwise(F.array().cast(SPAN)).alias("revealing")
+    terms = F.transform("placed", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
+    return found.select("doc_id", "row", "direct").join(placed, "row", "left").select(
+        "doc_id", "direct", F.coalesce(terms, F.array().cast(SPAN)).alias("revealing")
     )
 
 
