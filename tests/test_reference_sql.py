@@ -17,7 +17,7 @@ from tidemark.sql import reference_sql
 
 TABLES = [
     "access_lines", "app_lines", "log_files", "ingest_marks", "broker_records",
-    "consumer_commits", "report_requests", "events",
+    "consumer_commits", "report_requests", "events", "service_lines", "service_files", "service_marks",
 ]
 
 

@@ -222,10 +222,21 @@ def scrubbed_tokens(stripped: Column | str, count: int = 5) -> Column:
     return F.transform(tokenize(stripped, count), scrub_token)
 
 
+def follows_layout(tokens: Column, layout: Column) -> Column:
+    """Whether each token at a position of the layout has the layout's format there,
+    with months written exactly ``Jan`` to ``Dec``."""
+    def same(e: Column) -> Column:
+        token = F.get(tokens, e["pos"])
+        month = ~e["fmt"].startswith("dd/MMM") | token.rlike("^../(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/")
+        return F.coalesce((classify_time_token(token) == e["fmt"]) & month, F.lit(False))
+
+    return F.forall(layout, same)
+
+
 def moment_by_layout(tokens: Column, layout: Column, default_zone: str = "+00:00") -> Column:
     """UTC instant of a line from its scrubbed tokens and a layout holding exactly
-    one date, one time of day and at most one zone (zone ``default_zone``
-    when it has none).
+    one date, at most one time of day (midnight when it has none) and at most
+    one zone (zone ``default_zone`` when it has none).
 
     The layout's date, time and zone are assembled into one canonical text and
     parsed with one of two constant patterns, so Spark builds each date
@@ -241,7 +252,8 @@ def moment_by_layout(tokens: Column, layout: Column, default_zone: str = "+00:00
     numeric_date = date_e["fmt"] == "yyyy-MM-dd"
     day = F.when(numeric_date, date_tok).otherwise(F.substring(date_tok, 1, 11))
     clock = (
-        F.when(time_e["fmt"] == "dd/MMM/yyyy:H:mm:ss", F.substring(time_tok, 13, 8))
+        F.when(time_e.isNull(), F.lit("00:00:00"))
+        .when(time_e["fmt"] == "dd/MMM/yyyy:H:mm:ss", F.substring(time_tok, 13, 8))
         .when(time_e["fmt"] == "H:mm", F.concat(time_tok, F.lit(":00")))
         .otherwise(time_tok)
     )

@@ -387,6 +387,21 @@ def ingest_log_directories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest_once(spark, tables_dir).published
 
 
+def ingest_by_inferred_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One incremental ingest run over web, application and service logs in any format
+    whose time the first tokens hold: the stamped lines it published."""
+    files, marks = read_table(spark, tables_dir, "log_files"), read_table(spark, tables_dir, "ingest_marks")
+    service_files, service_marks = read_table(spark, tables_dir, "service_files"), read_table(spark, tables_dir, "service_marks")
+    access, app, services = (_line_table(spark, tables_dir, name) for name in ("access_lines", "app_lines", "service_lines"))
+    # Web and application logs share a listing; their marks are named once.
+    sources = [
+        ingest.LineSource(logs.REQUESTS, access, files, marks),
+        ingest.LineSource(logs.RESPONSES, app, files, marks.limit(0)),
+        ingest.LineSource("services", services, service_files, service_marks),
+    ]
+    return ingest.IngestStore(spark, new_run_dir(spark, "ingest-by-layout")).run_by_layout(sources).published
+
+
 def ingest_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One incremental ingest run: the candidate lines it could not stamp."""
     return _ingest_once(spark, tables_dir).rejected.select("log_dir", "file_name", "line_no", "stream", "line")

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.layouts import infer_time_layouts
-from ..sources.logs import REQUESTS, RESPONSES, candidate_files, changed_lines, stamp, tag_lines, with_layout_moment
+from ..sources.logs import REQUESTS, RESPONSES, candidate_files, changed_files, lines_of_files, stamp, tag_lines, with_layout_moment
 from ..sources.tables import broadcast_if_small
 
 def utc_date(moment):
@@ -82,6 +82,11 @@ def with_status(parts: Iterable[tuple[DataFrame, str]], stamp_by: str = "format"
     stamped = reduce(DataFrame.unionByName, (stamp(t, stream) if stamp_by == "format" else t for t, stream in tagged))
     if stamp_by == "layout":
         stamped = with_layout_moment(stamped, infer_time_layouts(stamped))
+    return with_line_status(stamped)
+
+
+def with_line_status(stamped: DataFrame) -> DataFrame:
+    """``stamped`` with ``status``: rejected without a time, published after the mark, else skipped."""
     status = (
         F.when(F.col("moment").isNull(), F.lit("rejected"))
         .when(F.unix_seconds("moment") > F.col("mark"), F.lit("published"))
@@ -136,6 +141,16 @@ def next_marks(published: DataFrame, marks: DataFrame, log_dirs: DataFrame) -> D
     )
 
 
+@dataclass
+class LineSource:
+    """A line table that feeds one stream, with its own file listing and first marks."""
+
+    stream: str
+    lines: DataFrame
+    files: DataFrame
+    marks: DataFrame
+
+
 @dataclass
 class IngestRun:
     """Outputs of one committed run, read back from the store."""
@@ -242,25 +257,48 @@ class IngestStore:
         run_id = self._commit(stamped, marks, log_files, before_commit)
         return self._result(run_id, stamped)
 
+    def run_by_layout(self, sources: Iterable[LineSource], before_commit: Callable[[DataFrame], None] | None = None) -> IngestRun:
+        """Ingest any number of sources, stamping lines by the time layout of their directory.
+
+        The layout is inferred from the directory's candidate files.  A line that
+        departs from it is rejected; a layout without a time of day stamps
+        midnight.  The layouts are written once and read back, so that the lines
+        are not searched again for each use of them.
+        """
+        sources = list(sources)
+        marks = self.current_marks(reduce(DataFrame.unionByName, (s.marks.select("log_dir", "mark") for s in sources)))
+        lines = reduce(DataFrame.unionByName, (
+            tag_lines(s.lines.join(broadcast_if_small(candidate_files(s.files, marks)), ["log_dir", "file_name"]), s.stream, "mark")
+            for s in sources
+        ))
+        layouts = f"{self.root}/layouts/{uuid.uuid4().hex}"
+        infer_time_layouts(lines).write.parquet(layouts)
+        stamped = with_line_status(with_layout_moment(lines, self.spark.read.parquet(layouts), exact=True))
+        log_dirs = reduce(DataFrame.unionByName, (s.files.select("log_dir") for s in sources))
+        return self._result(self._commit(stamped, marks, log_dirs, before_commit), stamped)
+
     def run_folders(
         self,
         folders: Mapping[str, str],
         before_commit: Callable[[DataFrame], None] | None = None,
         stamp_by: str = "format",
+        seed_marks: DataFrame | None = None,
     ) -> IngestRun:
         """Ingest what is new in folders of log files, given as folder -> stream.
 
-        Each folder is one text scan that lists, and so opens, only the files
-        modified since the folder's mark.  Summaries come from the written
+        All folders are listed together, and one text scan for each stream opens
+        only the files modified since their folder's mark.  ``seed_marks`` holds
+        the marks before the first run.  Summaries come from the written
         lines, because the files may have grown since; a folder without a
         published or rejected line has no row there.
         """
-        marks = self.current_marks(self.spark.createDataFrame([], self.MARK_SCHEMA))
+        none = self.spark.createDataFrame([], self.MARK_SCHEMA)
+        marks = self.current_marks(none if seed_marks is None else seed_marks)
         known = dict(marks.where(F.col("log_dir").isin(list(folders))).collect())
-        parts = [
-            (changed_lines(self.spark, folder, known.get(folder, 0.0)).withColumn("mark", F.lit(known.get(folder, 0.0))), stream)
-            for folder, stream in folders.items()
-        ]
+        files = changed_files(self.spark, folders, known)
+        by_stream = {stream: [f for f in files if f.stream == stream] for stream in dict.fromkeys(folders.values())}
+        no_lines = self.spark.createDataFrame([], "log_dir string, file_name string, line_no long, line string, mark double")
+        parts = [(lines_of_files(self.spark, own) if own else no_lines, stream) for stream, own in by_stream.items()]
         log_dirs = self.spark.createDataFrame([(folder,) for folder in folders], "log_dir string")
         run_id = self._commit(with_status(parts, stamp_by), marks, log_dirs, before_commit)
         old_marks = broadcast_if_small(marks.select("log_dir", F.col("mark").alias("_old")))

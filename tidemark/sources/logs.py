@@ -8,10 +8,10 @@ with their directory and file name from ``_metadata.file_path``.
 
 from __future__ import annotations
 
-import datetime as _dt
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -21,6 +21,7 @@ from ..functions.timestamps import (
     TIME_OF_DAY_FORMATS,
     access_line_moment,
     app_line_moment,
+    follows_layout,
     moment_by_layout,
     scrubbed_tokens,
 )
@@ -90,8 +91,7 @@ def read_log_files(spark: SparkSession, folders: Mapping[str, str], glob: str =
         "log_dir string, _dir string, stream string",
     )
     scan = spark.read.option("pathGlobFilter", glob).text([folder for folder, _ in items])
-    without_scheme = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(_plain_path(F.col("_metadata.file_path")), F.lit("+"), F.lit("%2B")))
     lines = scan.select(
         F.regexp_extract(path, r"^(.*)/[^/]+$", 1).alias("_dir"),
         F.col("_metadata.file_name").alias("file_name"),
@@ -100,24 +100,45 @@ def read_log_files(spark: SparkSession, folders: Mapping[str, str], glob: str =
     return lines.join(broadcast_if_small(listing), "_dir").select("log_dir", "file_name", "stream", "line")
 
 
-def changed_lines(spark: SparkSession, folder: str, since: float, glob: str = "*log*") -> DataFrame:
-    """Lines of a folder's files modified at or after ``since`` (epoch seconds).
+def _plain_path(path: Column) -> Column:
+    """A file's path without its scheme and authority."""
+    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
 
-    Older files are left out when the folder is listed, so they are never
-    opened.  Returns ``log_dir`` (the folder as given), ``file_name``,
-    ``line_no`` and ``line``.  Text files have no line numbers, so ``line_no``
-    is NULL.
+
+def changed_files(spark: SparkSession, folders: Mapping[str, str], marks: Mapping[str, float], glob: str = "*log*") -> list[Row]:
+    """The files of all folders modified at or after their folder's mark (epoch seconds, 0 without one).
+
+    ``folders`` maps a directory to its stream.  All folders are listed
+    together and no file is opened.  File systems keep modification times in
+    milliseconds, so the marks are compared in them.  A missing folder is an
+    error.  Returns rows of ``uri, path, log_dir, file_name, stream, mark``.
     """
-    just_before = _dt.datetime.fromtimestamp(int(since) - 1, _dt.timezone.utc)
-    scan = (
-        spark.read.option("pathGlobFilter", glob)
-        .option("modifiedAfter", f"{just_before:%Y-%m-%dT%H:%M:%S}").option("timeZone", "UTC")
-        .text(folder)
+    known = spark.createDataFrame(
+        [(_folder_path(spark, folder), folder, stream, float(marks.get(folder, 0.0))) for folder, stream in folders.items()],
+        "dir string, log_dir string, stream string, mark double",
     )
-    modified = F.unix_micros(F.col("_metadata.file_modification_time")) / F.lit(1_000_000.0)
-    return scan.where(modified >= since).select(
-        F.lit(folder).alias("log_dir"), F.col("_metadata.file_name").alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"),
+    # Without its content column this source reads the listing only.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(list(folders)).select(
+        F.col("path").alias("uri"), _plain_path(F.col("path")).alias("path"), F.unix_millis("modificationTime").alias("modified")
+    )
+    named = files.select("*", F.regexp_extract("path", r"^(.*)/[^/]+$", 1).alias("dir"), F.substring_index("path", "/", -1).alias("file_name"))
+    changed = named.join(broadcast_if_small(known), "dir").where(F.col("modified") >= F.floor(F.col("mark") * 1000))
+    return changed.select("uri", "path", "log_dir", "file_name", "stream", "mark").collect()
+
+
+def lines_of_files(spark: SparkSession, files: list[Row]) -> DataFrame:
+    """Lines of the files that ``changed_files`` lists, read by one scan that opens no other file.
+
+    Returns ``log_dir``, ``file_name``, ``line_no``, ``line`` and ``mark``.
+    Text files have no line numbers, so ``line_no`` is NULL.
+    """
+    listed = spark.createDataFrame(
+        [(f.path, f.log_dir, f.file_name, f.mark) for f in files], "path string, log_dir string, file_name string, mark double"
+    )
+    scan = spark.read.text([re.sub(r"([\\{}\[\]*?])", r"\\\1", f.uri) for f in files])
+    path = F.url_decode(F.replace(_plain_path(F.col("_metadata.file_path")), F.lit("+"), F.lit("%2B")))
+    return scan.select(path.alias("path"), F.col("value").alias("line")).join(broadcast_if_small(listed), "path").select(
+        "log_dir", "file_name", F.lit(None).cast("long").alias("line_no"), "line", "mark"
     )
 
 
@@ -183,7 +204,7 @@ def file_arrival(log_files: DataFrame, lines: DataFrame) -> DataFrame:
     return files.withColumn("status", status)
 
 
-def with_layout_moment(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def with_layout_moment(lines: DataFrame, layouts: DataFrame, exact: bool = False) -> DataFrame:
     """``lines`` (with ``log_dir`` and a stripped ``line``) plus ``moment``,
     parsed by their directory's time layout.
 
@@ -195,19 +216,25 @@ def with_layout_moment(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     midnight, and so does a directory without a usable layout.  The layouts
     (one row per directory) are broadcast after a size check and otherwise
     joined by shuffle.
+
+    With ``exact``, a line is stamped only if it follows its layout token by
+    token, and a layout without a time of day stamps midnight.
     """
 
     def how_many(formats):
         return F.size(F.filter("layout", lambda e: e["fmt"].isin(list(formats))))
 
     usable = layouts.where(
-        (how_many(DATE_FORMATS) == 1) & (how_many(TIME_OF_DAY_FORMATS) == 1) & (how_many(["zone"]) <= 1)
+        (how_many(DATE_FORMATS) == 1) & how_many(TIME_OF_DAY_FORMATS).between(0 if exact else 1, 1) & (how_many(["zone"]) <= 1)
     )
     joined = lines.join(broadcast_if_small(usable.select("log_dir", "layout")), "log_dir", "left")
     # The tokens are their own column: the moment reads them several times,
     # and a separate projection computes them once per line.
     tokens = joined.select(*lines.columns, "layout", scrubbed_tokens(F.col("line")).alias("_tokens"))
-    return tokens.select(*lines.columns, moment_by_layout(F.col("_tokens"), F.col("layout")).alias("moment"))
+    moment = moment_by_layout(F.col("_tokens"), F.col("layout"))
+    if exact:
+        moment = F.when(follows_layout(F.col("_tokens"), F.col("layout")), moment)
+    return tokens.select(*lines.columns, moment.alias("moment"))
 
 
 def stamp_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
