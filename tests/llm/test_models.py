@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.odd_rows import WORDS, documents, no_documents, odd_documents
 
 from tidemark.llm import languages, toxicity
-from tidemark.llm.url_filter import judge_urls
+from tidemark.llm.url_filter import Rule, judge_urls
 
 OTHER = "der alte mann geht heute wieder durch die stadt und kauft brot milch obst für seine familie".split()
 
@@ -64,3 +64,12 @@ def test_url_rules_and_verdicts(spark):
     assert (found[122].verdict, found[123].verdict) == ("block", "allow")
     assert [found[i][1:5] for i in (124, 125)] == [("", "", None, "allow")] * 2
     assert judge_urls(pages.filter(F.lit(False))).count() == 0
+
+
+def test_urls_that_differ_after_the_path_are_judged_apart(spark):
+    rules = [Rule("good.example", "/", "allow"), Rule("bad.example", "/", "block")]
+    urls = [f"http://good.example/view?article=history{i}" for i in range(60)] + [f"http://bad.example/view?casino=jackpot{i}" for i in range(60)]
+    urls += ["http://other.test/view?article=history", "http://other.test/view?casino=jackpot"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()}
+    assert (verdicts[120], verdicts[121]) == ("allow", "block")

@@ -3,7 +3,8 @@
 Rules allow or block whole hosts and paths.  The URLs they decide teach two
 smoothed variable-order Markov models, one of accepted and one of rejected URLs.
 Every other URL is judged by the difference of its log-likelihoods per character,
-against a threshold calibrated on the decided URLs.
+against a threshold calibrated on decided URLs that the models did not learn from.
+The models read whole URLs, with what follows the path.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ ORDER = 4  # characters of context
 SMOOTHING = 2.0
 ALPHABET = 128
 EDGE = "\x02"
+HELD_OUT = 4  # one in so many decided URLs calibrates the threshold
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -87,21 +89,24 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     ``ratio`` is the log-likelihood difference per character.  The threshold lies
     between the mean ratios of accepted and rejected URLs, nearer to the kind that
-    varies less.  A URL without host and path is allowed, and so is every undecided
-    URL as long as the rules do not decide URLs of both kinds.  Rows that repeat
+    varies less.  A URL without host and anything after it is allowed, and so is every undecided
+    URL as long as no held-out URLs of both kinds are decided by the rules.  Rows that repeat
     an id are judged each on their own.  An empty table gives no rows.
     """
     host, path = host_and_path(F.col("url"))
     name, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
+    after = F.coalesce(F.regexp_extract("url", r"(?s)^.*?://[^/?#]*(.*)$", 1), F.lit(""))
+    parsed = pages.select("page_id", host.alias("host"), path.alias("path"), after.alias("after"))
     parsed = stored(
-        parsed.select("page_id", F.monotonically_increasing_id().alias("row"), "host", "path", name.alias("rule"), verdict.alias("ruled")),
+        parsed.select("page_id", F.monotonically_increasing_id().alias("row"), "host", "path", "after", name.alias("rule"), verdict.alias("ruled")),
         "urls/parsed",
     )
-    url = F.concat(F.lit(EDGE * ORDER), "host", "path", F.lit(EDGE))
+    url = F.concat(F.lit(EDGE * ORDER), "host", "after", F.lit(EDGE))
     places = F.sequence(F.lit(1), F.length(url) - ORDER)
-    grams = parsed.filter("host <> '' or path <> ''").select(
-        "row", "ruled", F.explode(F.transform(places, lambda i: F.substring(url, i, F.lit(ORDER + 1)))).alias("gram")
+    # By its text, so that a URL that occurs again is on the same side.
+    held_out = F.crc32(F.concat("host", "after")) % HELD_OUT == 0
+    grams = parsed.filter("host <> '' or after <> ''").select(
+        "row", F.when(~held_out, F.col("ruled")).alias("ruled"), F.explode(F.transform(places, lambda i: F.substring(url, i, F.lit(ORDER + 1)))).alias("gram")
     )
     counts = stored(
         grams.groupBy("gram").agg(F.count_if(F.col("ruled") == "allow").alias("allow"), F.count_if(F.col("ruled") == "block").alias("block")),
@@ -110,7 +115,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     ratios = stored(character_ratios(counts), "urls/ratios")
     scored = stored(grams.join(ratios, "gram").groupBy("row").agg(F.avg("ratio").alias("ratio")), "urls/scores")
     judged = parsed.join(scored, "row", "left")
-    known = {r.ruled: r for r in judged.filter("ruled is not null").groupBy("ruled").agg(F.avg("ratio").alias("mean"), F.stddev_pop("ratio").alias("spread")).collect()}
+    known = {r.ruled: r for r in judged.filter("ruled is not null").filter(held_out).groupBy("ruled").agg(F.avg("ratio").alias("mean"), F.stddev_pop("ratio").alias("spread")).collect()}
     accepted, rejected = known.get("allow"), known.get("block")
     undecided = F.lit("allow")
     if accepted and rejected and accepted["mean"] is not None and rejected["mean"] is not None:
