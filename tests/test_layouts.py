@@ -79,3 +79,13 @@ def test_canonical_parse_equals_parsing_by_the_joined_pattern(spark):
     for r in got:
         assert r.joined == r.canonical, r.line
     assert sum(r.canonical is not None for r in got) == 6
+
+
+def test_tokens_are_scrubbed_one_by_one_even_if_nothing_is_left(spark, capsys):
+    from tidemark.functions.timestamps import scrubbed_tokens
+
+    df = spark.createDataFrame([('10.0.0.1 [] "é" [02/Dec/2026:07:05:09\t+0100] "GET /',), ("",), (None,)], "line string")
+    tokens = df.select(scrubbed_tokens(F.col("line")).alias("t"))
+    assert [r.t for r in tokens.collect()] == [["10.0.0.1", "", "", "02/Dec/2026:07:05:09", "+0100"], [""], None]
+    tokens.explain()
+    assert "lambdafunction" not in capsys.readouterr().out

@@ -22,7 +22,8 @@ from ..functions.timestamps import (
     access_line_moment,
     app_line_moment,
     follows_layout,
-    moment_by_layout,
+    layout_places,
+    moment_by_places,
     scrubbed_tokens,
 )
 from .tables import broadcast_if_small
@@ -227,13 +228,14 @@ def with_layout_moment(lines: DataFrame, layouts: DataFrame, exact: bool = False
     usable = layouts.where(
         (how_many(DATE_FORMATS) == 1) & how_many(TIME_OF_DAY_FORMATS).between(0 if exact else 1, 1) & (how_many(["zone"]) <= 1)
     )
-    joined = lines.join(broadcast_if_small(usable.select("log_dir", "layout")), "log_dir", "left")
+    places = usable.select("log_dir", F.struct(*layout_places(F.col("layout"))).alias("_places"))
+    joined = lines.join(broadcast_if_small(places), "log_dir", "left")
     # The tokens are their own column: the moment reads them several times,
     # and a separate projection computes them once per line.
-    tokens = joined.select(*lines.columns, "layout", scrubbed_tokens(F.col("line")).alias("_tokens"))
-    moment = moment_by_layout(F.col("_tokens"), F.col("layout"))
+    tokens = joined.select(*lines.columns, "_places", scrubbed_tokens(F.col("line")).alias("_tokens"))
+    moment = moment_by_places(F.col("_tokens"), F.col("_places"))
     if exact:
-        moment = F.when(follows_layout(F.col("_tokens"), F.col("layout")), moment)
+        moment = F.when(follows_layout(F.col("_tokens"), F.col("_places")), moment)
     return tokens.select(*lines.columns, moment.alias("moment"))
 
 
