@@ -89,3 +89,15 @@ def test_tokens_are_scrubbed_one_by_one_even_if_nothing_is_left(spark, capsys):
     assert [r.t for r in tokens.collect()] == [["10.0.0.1", "", "", "02/Dec/2026:07:05:09", "+0100"], [""], None]
     tokens.explain()
     assert "lambdafunction" not in capsys.readouterr().out
+
+
+def test_filters_read_computed_columns_without_computing_them_again(spark, capsys):
+    from tidemark.sources.tables import computed_once
+
+    df = spark.createDataFrame([("a1", 1), ("b", 2), (None, 3)], "line string, n int")
+    digits = computed_once(df.withColumn("digit", F.regexp_extract("line", "[0-9]", 0)), "digit")
+    kept = digits.where((F.col("digit") != "") & (F.col("digit") != "7"))
+    assert digits.columns == ["line", "n", "digit"]
+    assert [tuple(r) for r in kept.collect()] == [("a1", 1, "1")]
+    kept.explain()
+    assert capsys.readouterr().out.count("regexp_extract") == 1

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from ..operators.layouts import infer_time_layouts
 from ..sources.logs import REQUESTS, RESPONSES, candidate_files, changed_files, lines_of_files, stamp, tag_lines, with_layout_moment
-from ..sources.tables import broadcast_if_small
+from ..sources.tables import broadcast_if_small, computed_once
 
 def utc_date(moment):
     """Calendar day of an instant in UTC, whatever the session time zone."""
@@ -312,7 +312,7 @@ class IngestStore:
         stamp_now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         run_id = f"{stamp_now}-{uuid.uuid4().hex[:8]}"
         (
-            stamped.where(F.col("status") != "skipped")
+            computed_once(stamped, "moment", "status").where(F.col("status") != "skipped")
             .select(*LINE_COLUMNS, "status", utc_date(F.col("moment")).alias("date"))
             .hint("rebalance", "status", "stream", "date")
             .write.mode("append")
