@@ -42,6 +42,7 @@ from ..operators.series import (
     series_counts,
     to_long,
 )
+from ..sources.tables import computed_once
 
 # Report presets: name -> (bucket step, lookback).  '1m' means 30 days.
 PRESETS = {
@@ -255,11 +256,12 @@ def trace_failures(stamped: DataFrame, host: Column, keywords: Iterable[str] = D
     ``stamped`` has log_dir, file_name, line_no, stream, moment and line; lines
     without a moment are left out.  ``host`` says where a line comes from.
     """
-    timed = stamped.where(F.col("moment").isNotNull()).withColumn("host", host)
+    timed = computed_once(stamped, "moment").where(F.col("moment").isNotNull()).withColumn("host", host)
     failed = (F.col("stream") == "responses") & ~mentions_any("line", list(keywords))
-    requested, _ = split_target(request_target("line"))
     failures = timed.where(failed).select("log_dir", "file_name", "line_no", "moment", "host", app_page("line").alias("page"))
-    requests = timed.where(F.col("stream") == "requests").select("host", requested.alias("page"), "moment", F.col("line").alias("value"))
+    targets = timed.where(F.col("stream") == "requests").select("host", request_target("line").alias("target"), "moment", F.col("line").alias("value"))
+    requested, _ = split_target(F.col("target"))
+    requests = computed_once(targets.select("host", requested.alias("page"), "moment", "value"), "page")
     return join_latest(failures, requests, ["host", "page"]).select(
         "log_dir", "file_name", "line_no", "moment", "page",
         F.col("found.moment").alias("request_moment"), F.col("found.value").alias("request"),
