@@ -101,3 +101,8 @@ def test_filters_read_computed_columns_without_computing_them_again(spark, capsy
     assert [tuple(r) for r in kept.collect()] == [("a1", 1, "1")]
     kept.explain()
     assert capsys.readouterr().out.count("regexp_extract") == 1
+
+
+def test_layouts_are_found_once_before_lines_are_stamped(spark, data_root):
+    stamped = jobs.stamp_by_inferred_layout(spark, f"{data_root}/sf0.001")
+    assert any("/layouts/" in path for path in stamped.inputFiles())
