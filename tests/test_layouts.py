@@ -103,6 +103,27 @@ def test_filters_read_computed_columns_without_computing_them_again(spark, capsy
     assert capsys.readouterr().out.count("regexp_extract") == 1
 
 
-def test_layouts_are_found_once_before_lines_are_stamped(spark, data_root):
-    stamped = jobs.stamp_by_inferred_layout(spark, f"{data_root}/sf0.001")
+def test_layouts_are_found_once_before_lines_are_stamped(spark, tmp_path):
+    lines = spark.createDataFrame([("a", "x.log", 1, "2026-12-02 07:05:09 [INFO] up")], "log_dir string, file_name string, line_no long, line string")
+    for table in ("access_lines", "app_lines"):
+        lines.write.parquet(f"{tmp_path}/{table}.parquet")
+    stamped = jobs.stamp_by_inferred_layout(spark, str(tmp_path))
+    assert stamped.where("moment is not null").count() == 2
     assert any("/layouts/" in path for path in stamped.inputFiles())
+
+
+def test_pages_of_requests_are_taken_apart_once(spark, capsys):
+    from tidemark.plans.report import trace_failures
+
+    # Log lines made up for this test.
+    rows = [
+        ("h", "a.log", 1, "requests", 10, '1.2.3.4 - - [x] "GET /cart?id=1 HTTP/1.1" 500 1'),
+        ("h", "a.log", 2, "requests", 11, '1.2.3.4 - - [x] "-" 400 1'),
+        ("h", "b.log", 1, "responses", 12, "2026-12-02 07:05:09 [ERROR] cart: broken"),
+    ]
+    lines = spark.createDataFrame(rows, "log_dir string, file_name string, line_no long, stream string, s long, line string")
+    traced = trace_failures(lines.withColumn("moment", F.timestamp_seconds("s")).drop("s"), F.col("log_dir"))
+    assert [(r.page, r.gap_seconds) for r in traced.collect()] == [("cart", 2)]
+    traced.explain()
+    filters = [row for row in capsys.readouterr().out.splitlines() if "Filter" in row]
+    assert filters and not any("regexp_extract" in row for row in filters)
