@@ -108,6 +108,15 @@ def test_links_between_blocks_match_pairwise_comparison():
         assert near_copies.links_between(rows[rows["outer"] == side]).empty
 
 
+def test_values_are_fetched_once_for_each_id(spark):
+    rows = spark.createDataFrame([(i, i % 3, i % 2 == 0) for i in range(12)] * 2, "node long, id long, outer boolean")
+    values = spark.createDataFrame([(0, "a"), (1, "b"), (3, "d")], "id long, value string")
+    found = near_copies._once_per_id(rows, values)
+    assert sorted(map(tuple, found.select("node", "id", "outer", "value").collect())) == sorted(map(tuple, rows.join(values, "id").select("node", "id", "outer", "value").collect()))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join Inner") < plan.index("Aggregate [id")
+
+
 def test_near_copies_of_odd_rows(spark):
     found = {r.doc_id: r for r in find_near_copies(odd_documents(spark)).collect()}
     assert [found[i].n_shingles for i in (0, 1, 2, 5, 8)] == [0, 0, 0, 1, 1]

@@ -133,6 +133,17 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
+def _once_per_id(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """``rows`` (id, ...) with the columns of ``values`` (id, ...), which are fetched once for each id.
+
+    A document stands in many nodes, and in most of them if it has many near
+    copies.  Its rows are gathered first, so that the join makes one row for it.
+    """
+    others = [c for c in rows.columns if c != "id"]
+    gathered = rows.groupBy("id").agg(F.collect_list(F.struct(*others)).alias("_rows"))
+    return gathered.join(values, "id").withColumn("_row", F.explode("_rows")).select("id", "_row.*", *[c for c in values.columns if c != "id"])
+
+
 def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs (low, high) of ids that meet in a node of some tree; ``sets`` has id and tokens.
 
@@ -163,12 +174,12 @@ def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
             large.filter("id <> leader").select(F.least("id", "leader").alias("low"), F.greatest("id", "leader").alias("high"))
         )
         if depth == 1:
-            paths = large.select("id", "node").join(sets, "id")
+            paths = _once_per_id(large.select("id", "node"), sets)
             for level in range(2, DEPTH + 1):
                 above = "node" if level == 2 else f"node_{level - 1}"
                 token = F.pmod(F.xxhash64(above), F.lit(TOKENS)).cast("int")
                 paths = paths.withColumn(f"node_{level}", F.xxhash64(above, F.col("tokens")[token]))
-            large = paths.drop("tokens")
+            large = stored(paths.drop("tokens"), "near-copies/paths")
         below = [c for c in large.columns if c.startswith("node_")]
         if below:
             members = large.select("id", F.col(below[0]).alias("node"), *below[1:])
@@ -286,7 +297,7 @@ def _links_in_groups(sides: DataFrame, full: DataFrame) -> DataFrame:
     Both sides are dealt to blocks of bounded size, and each block of one side
     meets each of the other, so full sets travel once a block, not once a pair.
     """
-    sides = stored(sides.join(full, "id"), "near-copies/around")
+    sides = stored(_once_per_id(sides, full), "near-copies/around")
 
     def blocks(outer: bool) -> Column:
         size = F.sum(F.when(F.col("outer") == outer, F.octet_length("shingles")))
