@@ -1,5 +1,6 @@
 """Packing, mixing and vector search."""
 
+import gc
 import os
 import random
 import zlib
@@ -45,6 +46,17 @@ def test_added_tokens_keep_their_id(spark):
         assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == ids_of(text)[:-1]
 
 
+def test_workers_forget_the_encoder_with_its_vocabulary(spark):
+    docs = documents(spark, ["some text"] * 80).repartition(8)
+    assert docs.agg(F.sum(token_count(spark))).first()[0] > 0
+
+    def kept(batches):
+        for batch in batches:
+            yield batch[["doc_id"]].assign(held=sum(isinstance(x, Encoder) for x in gc.get_objects()))
+
+    assert {r.held for r in docs.mapInPandas(kept, "doc_id long, held int").collect()} == {0}
+
+
 def test_sequences_are_nearly_full():
     rng = np.random.default_rng(1)
     lengths = rng.integers(1, 1025, 5000)

@@ -18,7 +18,6 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -30,6 +29,7 @@ START, END = "\x02", "\x03"
 DISCOUNT = 0.75
 ALPHABET = 1 << 12
 MEMO_WORDS = 400_000
+REMEMBERED = 1 << 20  # places for the scores of tokens
 COUNTED_WORDS = 20_000  # whose letter sequences are held at a time
 # First code point of each Unicode script range, in order.
 SCRIPTS = [
@@ -144,9 +144,39 @@ def _count_tokens(counts: dict[int, Counter], shape: Shape) -> Iterator[pd.DataF
             )
 
 
+class TokenScores:
+    """Scores of tokens that a Python worker has met lately.
+
+    A token's hash names its place.  A newer token at the same place replaces
+    it, so memory has a fixed size, whatever the vocabulary.
+    """
+
+    def __init__(self, width: int):
+        self.keys = np.arange(REMEMBERED) ^ 1  # no token's: each belongs to another place
+        self.values = np.zeros((REMEMBERED, width), np.float32)
+
+    def look_up(self, tokens: list[str], score: Callable[[list[str]], np.ndarray]) -> np.ndarray:
+        """The score row of each token; ``score`` gets the words of those not remembered."""
+        keys = np.fromiter(map(hash, tokens), np.int64, len(tokens))
+        at = keys & (REMEMBERED - 1)
+        found = self.values[at]
+        missing = np.flatnonzero(self.keys[at] != keys)
+        if len(missing):
+            new, first, same = np.unique(keys[missing], return_index=True, return_inverse=True)
+            scored = score([letters_of(tokens[i]) for i in missing[first]])
+            found[missing] = scored[same]
+            places, kept = np.unique(new & (REMEMBERED - 1), return_index=True)
+            self.keys[places], self.values[places] = new[kept], scored[kept]
+        return found
+
+
 @dataclass
 class CharModels:
-    """Trained tables; ``log_likelihoods`` scores words under every class."""
+    """Trained tables; ``log_likelihoods`` scores words under every class.
+
+    A Python worker keeps the scores of its tokens with the model, from task to
+    task.  They go with it when a later job no longer needs the model.
+    """
 
     shape: Shape
     top: np.ndarray  # (cells, classes) counts of the longest sequences
@@ -154,6 +184,13 @@ class CharModels:
     kinds: np.ndarray  # (cells, classes) different letters after each context
     scripts: np.ndarray  # (scripts, classes) words counted
     shared: list[tuple[np.ndarray, np.ndarray]]  # by order: probability of a sequence (0: never seen), weight left for shorter ones
+    scores: TokenScores | None = None
+
+    def look_up(self, tokens: list[str], score: Callable[[list[str]], np.ndarray], width: int) -> np.ndarray:
+        """The ``width`` values that ``score`` gives each token's word, remembered from earlier calls."""
+        if self.scores is None:
+            self.scores = TokenScores(width)
+        return self.scores.look_up(tokens, score)
 
     def log_likelihoods(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(words, classes) log-likelihoods, and the letters predicted in each word."""
@@ -238,46 +275,6 @@ def assemble(table: dict[str, np.ndarray], classes: int, shape: Shape) -> CharMo
     return CharModels(shape, top, context, kinds, scripts, shared)
 
 
-class TokenScores:
-    """Scores of the tokens that a Python worker has met, computed once each.
-
-    They are dropped together when there are many, so memory stays bounded.
-    """
-
-    def __init__(self, score: Callable[[list[str]], np.ndarray], width: int):
-        self.score = score
-        self.known: dict[str, int] = {}
-        self.values = np.zeros((2 * MEMO_WORDS, width), np.float32)
-
-    def look_up(self, tokens: list[str]) -> np.ndarray:
-        """The score row of each token; ``score`` gets the words of new ones."""
-        known = self.known
-        at = np.fromiter(map(known.get, tokens, repeat(-1)), np.int64, len(tokens))
-        missing = np.flatnonzero(at < 0)
-        if len(missing):
-            new = list({tokens[i] for i in missing})
-            if len(known) + len(new) > len(self.values):
-                known.clear()
-                missing, new = np.arange(len(tokens)), list(set(tokens))
-                if len(new) > len(self.values):
-                    self.values = np.zeros((len(new), self.values.shape[1]), np.float32)
-            self.values[len(known) : len(known) + len(new)] = self.score([letters_of(t) for t in new])
-            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            at[missing] = [known[tokens[i]] for i in missing]
-        return self.values[at]
-
-
-_worker_scores: dict[str, TokenScores] = {}
-
-
-def worker_scores(model: str, make: Callable[[], TokenScores]) -> TokenScores:
-    """This worker's scores under the named model, kept from task to task."""
-    if model not in _worker_scores:
-        _worker_scores.clear()
-        _worker_scores[model] = make()
-    return _worker_scores[model]
-
-
 def slices(texts: Iterable[str | None], chars: int = 3_000_000) -> Iterator[list[list[str]]]:
     """The tokens of each text, some texts at a time, so a batch of long ones needs little memory."""
     part: list[list[str]] = []

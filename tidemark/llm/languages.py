@@ -9,7 +9,6 @@ that holds most of its letters.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -65,7 +64,6 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, switch: float = SWITCH) ->
 class LanguageModel:
     """Languages and their models; ``detect`` is a column expression for any text column."""
 
-    name: str
     languages: list[str]
     models: object  # broadcast CharModels
 
@@ -83,11 +81,10 @@ class LanguageModel:
         return np.c_[scores, [len(w) for w in words]].astype(np.float32)
 
     def detect_texts(self, texts: pd.Series) -> pd.DataFrame:
-        memory = charlm.worker_scores(self.name, lambda: charlm.TokenScores(self._score_words, len(self.languages) + 1))
         rows: list[tuple] = []
         for part in charlm.slices(texts, chars=6_000_000):
             lengths = np.fromiter(map(len, part), np.int64, len(part))
-            found = memory.look_up([token for tokens in part for token in tokens])
+            found = self.models.value.look_up([token for tokens in part for token in tokens], self._score_words, len(self.languages) + 1)
             labels = viterbi(found[:, :-1], lengths)
             ends = np.cumsum(lengths)
             text = np.repeat(np.arange(len(part)), lengths)
@@ -132,7 +129,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
     numbers = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1 if languages else F.lit(0)
     models = charlm.train(rows.select("text", numbers.cast("int").alias("cls")), max(len(languages), 1), SHAPE)
-    return LanguageModel(uuid.uuid4().hex, languages, spark.sparkContext.broadcast(models))
+    return LanguageModel(languages, spark.sparkContext.broadcast(models))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import base64
 import json
 import os
 import re
+from weakref import WeakKeyDictionary
 
 import tiktoken
 from pyspark import Broadcast
@@ -18,7 +19,7 @@ from pyspark.sql import SparkSession
 # How the vocabulary was trained to split a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_encoders: dict[int, Encoder] = {}
+_encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -60,8 +61,7 @@ class Encoder:
 
 
 def worker_encoder(vocabulary: Broadcast) -> Encoder:
-    """This Python worker's encoder for the vocabulary, kept from task to task."""
-    key = hash(vocabulary.value)
-    if key not in _encoders:
-        _encoders[key] = Encoder(*vocabulary.value)
-    return _encoders[key]
+    """This Python worker's encoder for the vocabulary, kept from task to task until no job needs the vocabulary."""
+    if vocabulary not in _encoders:
+        _encoders[vocabulary] = Encoder(*vocabulary.value)
+    return _encoders[vocabulary]

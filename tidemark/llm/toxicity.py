@@ -11,8 +11,7 @@ turns that into a score from 0 to 1.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +30,7 @@ CURVE_ROWS = 20_000
 THRESHOLD = 0.3
 
 
-def text_signs(texts: pd.Series, scores: charlm.TokenScores) -> np.ndarray:
+def text_signs(texts: pd.Series, look_up: Callable[[list[str]], np.ndarray]) -> np.ndarray:
     """Per text: highest difference, highest per letter, telling words, words (both as logarithms)."""
     signs = []
     for part in charlm.slices(texts):
@@ -40,7 +39,7 @@ def text_signs(texts: pd.Series, scores: charlm.TokenScores) -> np.ndarray:
         full = np.flatnonzero(lengths)
         if len(full):
             first = (np.cumsum(lengths) - lengths)[full]
-            scored = scores.look_up([token for tokens in part for token in tokens])
+            scored = look_up([token for tokens in part for token in tokens])
             found[full, 0] = np.maximum.reduceat(scored[:, 0], first)
             found[full, 1] = np.maximum.reduceat(scored[:, 1], first)
             found[full, 2] = np.log1p(np.add.reduceat((scored[:, 0] > TELLING).astype(float), first))
@@ -68,7 +67,6 @@ def _curve(signs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 class ToxicityModel:
     """Fitted models and curve; ``score`` is a column expression for any text column."""
 
-    name: str
     models: object  # broadcast CharModels
     weights: np.ndarray | None
 
@@ -78,7 +76,7 @@ class ToxicityModel:
             apart = likelihoods[:, 1] - likelihoods[:, 0]
             return np.stack([apart, apart / np.maximum(letters, 1)], axis=1)
 
-        return text_signs(texts, charlm.worker_scores(self.name, lambda: charlm.TokenScores(differences, 2)))
+        return text_signs(texts, lambda tokens: self.models.value.look_up(tokens, differences, 2))
 
     def score(self, text: str = "text") -> Column:
         """Score from 0 to 1.  A null or empty text scores as one without telling words."""
@@ -121,7 +119,7 @@ def fit(docs: DataFrame, labels: DataFrame, held_out: int = 2, curve_fold: int =
         return F.broadcast(marks.filter(of).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
 
     models = charlm.train(texts.join(sample(taught, MODEL_ROWS), "doc_id"), 2, SHAPE, once_per_text=True)
-    model = ToxicityModel(uuid.uuid4().hex, spark.sparkContext.broadcast(models), None)
+    model = ToxicityModel(spark.sparkContext.broadcast(models), None)
     shown = sample(fold_of() == curve_fold, CURVE_ROWS)
 
     def signs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
