@@ -121,3 +121,13 @@ def test_layout_inference_and_parse_by_layout(spark):
     app = spark.createDataFrame([("2026-12-02 07:05:09 [INFO] p: m",)], "v string")
     parsed = app.select(layout_moment(F.col("v"), time_layout(F.col("v"))).alias("m")).first().m
     assert parsed == _ts(2026, 12, 2, 7, 5, 9)
+
+
+def test_application_times_are_read_without_a_date_formatter(spark):
+    cases = {
+        "2024-02-29 23:59:59 x": dt.datetime(2024, 2, 29, 23, 59, 59), "2023-02-29 10:00:00": None, "2024-01-01 24:00:00": None,
+        "2024-01-01 10:60:00": None, "2024-01-01 10:00:60": None, "2024-01-01 \t 10:00:01": dt.datetime(2024, 1, 1, 10, 0, 1), "": None,
+    }
+    df = spark.createDataFrame([(line,) for line in cases], "line string").select("line", app_line_moment(F.col("line")).alias("moment"))
+    assert {r.line: r.moment for r in df.collect()} == cases
+    assert "gettimestamp" not in df._jdf.queryExecution().optimizedPlan().toString().lower()
