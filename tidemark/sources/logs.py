@@ -127,6 +127,13 @@ def changed_files(spark: SparkSession, folders: Mapping[str, str], marks: Mappin
     return changed.select("uri", "path", "log_dir", "file_name", "stream", "mark").collect()
 
 
+def scanned_file_name() -> Column:
+    """``file_name``, the name of the file that a scan reads, decoded where it holds encoded characters."""
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
+
+
 def lines_of_files(spark: SparkSession, files: list[Row]) -> DataFrame:
     """Lines of the files that ``changed_files`` lists, read by one scan that opens no other file.
 
