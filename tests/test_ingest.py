@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from tidemark.plans.ingest import IngestStore
-from tidemark.sources.logs import select_rotated_files
+from tidemark.sources.logs import changed_files, lines_of_files, select_rotated_files
 
 HTTP = "/srv/logs/h1/http"
 APP = "/srv/logs/h1/app"
@@ -200,3 +200,17 @@ def test_log_folders_are_ingested_as_they_grow_and_rotate(spark, scratch):
     assert third.published.count() == 0
     assert {r.log_dir: r.mark for r in third.marks.collect()} == {http: _epoch(at[3]), app: _epoch(at[0])}
     assert store.lines().count() == 5
+
+
+def test_lines_of_changed_files_are_matched_to_folders_not_files(spark, scratch):
+    folder = f"{scratch}/web 1+a%20é"
+    os.makedirs(folder)
+    for n in range(5):
+        with open(f"{folder}/app log+%.{n}", "w") as out:
+            out.write(f"line {n}\n")
+    changed = changed_files(spark, {folder: "responses"}, {folder: 1.5})
+    lines = lines_of_files(spark, changed)
+    assert sorted((r.log_dir, r.file_name, r.line, r.mark) for r in lines.collect()) == [
+        (folder, f"app log+%.{n}", f"line {n}", 1.5) for n in range(5)
+    ]
+    assert len({(f.dir_uri, f.log_dir) for f in changed}) == 1

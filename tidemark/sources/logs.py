@@ -9,7 +9,7 @@ with their directory and file name from ``_metadata.file_path``.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -67,12 +67,12 @@ def stamp_log_lines(access_lines: DataFrame, app_lines: DataFrame) -> DataFrame:
     )
 
 
-def _folder_path(spark: SparkSession, folder: str) -> str:
-    """The path part of a folder as the file system names it (no scheme, decoded)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    qualified = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
-    return qualified.toUri().getPath().rstrip("/") or "/"
+def _folder_paths(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """The path part of each folder as the file system names it (no scheme, decoded)."""
+    # Looked up once: each name takes several calls into the JVM.
+    new_path, conf = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [new_path(folder) for folder in folders]
+    return [path.getFileSystem(conf).makeQualified(path).toUri().getPath().rstrip("/") or "/" for path in paths]
 
 
 def read_log_files(spark: SparkSession, folders: Mapping[str, str], glob: str = "*log*") -> DataFrame:
@@ -88,7 +88,7 @@ def read_log_files(spark: SparkSession, folders: Mapping[str, str], glob: str =
     """
     items = list(folders.items())
     listing = spark.createDataFrame(
-        [(folder.rstrip("/"), _folder_path(spark, folder), stream) for folder, stream in items],
+        [(folder.rstrip("/"), path, stream) for (folder, stream), path in zip(items, _folder_paths(spark, folders))],
         "log_dir string, _dir string, stream string",
     )
     scan = spark.read.option("pathGlobFilter", glob).text([folder for folder, _ in items])
@@ -112,19 +112,28 @@ def changed_files(spark: SparkSession, folders: Mapping[str, str], marks: Mappin
     ``folders`` maps a directory to its stream.  All folders are listed
     together and no file is opened.  File systems keep modification times in
     milliseconds, so the marks are compared in them.  A missing folder is an
-    error.  Returns rows of ``uri, path, log_dir, file_name, stream, mark``.
+    error.  Returns rows of ``uri, dir_uri, log_dir, stream, mark``, where
+    ``dir_uri`` is the file's folder as ``_metadata.file_path`` writes it.
     """
     known = spark.createDataFrame(
-        [(_folder_path(spark, folder), folder, stream, float(marks.get(folder, 0.0))) for folder, stream in folders.items()],
+        [
+            (path, folder, stream, float(marks.get(folder, 0.0)))
+            for (folder, stream), path in zip(folders.items(), _folder_paths(spark, folders))
+        ],
         "dir string, log_dir string, stream string, mark double",
     )
     # Without its content column this source reads the listing only.
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(list(folders)).select(
-        F.col("path").alias("uri"), _plain_path(F.col("path")).alias("path"), F.unix_millis("modificationTime").alias("modified")
+        F.col("path").alias("uri"), _folder_of(F.col("_metadata.file_path")).alias("dir_uri"), F.unix_millis("modificationTime").alias("modified")
     )
-    named = files.select("*", F.regexp_extract("path", r"^(.*)/[^/]+$", 1).alias("dir"), F.substring_index("path", "/", -1).alias("file_name"))
+    named = files.withColumn("dir", F.regexp_extract(_plain_path(F.col("uri")), r"^(.*)/[^/]+$", 1))
     changed = named.join(broadcast_if_small(known), "dir").where(F.col("modified") >= F.floor(F.col("mark") * 1000))
-    return changed.select("uri", "path", "log_dir", "file_name", "stream", "mark").collect()
+    return changed.select("uri", "dir_uri", "log_dir", "stream", "mark").collect()
+
+
+def _folder_of(path: Column) -> Column:
+    """A path up to and with its last '/'."""
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)))
 
 
 def scanned_file_name() -> Column:
@@ -140,12 +149,13 @@ def lines_of_files(spark: SparkSession, files: list[Row]) -> DataFrame:
     Returns ``log_dir``, ``file_name``, ``line_no``, ``line`` and ``mark``.
     Text files have no line numbers, so ``line_no`` is NULL.
     """
-    listed = spark.createDataFrame(
-        [(f.path, f.log_dir, f.file_name, f.mark) for f in files], "path string, log_dir string, file_name string, mark double"
+    folders = spark.createDataFrame(
+        sorted({(f.dir_uri, f.log_dir, f.mark) for f in files}), "dir_uri string, log_dir string, mark double"
     )
     scan = spark.read.text([re.sub(r"([\\{}\[\]*?])", r"\\\1", f.uri) for f in files])
-    path = F.url_decode(F.replace(_plain_path(F.col("_metadata.file_path")), F.lit("+"), F.lit("%2B")))
-    return scan.select(path.alias("path"), F.col("value").alias("line")).join(broadcast_if_small(listed), "path").select(
+    # Lines are matched to the few folders by their path as it is, not decoded for each line.
+    lines = scan.select(_folder_of(F.col("_metadata.file_path")).alias("dir_uri"), scanned_file_name(), F.col("value").alias("line"))
+    return lines.join(broadcast_if_small(folders), "dir_uri").select(
         "log_dir", "file_name", F.lit(None).cast("long").alias("line_no"), "line", "mark"
     )
 
